@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the tables as views.
+
+Each file is named for what it computes; ``ORACLES`` maps a job name to its file.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+ORACLES = {}
+
+
+def load_sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def oracle_queries() -> dict[str, str]:
+    return {job: load_sql(name) for job, name in ORACLES.items()}
