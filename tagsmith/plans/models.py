@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.functions.dates import birth_key
-from tagsmith.operators.catalog import integer_bands, text_bands
+from tagsmith.operators.catalog import Descriptor, integer_bands, text_bands
 from tagsmith.operators.features import days_since_latest, top_payment_code
 from tagsmith.operators.matching import match_exact, match_range
 
@@ -99,3 +99,21 @@ def standard_families(as_of=None, tz: str = DEFAULT_TZ) -> dict[int, Family]:
 
 
 STANDARD_FAMILY_IDS = (4, 7, 14, 23, 29, 61, 65)
+
+# Where each modeled family's feature lives: index and fields, key first. These equal the
+# shop catalog's descriptors; jobs that compute assignments without running the family
+# (reports, single-family tag tables) read them directly instead of decoding the catalog.
+DEFAULT_SOURCES = {
+    4: ("members", ("id", "gender")),
+    7: ("members", ("id", "job")),
+    14: ("members", ("id", "birthday")),
+    23: ("shop_orders", ("memberid", "finishtime")),
+    29: ("shop_orders", ("memberid", "paymentcode")),
+    61: ("members", ("id", "politicalface")),
+    65: ("members", ("id", "marriage")),
+}
+
+
+def default_descriptor(family_id: int) -> Descriptor:
+    index, fields = DEFAULT_SOURCES[family_id]
+    return Descriptor(family_id, "Elasticsearch", "", index, "_doc", fields)

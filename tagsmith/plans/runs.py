@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators.catalog import family_descriptors, family_rules
+from tagsmith.operators.catalog import Descriptor, family_descriptors, family_rules
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.models import Family
 from tagsmith.schemas import PROFILE_STORE
@@ -33,14 +33,19 @@ class RunResult:
 
 
 def family_assignments(
-    catalog: DataFrame, families: list[Family], resolver: SourceResolver
+    catalog: DataFrame,
+    families: list[Family],
+    resolver: SourceResolver,
+    descriptors: dict[int, Descriptor] | None = None,
 ) -> DataFrame:
     """(family_id, user_id, tag_id) of all ``families``.
 
+    Sources come from the families' catalog descriptors unless ``descriptors`` are given.
     Every descriptor is decoded and checked before any source is read, so a bad catalog
     fails the run before it costs anything.
     """
-    descriptors = family_descriptors(catalog, [f.family_id for f in families])
+    if descriptors is None:
+        descriptors = family_descriptors(catalog, [f.family_id for f in families])
     parts = []
     for fam in families:
         source = resolver.read(descriptors[fam.family_id])

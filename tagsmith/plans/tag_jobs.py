@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators.catalog import family_descriptors, family_rules
+from tagsmith.operators.catalog import family_rules
 from tagsmith.operators.features import top_payment_code
 from tagsmith.operators.matching import match_exact, require_rules
-from tagsmith.plans.models import DEFAULT_TZ, STANDARD_FAMILY_IDS, Family, standard_families
+from tagsmith.plans.models import (
+    DEFAULT_TZ,
+    STANDARD_FAMILY_IDS,
+    Family,
+    default_descriptor,
+    standard_families,
+)
 from tagsmith.plans.runs import family_assignments
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.tables import read_catalog
@@ -29,11 +35,12 @@ def assignments_of(
     tz: str = DEFAULT_TZ,
     families: dict[int, Family] | None = None,
 ) -> DataFrame:
-    """(family_id, user_id, tag_id) of the given modeled families."""
+    """(family_id, user_id, tag_id) of the given modeled families, read from their usual sources."""
     families = families or standard_families(as_of, tz)
     catalog = read_catalog(spark, root)
     chosen = [families[int(f)] for f in family_ids]
-    return family_assignments(catalog, chosen, SourceResolver(spark, root))
+    descriptors = {f.family_id: default_descriptor(f.family_id) for f in chosen}
+    return family_assignments(catalog, chosen, SourceResolver(spark, root), descriptors)
 
 
 def _one_family(spark, root, family_id, as_of=DEFAULT_AS_OF, tz=DEFAULT_TZ) -> DataFrame:
@@ -90,8 +97,7 @@ def payment_lookup_strict(spark: SparkSession, root: str) -> DataFrame:
     the check and the read.
     """
     catalog = read_catalog(spark, root)
-    descriptor = family_descriptors(catalog, [29])[29]
-    source = SourceResolver(spark, root).read(descriptor)
+    source = SourceResolver(spark, root).read(default_descriptor(29))
     key, code = source.columns[0], source.columns[1]
     top = top_payment_code(source, key=key, code=code).select(
         F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value")
