@@ -58,9 +58,13 @@ def merge_store(
     policy: str = "accumulate",
     family_tag_ids: list[int] | None = None,
     run_time=None,
+    rewrite_holders: bool = True,
 ) -> DataFrame:
     """The whole store after merging ``assignments`` (user_id, tag_id) into ``stored``.
 
+    Under ``replace_family``, ``rewrite_holders`` also rewrites stored users that hold one
+    of the family's ids but have no assignment row (their old tag is removed).
+
     Returns user_id, tags_id, updated_at, touched (the row was rewritten or created),
     quarantined (the row needed rewriting but its stored text is invalid) and new_tags.
     """
@@ -114,7 +118,7 @@ def merge_store(
     else:
         family = F.array(*[F.lit(int(t)) for t in family_tag_ids]).cast("array<bigint>")
         holds_family = F.coalesce(F.arrays_overlap(ids, family), F.lit(False))
-        touched = F.col("a_present") | holds_family
+        touched = F.col("a_present") | holds_family if rewrite_holders else F.col("a_present")
         merged = union_ids(except_ids(ids, family), new)
         blocked = F.col("s_present") & ~valid
     rewrite = touched & ~blocked

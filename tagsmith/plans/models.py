@@ -79,9 +79,16 @@ def preference_model(on_missing: str = "null") -> Model:
 
 @dataclass(frozen=True)
 class Family:
+    """A tag family: its catalog id, a display name and the model that assigns its tags.
+
+    ``extra_fields`` are read from the descriptor's source after its ``selectFields`` for
+    models that need more than a key and a feature (for example to collapse order versions).
+    """
+
     family_id: int
     name: str
     model: Model
+    extra_fields: tuple[str, ...] = ()
 
 
 def standard_families(as_of=None, tz: str = DEFAULT_TZ) -> dict[int, Family]:

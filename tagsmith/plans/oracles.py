@@ -299,6 +299,19 @@ SELECT coalesce(s.user_id, n.user_id) AS user_id,
 FROM s FULL JOIN n ON s.user_id = n.user_id
 WHERE coalesce(s.st, []) <> coalesce(n.nt, [])"""
 
+STREAMED_STORE = f"""
+WITH fam AS (SELECT list(id) AS ids FROM tag_catalog WHERE pid IN (23, 29)),
+buyers AS (SELECT DISTINCT memberid AS user_id FROM shop_orders WHERE memberid IS NOT NULL),
+n AS (SELECT b.user_id, coalesce(list(a.tag_id) FILTER (WHERE a.tag_id IS NOT NULL), []) AS nt
+      FROM buyers b LEFT JOIN ({_RECENCY} UNION ALL {_PAYMENT}) a ON a.user_id = b.user_id
+      GROUP BY b.user_id),
+s AS ({_PARSED})
+SELECT coalesce(s.user_id, n.user_id) AS user_id,
+       CASE WHEN n.user_id IS NULL OR (s.user_id IS NOT NULL AND NOT s.valid) THEN s.tags_id
+            ELSE {_canon("list_concat(list_filter(coalesce(s.ids, []), lambda x: NOT list_contains(fam.ids, x)), n.nt)")}
+       END AS tags_id
+FROM s FULL JOIN n ON s.user_id = n.user_id, fam"""
+
 ORACLES = {
     "catalog_full_scan": CATALOG_ROWS,
     "catalog_subtree": FAMILY_14_SUBTREE,
@@ -352,4 +365,9 @@ ORACLES = {
     "unmatched_values_report": UNMATCHED_VALUES,
     "family_coverage_report": FAMILY_COVERAGE,
     "recency_band_changes": RECENCY_CHANGES,
+    "profile_rerun_after_stop": ALL_FAMILIES_RUN_STORE,
+    "recency_tags_stream": RECENCY_ASSIGNMENTS,
+    "payment_tags_stream": PAYMENT_ASSIGNMENTS,
+    "profile_stream_upsert": STREAMED_STORE,
+    "tag_run_entry": GENDER_RUN_STORE,
 }

@@ -8,6 +8,7 @@ concurrent runs could lose each other's tags.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,15 +19,23 @@ from tagsmith.operators.catalog import Descriptor, family_descriptors, family_ru
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.models import Family
 from tagsmith.schemas import PROFILE_STORE
+from tagsmith.session import collect_bounded
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
 
+log = logging.getLogger(__name__)
+
+# Upper bound on the tag ids of the families in one run, brought to the driver for a merge.
+MAX_FAMILY_TAGS = 100_000
+
 
 @dataclass(frozen=True)
 class RunResult:
     store_path: str
     quarantine_path: str | None
+    # store versions an earlier run began but never committed; they were neither read nor reused
+    abandoned: tuple[str, ...] = ()
 
     def read_store(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PROFILE_STORE).parquet(self.store_path).select("user_id", "tags_id")
@@ -48,7 +57,7 @@ def family_assignments(
         descriptors = family_descriptors(catalog, [f.family_id for f in families])
     parts = []
     for fam in families:
-        source = resolver.read(descriptors[fam.family_id])
+        source = resolver.read(descriptors[fam.family_id], fam.extra_fields)
         rules = family_rules(catalog, fam.family_id)
         parts.append(
             fam.model(source, rules).select(
@@ -77,6 +86,9 @@ def run_families(
     Stored rows that the merge had to leave alone because of a non-integer token are
     written to a new version under ``quarantine_root`` (by default ``<store>/_quarantine``).
     """
+    abandoned = tuple(store.versions.unfinished())
+    if abandoned:
+        log.warning("earlier run left uncommitted store versions %s; redoing from the last committed one", abandoned)
     catalog = catalog.cache()
     try:
         assignments = family_assignments(catalog, families, resolver)
@@ -84,9 +96,10 @@ def run_families(
         if policy == "replace_family":
             family_tag_ids = [
                 r["id"]
-                for r in catalog.where(F.col("pid").isin([f.family_id for f in families]))
-                .select("id")
-                .collect()
+                for r in collect_bounded(
+                    catalog.where(F.col("pid").isin([f.family_id for f in families])).select("id"),
+                    MAX_FAMILY_TAGS,
+                )
             ]
         merged = merge_store(store.read(), assignments, policy, family_tag_ids)
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,4 +112,4 @@ def run_families(
             merged.unpersist()
     finally:
         catalog.unpersist()
-    return RunResult(store_path, quarantine_path)
+    return RunResult(store_path, quarantine_path, abandoned)

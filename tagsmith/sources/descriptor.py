@@ -28,7 +28,8 @@ class SourceResolver:
         self.spark = spark
         self.snapshot_root = snapshot_root
 
-    def read(self, d: Descriptor) -> DataFrame:
+    def read(self, d: Descriptor, extra_fields=()) -> DataFrame:
+        """The descriptor's fields of its source, in order, then ``extra_fields`` not already listed."""
         fields = list(d.select_fields)
         if not fields or any(not f for f in fields):
             raise SourceError(f"family {d.family_id}: empty field in selectFields")
@@ -44,6 +45,7 @@ class SourceResolver:
             df = self.spark.read.format(kind).load(d.es_index)
         else:
             raise SourceError(f"family {d.family_id}: unknown inType {d.in_type!r}")
+        fields += [f for f in extra_fields if f not in fields]
         missing = [f for f in fields if f not in df.columns]
         if missing:
             raise SourceError(f"family {d.family_id}: {d.es_index} has no field {', '.join(missing)}")

@@ -49,9 +49,9 @@ class ProfileStore:
             return self.spark.createDataFrame([], PROFILE_STORE)
         return self.spark.read.schema(PROFILE_STORE).parquet(path)
 
-    def write(self, store: DataFrame) -> str:
-        """Write a complete new store as the next version; returns its path."""
-        path = self.versions.begin()
+    def write(self, store: DataFrame, seq: int | None = None) -> str:
+        """Write a complete new store as the next version (or version ``seq``); returns its path."""
+        path = self.versions.begin(seq)
         if self.seed is not None and same_path(self.spark, path, self.seed):
             raise ValueError("refusing to write over the seed snapshot")
         store.select(*PROFILE_STORE.fieldNames()).write.mode("errorifexists").parquet(path)

@@ -58,18 +58,26 @@ class VersionedFolder:
         last = max((v.seq for v in versions if v.committed), default=-1)
         return [v.path for v in versions if not v.committed and v.seq > last]
 
-    def begin(self) -> str:
-        """Path for a new version, numbered above every existing folder."""
-        seq = max((v.seq for v in self.versions()), default=0) + 1
+    def begin(self, seq: int | None = None) -> str:
+        """Path for a new version, numbered above every existing folder unless ``seq`` is given."""
+        if seq is None:
+            seq = max((v.seq for v in self.versions()), default=0) + 1
         return f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:12]}"
 
+    def committed(self, seq: int) -> str | None:
+        """Path of a committed version numbered ``seq``, if any."""
+        for v in self.versions():
+            if v.seq == seq and v.committed:
+                return v.path
+        return None
+
     def commit(self, path: str) -> None:
         fs, hpath = _fs_and_path(self.spark, f"{path}/{COMMIT_MARKER}")
         fs.create(hpath, False).close()
 
-    def write(self, df: DataFrame, partitions: int | None = None) -> str:
+    def write(self, df: DataFrame, partitions: int | None = None, seq: int | None = None) -> str:
         """Write ``df`` as a new committed version and return its path."""
-        path = self.begin()
+        path = self.begin(seq)
         out = df.repartition(partitions) if partitions else df
         out.write.mode("errorifexists").parquet(path)
         self.commit(path)
