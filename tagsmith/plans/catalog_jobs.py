@@ -15,7 +15,7 @@ from tagsmith.sources.versioned import VersionedFolder
 
 def catalog_full_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole catalog, read with its declared schema."""
-    return read_catalog(spark, root)
+    return read_catalog(spark, root, snapshot=False)
 
 
 def catalog_subtree(spark: SparkSession, root: str, family_id: int = 14) -> DataFrame:
@@ -62,5 +62,5 @@ def backup_table(df: DataFrame, backup_root: str) -> str:
 def catalog_table_backup(spark: SparkSession, root: str, backup_root: str | None = None) -> DataFrame:
     """Copy the whole catalog into a backup table, replacing what it held; returns the backup."""
     backup_root = backup_root or new_work_dir(spark, "catalog_backup")
-    path = backup_table(read_catalog(spark, root), backup_root)
+    path = backup_table(read_catalog(spark, root, snapshot=False), backup_root)
     return spark.read.schema(TAG_CATALOG).parquet(path)

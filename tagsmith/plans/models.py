@@ -14,9 +14,9 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.functions.dates import birth_key
+from tagsmith.functions.dates import birth_key, days_since, epoch_local_date
 from tagsmith.operators.catalog import Descriptor, integer_bands, text_bands
-from tagsmith.operators.features import days_since_latest, top_payment_code
+from tagsmith.operators.features import latest_per_member, top_payment_code
 from tagsmith.operators.matching import match_exact, match_range
 
 Model = Callable[[DataFrame, DataFrame], DataFrame]
@@ -31,50 +31,83 @@ def _key_and_feature(source: DataFrame) -> tuple[str, str]:
     return source.columns[0], source.columns[1]
 
 
-def exact_model(on_missing: str = "null") -> Model:
+@dataclass(frozen=True)
+class ExactModel:
     """Attribute families: the feature as it is, matched to literal rules by equality."""
 
-    def model(source: DataFrame, rules: DataFrame) -> DataFrame:
+    on_missing: str = "null"
+
+    def __call__(self, source: DataFrame, rules: DataFrame) -> DataFrame:
         key, feature = _key_and_feature(source)
         features = source.select(F.col(key).alias("user_id"), F.col(feature).alias("value"))
-        return match_exact(features, rules, on_missing=on_missing)
-
-    return model
+        return match_exact(features, rules, on_missing=self.on_missing)
 
 
-def date_band_model() -> Model:
+@dataclass(frozen=True)
+class DateBandModel:
     """Date bands: the birth key 'yyyyMMdd' compared as text with 'low-high' rule texts."""
 
-    def model(source: DataFrame, rules: DataFrame) -> DataFrame:
+    def __call__(self, source: DataFrame, rules: DataFrame) -> DataFrame:
         key, feature = _key_and_feature(source)
         features = source.select(F.col(key).alias("user_id"), birth_key(feature).alias("value"))
         return match_range(features.where(F.col("value").isNotNull()), text_bands(rules))
 
-    return model
-
 
-def recency_model(as_of=None, tz: str = DEFAULT_TZ) -> Model:
+@dataclass(frozen=True)
+class RecencyModel:
     """Purchase recency: days from the latest event's local date to the run date, banded."""
 
-    def model(source: DataFrame, rules: DataFrame) -> DataFrame:
+    as_of: object = None
+    tz: str = DEFAULT_TZ
+
+    def days(self, latest_per_user: DataFrame) -> DataFrame:
+        """(user_id, value) from (user_id, latest) epoch seconds."""
+        value = days_since(self.as_of, epoch_local_date(F.col("latest"), self.tz))
+        return latest_per_user.select("user_id", value.alias("value")).where(F.col("value").isNotNull())
+
+    def match(self, latest_per_user: DataFrame, rules: DataFrame) -> DataFrame:
+        return match_range(self.days(latest_per_user), integer_bands(rules))
+
+    def __call__(self, source: DataFrame, rules: DataFrame) -> DataFrame:
         key, feature = _key_and_feature(source)
-        days = days_since_latest(source, as_of, tz, key=key, time=feature)
-        features = days.select(F.col("memberid").alias("user_id"), F.col("days").alias("value"))
-        return match_range(features.where(F.col("value").isNotNull()), integer_bands(rules))
+        latest = latest_per_member(source, key, feature).select(
+            F.col("memberid").alias("user_id"), F.col("latest_finishtime").alias("latest")
+        )
+        return self.match(latest, rules)
+
 
-    return model
+@dataclass(frozen=True)
+class PreferenceModel:
+    """Most used value per user (ties to the smallest, null only when nothing else), matched to literal rules."""
 
+    on_missing: str = "null"
 
-def preference_model(on_missing: str = "null") -> Model:
-    """Most used value per user (ties to the smallest), matched to literal rules."""
+    def match(self, top_per_user: DataFrame, rules: DataFrame) -> DataFrame:
+        """Rules matched to (user_id, value) top values."""
+        return match_exact(top_per_user, rules, on_missing=self.on_missing)
 
-    def model(source: DataFrame, rules: DataFrame) -> DataFrame:
+    def __call__(self, source: DataFrame, rules: DataFrame) -> DataFrame:
         key, feature = _key_and_feature(source)
-        top = top_payment_code(source, key=key, code=feature)
-        features = top.select(F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value"))
-        return match_exact(features, rules, on_missing=on_missing)
+        top = top_payment_code(source, key=key, code=feature).select(
+            F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value")
+        )
+        return self.match(top, rules)
 
-    return model
+
+def exact_model(on_missing: str = "null") -> Model:
+    return ExactModel(on_missing)
+
+
+def date_band_model() -> Model:
+    return DateBandModel()
+
+
+def recency_model(as_of=None, tz: str = DEFAULT_TZ) -> Model:
+    return RecencyModel(as_of, tz)
+
+
+def preference_model(on_missing: str = "null") -> Model:
+    return PreferenceModel(on_missing)
 
 
 @dataclass(frozen=True)

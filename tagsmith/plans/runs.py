@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.catalog import Descriptor, family_descriptors, family_rules
 from tagsmith.operators.profiles import merge_store
+from tagsmith.plans.fusion import fused_assignments
 from tagsmith.plans.models import Family
 from tagsmith.schemas import PROFILE_STORE
 from tagsmith.session import collect_bounded
@@ -41,6 +42,14 @@ class RunResult:
         return spark.read.schema(PROFILE_STORE).parquet(self.store_path).select("user_id", "tags_id")
 
 
+def _tagged(family_id: int, assignments: DataFrame) -> DataFrame:
+    return assignments.select(
+        F.lit(family_id).cast("bigint").alias("family_id"),
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("tag_id").cast("bigint").alias("tag_id"),
+    )
+
+
 def family_assignments(
     catalog: DataFrame,
     families: list[Family],
@@ -51,21 +60,26 @@ def family_assignments(
 
     Sources come from the families' catalog descriptors unless ``descriptors`` are given.
     Every descriptor is decoded and checked before any source is read, so a bad catalog
-    fails the run before it costs anything.
+    fails the run before it costs anything. Families reading the same source with the same
+    key are planned together (see :mod:`tagsmith.plans.fusion`): one scan, at most one
+    aggregation and one broadcast join for all of them.
     """
     if descriptors is None:
         descriptors = family_descriptors(catalog, [f.family_id for f in families])
-    parts = []
+    groups: dict[tuple, list[Family]] = {}
     for fam in families:
-        source = resolver.read(descriptors[fam.family_id], fam.extra_fields)
-        rules = family_rules(catalog, fam.family_id)
-        parts.append(
-            fam.model(source, rules).select(
-                F.lit(fam.family_id).cast("bigint").alias("family_id"),
-                F.col("user_id").cast("bigint").alias("user_id"),
-                F.col("tag_id").cast("bigint").alias("tag_id"),
-            )
-        )
+        d = descriptors[fam.family_id]
+        groups.setdefault(((d.in_type or "").lower(), d.es_nodes, d.es_index, d.select_fields[0]), []).append(fam)
+
+    parts = []
+    for fams in groups.values():
+        fused = fused_assignments(catalog, fams, descriptors, resolver) if len(fams) > 1 else None
+        if fused is not None:
+            parts.append(fused)
+            continue
+        for fam in fams:
+            source = resolver.read(descriptors[fam.family_id], fam.extra_fields)
+            parts.append(_tagged(fam.family_id, fam.model(source, family_rules(catalog, fam.family_id))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -65,8 +65,13 @@ def small_side(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``bound`` rows.
 
     Larger inputs are returned unhinted so the planner falls back to a shuffled join
-    instead of shipping an unbounded table to every task.
+    instead of shipping an unbounded table to every task. A table held by the driver
+    (see :func:`local_snapshot`) is counted without running a job.
     """
+    if df.isLocal():
+        if len(df.limit(bound + 1).collect()) > bound:
+            return df
+        return F.broadcast(df)
     try:
         row_count_at_most(df, bound)
     except BoundExceeded:
@@ -74,6 +79,20 @@ def small_side(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
     return F.broadcast(df)
 
 
+def local_snapshot(df: DataFrame, bound: int) -> DataFrame:
+    """``df`` materialised as a driver-held table when it has at most ``bound`` rows.
+
+    Meant for small dimension tables that a job consults many times (the tag catalog):
+    one bounded read replaces a scan per use, and later filters and projections on it
+    are folded by the optimizer without running jobs. A larger table is returned as it
+    is, so nothing unbounded is ever brought to the driver.
+    """
+    table = df.limit(bound + 1).toArrow()
+    if table.num_rows > bound:
+        return df
+    return df.sparkSession.createDataFrame(table, df.schema)
+
+
 def collect_bounded(df: DataFrame, bound: int) -> list:
     """Collect a result that is known to be small, failing instead of flooding the driver."""
     rows = df.limit(bound + 1).collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagsmith.schemas import TABLE_SCHEMAS
+from tagsmith.session import local_snapshot
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,8 +27,14 @@ def read_table(
     return reader.parquet(table_path(root, name))
 
 
-def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tag_catalog")
+# Largest catalog held on the driver for a job; a larger one stays a distributed table.
+MAX_CATALOG_ROWS = 100_000
+
+
+def read_catalog(spark: SparkSession, root: str, snapshot: bool = True) -> DataFrame:
+    """The tag catalog, read once and held as a small table (see :func:`local_snapshot`)."""
+    catalog = read_table(spark, root, "tag_catalog")
+    return local_snapshot(catalog, MAX_CATALOG_ROWS) if snapshot else catalog
 
 
 def read_members(spark: SparkSession, root: str) -> DataFrame:
