@@ -299,6 +299,39 @@ SELECT coalesce(s.user_id, n.user_id) AS user_id,
 FROM s FULL JOIN n ON s.user_id = n.user_id
 WHERE coalesce(s.st, []) <> coalesce(n.nt, [])"""
 
+STORED_PROFILE_PROBLEMS = """
+WITH p AS (
+  SELECT user_id, tags_id, list_transform(string_split(tags_id, ','), lambda x: trim(x)) AS raw FROM profile_store),
+t AS (SELECT *, list_filter(raw, lambda x: x <> '') AS toks FROM p),
+ints AS (
+  SELECT user_id, TRY_CAST(tok AS BIGINT) AS tag FROM (SELECT user_id, unnest(toks) AS tok FROM t) u
+  WHERE regexp_full_match(tok, '[0-9]+') AND TRY_CAST(tok AS BIGINT) IS NOT NULL),
+fam AS (
+  SELECT i.user_id, c.pid FROM (SELECT DISTINCT user_id, tag FROM ints) i JOIN tag_catalog c ON c.id = i.tag
+  WHERE c.pid IN (4, 7, 23, 29, 61, 65))
+SELECT user_id, 'empty_profile' AS problem FROM t WHERE tags_id IS NULL OR len(toks) = 0
+UNION SELECT user_id, 'blank_token' FROM t WHERE tags_id IS NOT NULL AND list_contains(raw, '')
+UNION SELECT user_id, 'non_integer_token' FROM t
+  WHERE len(list_filter(toks, lambda x: NOT regexp_full_match(x, '[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL)) > 0
+UNION SELECT user_id, 'repeated_tag' FROM ints GROUP BY user_id HAVING count(*) > count(DISTINCT tag)
+UNION SELECT user_id, 'unknown_tag' FROM ints WHERE tag NOT IN (SELECT id FROM tag_catalog WHERE level = 5)
+UNION SELECT user_id, 'multiple_in_family' FROM fam GROUP BY user_id, pid HAVING count(*) > 1"""
+
+CATALOG_ANCESTRY = """
+WITH RECURSIVE walk(id, cur, path, names, looped) AS (
+  SELECT id, pid, [id], [name], false FROM tag_catalog
+  UNION ALL
+  SELECT w.id, c.pid, list_prepend(c.id, w.path), list_prepend(c.name, w.names), list_contains(w.path, c.id)
+  FROM walk w JOIN tag_catalog c ON w.cur = c.id
+  WHERE NOT w.looped),
+deepest AS (SELECT id, arg_max_null(cur, len(path)) AS cur, arg_max(path, len(path)) AS path,
+                   arg_max(names, len(path)) AS names, bool_or(looped) AS looped
+            FROM walk GROUP BY id),
+ends AS (SELECT *, cur IS NULL AND NOT looped AS ok FROM deepest)
+SELECT id, CASE WHEN ok THEN path[1] END AS root_id, CASE WHEN ok THEN CAST(len(path) AS INTEGER) END AS depth,
+       CASE WHEN ok THEN path END AS path_ids, CASE WHEN ok THEN array_to_string(names, ' / ') END AS path_names
+FROM ends"""
+
 STREAMED_STORE = f"""
 WITH fam AS (SELECT list(id) AS ids FROM tag_catalog WHERE pid IN (23, 29)),
 buyers AS (SELECT DISTINCT memberid AS user_id FROM shop_orders WHERE memberid IS NOT NULL),
@@ -370,4 +403,6 @@ ORACLES = {
     "payment_tags_stream": PAYMENT_ASSIGNMENTS,
     "profile_stream_upsert": STREAMED_STORE,
     "tag_run_entry": GENDER_RUN_STORE,
+    "stored_profile_validation": STORED_PROFILE_PROBLEMS,
+    "tag_hierarchy_paths": CATALOG_ANCESTRY,
 }
