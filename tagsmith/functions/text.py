@@ -13,9 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def full_upper(text) -> Column:
+    """Upper-case by the full, locale-independent Unicode mapping ('ß' -> 'SS').
+
+    Plain ``upper`` follows the executors' default locale; upper-casing under the ICU root
+    collation does not. The result is turned back into an ordinary binary-collated string.
+    """
+    return F.collate(F.upper(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
+
+
 def upper_with_suffix(name, suffix: str = " family") -> Column:
-    """Upper-case by the full Unicode mapping ('ß' -> 'SS') and append ``suffix``; null stays null."""
-    return F.concat(F.upper(_col(name)), F.lit(suffix))
+    """Upper-case by the full Unicode mapping and append ``suffix``; null stays null."""
+    return F.concat(full_upper(name), F.lit(suffix))
 
 
 def code_point_length(text) -> Column:

@@ -116,14 +116,16 @@ def _event_features(source: DataFrame, key: str, families, fields) -> DataFrame:
     return per_user.select("user_id", F.explode(F.array(*structs)).alias("f"))
 
 
-def fused_assignments(
-    catalog: DataFrame,
+def feature_rows(
     families: list[Family],
     descriptors: dict[int, Descriptor],
     resolver: SourceResolver,
 ) -> DataFrame | None:
-    """(family_id, user_id, tag_id) of families sharing one source and key, or None when
-    they cannot be planned together (mixed row and event models, or non-text features)."""
+    """(family_id, user_id, text, num): one feature row per user and family, from one scan.
+
+    Returns None when the families cannot be planned together (a custom model, mixed row
+    and event models, or a non-text feature).
+    """
     if not all(fusable(f) for f in families):
         return None
     row_level = all(isinstance(f.model, ROW_MODELS) for f in families)
@@ -132,15 +134,29 @@ def fused_assignments(
         return None
     first = descriptors[families[0].family_id]
     key = first.select_fields[0]
+    if any(descriptors[f.family_id].select_fields[0] != key or descriptors[f.family_id].es_index != first.es_index
+           for f in families):
+        return None
     fields = {f.family_id: descriptors[f.family_id].select_fields[1] for f in families}
     source = resolver.read(replace(first, select_fields=tuple(dict.fromkeys([key, *fields.values()]))))
     text_fields = [fields[f.family_id] for f in families if not isinstance(f.model, RecencyModel)]
     if any(not isinstance(source.schema[c].dataType, StringType) for c in text_fields):
         return None
     build = _row_features if row_level else _event_features
-    features = build(source, key, families, fields).select(
-        "user_id", "f.family_id", F.col("f.text").alias("text"), F.col("f.num").alias("num")
+    return build(source, key, families, fields).select(
+        "f.family_id", F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("f.text").alias("text"), F.col("f.num").alias("num"),
     )
+
+
+def match_feature_rows(
+    catalog: DataFrame, families: list[Family], features: DataFrame, keep_unmatched: bool = False
+) -> DataFrame:
+    """(family_id, user_id, tag_id) of feature rows matched in one broadcast join.
+
+    Unmatched rows keep a null tag for equality families; for range families they are
+    dropped unless ``keep_unmatched`` (used to count the users a family could tag).
+    """
     condition = (F.col("family_id") == F.col("r_family")) & (
         (F.col("r_text").isNotNull() & (F.col("text") == F.col("r_text")))
         | (F.col("r_lo_text").isNotNull() & (F.col("text") >= F.col("r_lo_text")) & (F.col("text") <= F.col("r_hi_text")))
@@ -148,8 +164,20 @@ def fused_assignments(
     )
     joined = features.join(small_side(rule_table(catalog, families)), condition, "left")
     ranged = [f.family_id for f in families if _kind(f) != "eq"]
-    if ranged:
+    if ranged and not keep_unmatched:
         joined = joined.where(F.col("r_tag").isNotNull() | ~F.col("family_id").isin(ranged))
-    return joined.select(
-        "family_id", F.col("user_id").cast("bigint").alias("user_id"), F.col("r_tag").alias("tag_id")
-    )
+    return joined.select("family_id", "user_id", F.col("r_tag").alias("tag_id"))
+
+
+def fused_assignments(
+    catalog: DataFrame,
+    families: list[Family],
+    descriptors: dict[int, Descriptor],
+    resolver: SourceResolver,
+) -> DataFrame | None:
+    """(family_id, user_id, tag_id) of families sharing one source and key, or None when
+    they cannot be planned together."""
+    features = feature_rows(families, descriptors, resolver)
+    if features is None:
+        return None
+    return match_feature_rows(catalog, families, features)
