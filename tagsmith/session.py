@@ -54,8 +54,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> int:
-    """Count the rows of ``df`` but stop reading after ``bound + 1``; raise when over."""
-    n = df.limit(bound + 1).count()
+    """Count the rows of ``df`` but stop reading after ``bound + 1``; raise when over.
+
+    Only a constant column of at most ``bound + 1`` rows reaches the driver. For a table
+    derived from a driver-held snapshot the optimizer folds the whole check into a local
+    relation, so no job runs.
+    """
+    n = len(df.select(F.lit(1)).limit(bound + 1).collect())
     if n > bound:
         raise BoundExceeded(f"expected at most {bound} rows, found more")
     return n
@@ -68,10 +73,6 @@ def small_side(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
     instead of shipping an unbounded table to every task. A table held by the driver
     (see :func:`local_snapshot`) is counted without running a job.
     """
-    if df.isLocal():
-        if len(df.limit(bound + 1).collect()) > bound:
-            return df
-        return F.broadcast(df)
     try:
         row_count_at_most(df, bound)
     except BoundExceeded:
