@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.catalog import RANGE_FAMILIES, _with_range_bounds, decode_descriptors
-from tagsmith.session import small_side
+from tagsmith.session import shared_dir, small_side
 
 PROBLEMS = ("bad_descriptor", "bad_range", "overlapping_range", "repeated_rule", "no_rule", "orphan")
 
@@ -79,7 +79,7 @@ def hierarchy_paths(catalog: DataFrame) -> DataFrame:
     doubling the covered distance. A pointer to a missing id, or two segments that share
     an id (a loop), marks the row broken; broken rows get null paths.
     """
-    spark = catalog.sparkSession
+    shared_dir(catalog.sparkSession)
     state = catalog.select(
         "id",
         F.col("pid").alias("nxt"),

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators.catalog import integer_bands
+from tagsmith.operators.catalog import Descriptor, integer_bands
 from tagsmith.operators.matching import match_range
 from tagsmith.plans.models import Family
 from tagsmith.plans.profile_jobs import run_into_store
+from tagsmith.plans.runs import family_assignments
 from tagsmith.plans.source_jobs import latest_versions
+from tagsmith.sources.descriptor import SourceResolver
+from tagsmith.sources.tables import read_catalog
 
 FINISHED = 3
 
@@ -36,6 +39,15 @@ def amount_band_model(source: DataFrame, rules: DataFrame) -> DataFrame:
 AMOUNT_BAND = Family(70, "order amount band", amount_band_model, ("id", "modified", "orderstatus"))
 
 
+def amount_band_tags(spark: SparkSession, root: str) -> DataFrame:
+    """(user_id, tag_id): the order amount band assignments of family 70 on their own."""
+    catalog = read_catalog(spark, root)
+    descriptor = Descriptor(70, "Elasticsearch", "", "shop_orders", "_doc", ("memberid", "orderamount"))
+    return family_assignments(catalog, [AMOUNT_BAND], SourceResolver(spark, root), {70: descriptor}).select(
+        "user_id", "tag_id"
+    )
+
+
 def custom_model_family(spark: SparkSession, root: str, family: Family = AMOUNT_BAND) -> DataFrame:
     """Run a user-supplied family end to end into the stored profiles; returns the store after it."""
     result = run_into_store(spark, root, [family.family_id], families={family.family_id: family})

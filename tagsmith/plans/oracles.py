@@ -44,8 +44,8 @@ _RECENCY = f"""
     SELECT d.memberid AS user_id, b.id AS tag_id
     FROM ({_DAYS}) d
     JOIN (SELECT id,
-                 CAST(regexp_extract(rule, {_RANGE_RE}, 1) AS BIGINT) AS lo,
-                 CAST(regexp_extract(rule, {_RANGE_RE}, 2) AS BIGINT) AS hi
+                 TRY_CAST(regexp_extract(rule, {_RANGE_RE}, 1) AS BIGINT) AS lo,
+                 TRY_CAST(regexp_extract(rule, {_RANGE_RE}, 2) AS BIGINT) AS hi
           FROM tag_catalog WHERE pid = 23 AND regexp_matches(rule, {_RANGE_RE})) b
       ON d.days BETWEEN b.lo AND b.hi AND b.lo <= b.hi"""
 
@@ -345,6 +345,22 @@ SELECT coalesce(s.user_id, n.user_id) AS user_id,
        END AS tags_id
 FROM s FULL JOIN n ON s.user_id = n.user_id, fam"""
 
+_AMOUNT_BANDS = f"""
+    SELECT s.memberid AS user_id, b.id AS tag_id
+    FROM (SELECT memberid, CAST(floor(sum(orderamount)) AS BIGINT) AS spent
+          FROM (SELECT * EXCLUDE (rn) FROM (
+                  SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified DESC) AS rn FROM shop_orders) v
+                WHERE rn = 1) latest
+          WHERE orderstatus = 3 AND memberid IS NOT NULL GROUP BY memberid) s
+    JOIN (SELECT id,
+                 TRY_CAST(regexp_extract(rule, {_RANGE_RE}, 1) AS BIGINT) AS lo,
+                 TRY_CAST(regexp_extract(rule, {_RANGE_RE}, 2) AS BIGINT) AS hi
+          FROM tag_catalog WHERE pid = 70 AND regexp_matches(rule, {_RANGE_RE})) b
+      ON s.spent BETWEEN b.lo AND b.hi AND b.lo <= b.hi"""
+
+AMOUNT_BAND_ASSIGNMENTS = _AMOUNT_BANDS
+AMOUNT_BAND_RUN_STORE = _accumulate_store(_AMOUNT_BANDS)
+
 ORACLES = {
     "catalog_full_scan": CATALOG_ROWS,
     "catalog_subtree": FAMILY_14_SUBTREE,
@@ -405,4 +421,6 @@ ORACLES = {
     "tag_run_entry": GENDER_RUN_STORE,
     "stored_profile_validation": STORED_PROFILE_PROBLEMS,
     "tag_hierarchy_paths": CATALOG_ANCESTRY,
+    "amount_band_tags": AMOUNT_BAND_ASSIGNMENTS,
+    "custom_model_family": AMOUNT_BAND_RUN_STORE,
 }
