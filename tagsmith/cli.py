@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse the arguments, run the family and return the exit status (0 success, 1 failure)."""
     args = _parser().parse_args(argv)
     if args.family not in STANDARD_FAMILY_IDS:
         print(f"error: family {args.family} is not a modeled family {STANDARD_FAMILY_IDS}", file=sys.stderr)

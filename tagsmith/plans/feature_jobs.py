@@ -37,24 +37,29 @@ GROUP BY memberid
 
 
 def latest_order_per_member(spark: SparkSession, root: str) -> DataFrame:
+    """Latest finish time (epoch seconds) of each member over all delivered order rows."""
     return latest_per_member(read_orders(spark, root))
 
 
 def days_since_last_order(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ
 ) -> DataFrame:
+    """Date of each member's latest finish in ``tz`` and the whole days from it to the run date."""
     return days_since_latest(read_orders(spark, root), as_of, tz)
 
 
 def payment_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows per member and exact payment code; the null code forms a pair with count 0."""
     return payment_counts(read_orders(spark, root))
 
 
 def payment_code_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's payment codes numbered by falling count, ties by code, null code last."""
     return rank_payment_codes(payment_counts(read_orders(spark, root)))
 
 
 def top_payment_code(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's most used payment code with its count; ties go to the smallest code."""
     return top_payment(read_orders(spark, root))
 
 
@@ -65,12 +70,14 @@ def top_payment_sql(spark: SparkSession, root: str, view: str = ORDERS_VIEW) ->
 
 
 def birthday_date_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's birth key: the birthday's first ten characters without '-'."""
     return read_members(spark, root).select(
         F.col("id").alias("user_id"), birth_key("birthday").alias("birth_key")
     )
 
 
 def finishtime_local_text(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each order row's finish time rendered as 'yyyy-MM-dd HH:mm:ss' in ``tz``."""
     return read_orders(spark, root).select(
         "id", "finishtime", epoch_local_text(F.col("finishtime"), tz).alias("finish_text")
     )

@@ -95,18 +95,22 @@ class PreferenceModel:
 
 
 def exact_model(on_missing: str = "null") -> Model:
+    """A model matching the feature to literal rules by equality."""
     return ExactModel(on_missing)
 
 
 def date_band_model() -> Model:
+    """A model matching the birth key to text date ranges."""
     return DateBandModel()
 
 
 def recency_model(as_of=None, tz: str = DEFAULT_TZ) -> Model:
+    """A model banding the days since the latest event by integer ranges."""
     return RecencyModel(as_of, tz)
 
 
 def preference_model(on_missing: str = "null") -> Model:
+    """A model matching each user's most used value to literal rules."""
     return PreferenceModel(on_missing)
 
 
@@ -155,5 +159,6 @@ DEFAULT_SOURCES = {
 
 
 def default_descriptor(family_id: int) -> Descriptor:
+    """The usual source of a modeled family, as a descriptor."""
     index, fields = DEFAULT_SOURCES[family_id]
     return Descriptor(family_id, "Elasticsearch", "", index, "_doc", fields)

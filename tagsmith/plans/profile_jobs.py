@@ -127,30 +127,37 @@ def _run(spark, root, family_ids, **kw) -> DataFrame:
 
 
 def gender_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Gender family run into the stored profiles (accumulate merge); returns the store after it."""
     return _run(spark, root, [4])
 
 
 def job_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Occupation family run into the stored profiles (accumulate merge); returns the store after it."""
     return _run(spark, root, [7])
 
 
 def marriage_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Marital-status family run into the stored profiles; returns the store after it."""
     return _run(spark, root, [65])
 
 
 def politics_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Political-status family run into the stored profiles; returns the store after it."""
     return _run(spark, root, [61])
 
 
 def age_band_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Age-band family run into the stored profiles (accumulate merge); returns the store after it."""
     return _run(spark, root, [14])
 
 
 def recency_tag_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Purchase-recency family run into the stored profiles; old recency tags stay. Returns the store."""
     return _run(spark, root, [23], as_of=as_of, tz=tz)
 
 
 def payment_tag_run(spark: SparkSession, root: str) -> DataFrame:
+    """Payment-method family run into the stored profiles; returns the store after it."""
     return _run(spark, root, [29])
 
 

@@ -72,6 +72,7 @@ def _pair_key(left: DataFrame, right: DataFrame):
 
 
 def recency_tags_from_features(features: DataFrame, catalog: DataFrame, as_of, tz: str) -> DataFrame:
+    """Recency tags from the feature table: each member's latest time over its codes, banded."""
     latest = features.groupBy("memberid").agg(F.max("latest_finishtime").alias("latest"))
     days = latest.select(
         F.col("memberid").alias("user_id"),
@@ -81,6 +82,7 @@ def recency_tags_from_features(features: DataFrame, catalog: DataFrame, as_of, t
 
 
 def payment_tags_from_features(features: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Payment tags from the feature table: each member's top code matched to the rules."""
     top = top_from_counts(features.select("memberid", "paymentcode", "paycount"))
     values = top.select(F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value"))
     return match_exact(values, family_rules(catalog, PAYMENT_FAMILY))
@@ -175,6 +177,7 @@ def run_order_stream(
 
 
 def latest_features(spark: SparkSession, features_root: str) -> DataFrame:
+    """The feature table's latest committed version; empty before the first batch."""
     path = VersionedFolder(spark, features_root).latest()
     if path is None:
         return spark.createDataFrame([], ORDER_FEATURES)
