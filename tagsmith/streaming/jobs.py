@@ -1,9 +1,9 @@
 """Streaming jobs over the order table: recency and payment tags, and profile upserts.
 
 Each job streams the order files under ``source`` (by default the order table itself) to
-the end of what is available, then returns the tags computed from the feature table the
-stream maintains. Calling a job again with the same ``work_root`` resumes from its
-checkpoint and only reads files that arrived since.
+the end of what is available, then returns the tags computed from the member features the
+stream logged. Calling a job again with the same ``work_root`` resumes from its checkpoint
+and only reads files that arrived since.
 """
 
 from __future__ import annotations
@@ -16,22 +16,20 @@ from tagsmith.plans.tag_jobs import DEFAULT_AS_OF
 from tagsmith.session import new_work_dir
 from tagsmith.sources.tables import read_catalog, table_path
 from tagsmith.streaming.orders import (
-    latest_features,
+    FeatureLog,
     payment_tags_from_features,
     recency_tags_from_features,
+    store_with_stream_tags,
     stream_orders_into_features,
 )
 
 
-def _stream(spark, root, source, work_root, max_files_per_trigger, **kw) -> tuple[str, str]:
+def _stream(spark, root, source, work_root, max_files_per_trigger) -> FeatureLog:
     # Without a source folder, the order table file in ``root`` is the stream's only file.
     pattern = None if source else table_path("", "shop_orders").lstrip("/")
-    source = source or root
-    work_root = work_root or new_work_dir(spark, "order_stream")
-    features_root = stream_orders_into_features(
-        spark, source, work_root, max_files_per_trigger=max_files_per_trigger, file_pattern=pattern, **kw
+    return stream_orders_into_features(
+        spark, source or root, work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger, pattern
     )
-    return work_root, features_root
 
 
 def recency_tags_stream(
@@ -44,8 +42,8 @@ def recency_tags_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Recency tags kept current by streaming the orders; late rows count like any other."""
-    _, features_root = _stream(spark, root, source, work_root, max_files_per_trigger)
-    return recency_tags_from_features(latest_features(spark, features_root), read_catalog(spark, root), as_of, tz)
+    log = _stream(spark, root, source, work_root, max_files_per_trigger)
+    return recency_tags_from_features(log.latest(), read_catalog(spark, root), as_of, tz)
 
 
 def payment_tags_stream(
@@ -56,8 +54,8 @@ def payment_tags_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Payment-method tags kept current by streaming the orders."""
-    _, features_root = _stream(spark, root, source, work_root, max_files_per_trigger)
-    return payment_tags_from_features(latest_features(spark, features_root), read_catalog(spark, root))
+    log = _stream(spark, root, source, work_root, max_files_per_trigger)
+    return payment_tags_from_features(log.latest(), read_catalog(spark, root))
 
 
 def profile_stream_upsert(
@@ -70,11 +68,14 @@ def profile_stream_upsert(
     store_root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream orders into the profile store, replacing touched members' recency and payment tags."""
+    """Stream orders, then upsert every streamed member's recency and payment tags into the store.
+
+    Each micro-batch upserts its members into the feature log by member; the store is
+    written once, as a new version, from the stored profiles and the whole log.
+    """
     work_root = work_root or new_work_dir(spark, "order_stream")
+    log = _stream(spark, root, source, work_root, max_files_per_trigger)
     store = open_store(spark, root, store_root or f"{work_root}/store")
-    _stream(
-        spark, root, source, work_root, max_files_per_trigger,
-        catalog=read_catalog(spark, root), store=store, as_of=as_of, tz=tz,
-    )
-    return store.read().select("user_id", "tags_id")
+    catalog = read_catalog(spark, root)
+    path = store.write(store_with_stream_tags(store, log.latest(), catalog, as_of, tz))
+    return spark.read.schema(store.read().schema).parquet(path).select("user_id", "tags_id")

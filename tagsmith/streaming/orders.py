@@ -1,16 +1,19 @@
-"""Order streams: per-member order features kept current by a stateful streaming aggregate.
-
-One streaming aggregation keyed by (member, payment code) carries the row count of the code
-and the latest finish time. Both are what the recency and payment families need: a
-member's latest finish is the maximum over its codes and its top code is the largest
-count. Rows are counted whatever their arrival time, so no watermark drops late rows; the
-state holds one entry per member and code.
-
-Each micro-batch emits the keys it changed (update mode). ``foreachBatch`` upserts them into
-a versioned feature table whose version number is the batch id, which makes a replayed
-batch a no-op: after a stop, the checkpoint replays the last uncommitted batch and it
-either finds its version committed or writes it afresh in a new folder. Profile stores
-are updated the same way, one version per batch.
+"""Order streams: per-member features kept current by a stateful streaming aggregation.
+
+One streaming aggregation keyed by member keeps what the recency and payment families
+need: the latest finish time (``max``) and the most used payment code (``mode``, ties to
+the smallest code, nulls ignored). Both buffers are combined map-side within each
+micro-batch, so a member holding a large share of the orders costs one partial row per
+task, and the state store holds one small entry per member. Rows count whatever their
+arrival time, so no watermark drops late rows.
+
+Each micro-batch emits only the members it changed (update mode). ``foreachBatch``
+appends them to a feature log as version ``batch_id + 1`` of a versioned folder: a
+replayed batch finds its version committed and does nothing, and a batch cut short leaves
+an uncommitted folder that readers ignore. The work per batch is proportional to the
+members it touched, never to the whole table. Readers take, per member, the row of the
+highest committed version; ``compact_feature_log`` folds the log into one version when it
+has grown.
 """
 
 from __future__ import annotations
@@ -19,22 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tagsmith.functions.dates import days_since, epoch_local_date
-from tagsmith.operators.catalog import family_rules, integer_bands
-from tagsmith.operators.features import top_from_counts
-from tagsmith.operators.matching import match_exact, match_range
+from tagsmith.operators.catalog import family_rules
 from tagsmith.operators.profiles import merge_store
+from tagsmith.plans.models import PreferenceModel, RecencyModel
 from tagsmith.schemas import PROFILE_STORE, SHOP_ORDERS
 from tagsmith.session import collect_bounded
 from tagsmith.sources.profile_store import ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
 
-ORDER_FEATURES = StructType(
+MEMBER_FEATURES = StructType(
     [
         StructField("memberid", LongType()),
-        StructField("paymentcode", StringType()),
-        StructField("paycount", LongType()),
         StructField("latest_finishtime", LongType()),
+        StructField("top_code", StringType()),
+        StructField("seq", LongType()),
     ]
 )
 
@@ -58,150 +59,121 @@ def order_stream(
     return reader.parquet(source)
 
 
-def order_features(orders: DataFrame) -> DataFrame:
-    """(memberid, paymentcode, paycount, latest_finishtime) per member and exact code."""
+def member_features(orders: DataFrame) -> DataFrame:
+    """(memberid, latest_finishtime, top_code) per non-null member, as a streaming aggregate."""
     return (
         orders.where(F.col("memberid").isNotNull())
-        .groupBy("memberid", "paymentcode")
-        .agg(F.count("paymentcode").alias("paycount"), F.max("finishtime").alias("latest_finishtime"))
+        .groupBy("memberid")
+        .agg(
+            F.max("finishtime").alias("latest_finishtime"),
+            F.mode(F.col("paymentcode"), deterministic=True).alias("top_code"),
+        )
     )
 
 
-def _pair_key(left: DataFrame, right: DataFrame):
-    return (left["memberid"] == right["memberid"]) & left["paymentcode"].eqNullSafe(right["paymentcode"])
-
+class FeatureLog:
+    """Append-only log of member features, one committed version per micro-batch."""
 
-def recency_tags_from_features(features: DataFrame, catalog: DataFrame, as_of, tz: str) -> DataFrame:
-    """Recency tags from the feature table: each member's latest time over its codes, banded."""
-    latest = features.groupBy("memberid").agg(F.max("latest_finishtime").alias("latest"))
-    days = latest.select(
-        F.col("memberid").alias("user_id"),
-        days_since(as_of, epoch_local_date(F.col("latest"), tz)).alias("value"),
-    ).where(F.col("value").isNotNull())
-    return match_range(days, integer_bands(family_rules(catalog, RECENCY_FAMILY)))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, root)
 
-
-def payment_tags_from_features(features: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Payment tags from the feature table: each member's top code matched to the rules."""
-    top = top_from_counts(features.select("memberid", "paymentcode", "paycount"))
-    values = top.select(F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value"))
-    return match_exact(values, family_rules(catalog, PAYMENT_FAMILY))
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seq = batch_id + 1
+        if self.folder.committed(seq) is not None:
+            return
+        rows = batch.select("memberid", "latest_finishtime", "top_code", F.lit(seq).cast("bigint").alias("seq"))
+        self.folder.write(rows, seq=seq)
+
+    def _paths(self) -> list[str]:
+        by_seq = {}
+        for v in self.folder.versions():
+            if v.committed:
+                by_seq.setdefault(v.seq, v.path)
+        return [by_seq[s] for s in sorted(by_seq)]
+
+    def latest(self) -> DataFrame:
+        """(memberid, latest_finishtime, top_code): each member's row from its newest version."""
+        paths = self._paths()
+        if not paths:
+            return self.spark.createDataFrame([], MEMBER_FEATURES).drop("seq")
+        rows = self.spark.read.schema(MEMBER_FEATURES).parquet(*paths)
+        newest = F.max(F.struct("seq", "latest_finishtime", "top_code")).alias("r")
+        return rows.groupBy("memberid").agg(newest).select(
+            "memberid", "r.latest_finishtime", "r.top_code"
+        )
 
 
-class FeatureUpsert:
-    """``foreachBatch`` handler: upsert the batch's changed feature rows as version ``batch_id + 1``.
+def compact_feature_log(log: FeatureLog) -> str | None:
+    """Fold every committed version into one, numbered after the newest; returns its path.
 
-    With a ``store``, the members touched by the batch also get their recency and payment
-    tags replaced in the profile store, as version ``batch_id + 1`` of the store.
+    Readers see the same features before and after; older versions stay for retention.
     """
+    paths = log._paths()
+    if len(paths) < 2:
+        return None
+    newest = max(v.seq for v in log.folder.versions() if v.committed)
+    folded = log.latest().withColumn("seq", F.lit(newest + 1).cast("bigint"))
+    return log.folder.write(folded, seq=newest + 1)
 
-    def __init__(
-        self,
-        features: VersionedFolder,
-        catalog: DataFrame | None = None,
-        store: ProfileStore | None = None,
-        as_of=None,
-        tz: str = "UTC",
-    ):
-        self.features = features
-        self.catalog = catalog
-        self.store = store
-        self.as_of = as_of
-        self.tz = tz
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seq = batch_id + 1
-        path = self.features.committed(seq)
-        if path is None:
-            previous = self.features.latest()
-            changed = batch.select(*ORDER_FEATURES.fieldNames())
-            if previous is None:
-                table = changed
-            else:
-                current = spark.read.schema(ORDER_FEATURES).parquet(previous)
-                kept = current.join(changed, _pair_key(current, changed), "left_anti")
-                table = kept.unionByName(changed)
-            path = self.features.write(table, seq=seq)
-        if self.store is not None and self.store.versions.committed(seq) is None:
-            table = spark.read.schema(ORDER_FEATURES).parquet(path)
-            touched = batch.select(F.col("memberid").alias("user_id")).distinct()
-            self.store.write(self._store_after(table, touched), seq=seq)
-
-    def _store_after(self, features: DataFrame, touched: DataFrame) -> DataFrame:
-        """The whole store with the touched members' recency and payment tags replaced."""
-        catalog = self.catalog
-        family_ids = [
-            r["id"]
-            for r in collect_bounded(
-                catalog.where(F.col("pid").isin(RECENCY_FAMILY, PAYMENT_FAMILY)).select("id"), 100_000
-            )
-        ]
-        members = features.join(touched.withColumnRenamed("user_id", "memberid"), "memberid", "left_semi")
-        new = recency_tags_from_features(members, catalog, self.as_of, self.tz).unionByName(
-            payment_tags_from_features(members, catalog)
-        )
-        # every touched member takes part, even one left without any tag
-        presence = touched.select("user_id", F.lit(None).cast("bigint").alias("tag_id"))
-        merged = merge_store(
-            self.store.read(), new.unionByName(presence), "replace_family", family_ids, rewrite_holders=False
-        )
-        return merged.select(*PROFILE_STORE.fieldNames())
+def recency_tags_from_features(features: DataFrame, catalog: DataFrame, as_of, tz: str) -> DataFrame:
+    """Recency tags from member features: days since each member's latest finish, banded."""
+    latest = features.select(F.col("memberid").alias("user_id"), F.col("latest_finishtime").alias("latest"))
+    return RecencyModel(as_of, tz).match(latest, family_rules(catalog, RECENCY_FAMILY))
 
 
-def run_order_stream(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    handler: FeatureUpsert,
-    max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
-) -> None:
-    """Process every order file available now, then stop; a later call resumes from the checkpoint."""
-    features = order_features(order_stream(spark, source, max_files_per_trigger, file_pattern))
-    query = (
-        features.writeStream.outputMode("update")
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def payment_tags_from_features(features: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Payment tags from member features: each member's top code matched to the rules."""
+    top = features.select(F.col("memberid").alias("user_id"), F.col("top_code").alias("value"))
+    return PreferenceModel().match(top, family_rules(catalog, PAYMENT_FAMILY))
 
 
-def latest_features(spark: SparkSession, features_root: str) -> DataFrame:
-    """The feature table's latest committed version; empty before the first batch."""
-    path = VersionedFolder(spark, features_root).latest()
-    if path is None:
-        return spark.createDataFrame([], ORDER_FEATURES)
-    return spark.read.schema(ORDER_FEATURES).parquet(path)
+def store_with_stream_tags(
+    store: ProfileStore, features: DataFrame, catalog: DataFrame, as_of, tz: str
+) -> DataFrame:
+    """The store with every streamed member's recency and payment tags replaced.
 
+    A streamed member's row becomes its stored tags minus the two families' ids plus its
+    current tags; stored rows with a non-integer token and members never streamed keep
+    their row. One merge (a single shuffle by user) applies the whole log.
+    """
+    family_ids = [
+        r["id"]
+        for r in collect_bounded(
+            catalog.where(F.col("pid").isin(RECENCY_FAMILY, PAYMENT_FAMILY)).select("id"), 100_000
+        )
+    ]
+    presence = features.select(F.col("memberid").alias("user_id"), F.lit(None).cast("bigint").alias("tag_id"))
+    tags = (
+        recency_tags_from_features(features, catalog, as_of, tz)
+        .unionByName(payment_tags_from_features(features, catalog))
+        .unionByName(presence)
+    )
+    merged = merge_store(store.read(), tags, "replace_family", family_ids, rewrite_holders=False)
+    return merged.select(*PROFILE_STORE.fieldNames())
 
 
 def stream_orders_into_features(
     spark: SparkSession,
     source: str,
     work_root: str,
-    catalog: DataFrame | None = None,
-    store: ProfileStore | None = None,
-    as_of=None,
-    tz: str = "UTC",
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
-) -> str:
-    """Stream every order file available under ``source`` into the feature table (and store).
+) -> FeatureLog:
+    """Stream every order file available under ``source`` into the feature log, then stop.
 
-    ``work_root`` holds the checkpoint and the feature table; calling again with the same
-    ``work_root`` resumes where the previous call stopped. Returns the feature table folder.
+    ``work_root`` holds the checkpoint and the log; calling again with the same
+    ``work_root`` resumes where the previous call stopped.
     """
-    features_root = f"{work_root}/features"
-    handler = FeatureUpsert(VersionedFolder(spark, features_root), catalog, store, as_of, tz)
-    run_order_stream(spark, source, f"{work_root}/checkpoint", handler, max_files_per_trigger, file_pattern)
-    return features_root
+    log = FeatureLog(spark, f"{work_root}/features")
+    features = member_features(order_stream(spark, source, max_files_per_trigger, file_pattern))
+    query = (
+        features.writeStream.outputMode("update")
+        .foreachBatch(log)
+        .option("checkpointLocation", f"{work_root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return log

@@ -8,9 +8,11 @@ from tagsmith.operators.matching import match_range
 from tagsmith.schemas import SHOP_ORDERS, TAG_CATALOG
 from tagsmith.sources.profile_store import ProfileStore
 from tagsmith.streaming.orders import (
-    latest_features,
+    FeatureLog,
+    compact_feature_log,
     payment_tags_from_features,
     recency_tags_from_features,
+    store_with_stream_tags,
     stream_orders_into_features,
 )
 
@@ -47,17 +49,20 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     work = f"{scratch}/work"
     catalog = _catalog(spark)
     seed = f"{scratch}/seed"
-    spark.createDataFrame([(1, "24,5", None), (2, "vip", None), (9, "30", None)], "user_id bigint, tags_id string, updated_at timestamp").write.parquet(seed)
+    spark.createDataFrame(
+        [(1, "24,5", None), (2, "vip", None), (9, "30", None)], "user_id bigint, tags_id string, updated_at timestamp"
+    ).write.parquet(seed)
     store = ProfileStore(spark, f"{scratch}/store", seed)
     for i, rows in enumerate(BATCHES[:2]):
         _orders(spark, rows).coalesce(1).write.parquet(f"{source}/part{i}")
-    stream_orders_into_features(spark, f"{source}/*", work, catalog, store, AS_OF, max_files_per_trigger=1)
+    stream_orders_into_features(spark, f"{source}/*", work, max_files_per_trigger=1)
     for i, rows in enumerate(BATCHES[2:], start=2):
         _orders(spark, rows).coalesce(1).write.parquet(f"{source}/part{i}")
-    root = stream_orders_into_features(spark, f"{source}/*", work, catalog, store, AS_OF, max_files_per_trigger=1)
+    log = stream_orders_into_features(spark, f"{source}/*", work, max_files_per_trigger=1)
+    assert len([v for v in log.folder.versions() if v.committed]) == len(BATCHES)
 
     every = _orders(spark, [r for b in BATCHES for r in b])
-    features = latest_features(spark, root)
+    features = log.latest()
     recency = {tuple(r) for r in recency_tags_from_features(features, catalog, AS_OF, "UTC").collect()}
     days = days_since_latest(every, AS_OF).select(F.col("memberid").alias("user_id"), F.col("days").alias("value"))
     expected = {tuple(r) for r in match_range(days.where("value is not null"), integer_bands(
@@ -68,5 +73,17 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert payment == {(1, 30), (2, 30), (3, None), (38, 30)}
     assert {r["memberid"]: r["paymentcode"] for r in top_payment(every).collect()}[2] == "alipay"
 
-    final = {r["user_id"]: r["tags_id"] for r in store.read().collect()}
+    final = {r["user_id"]: r["tags_id"] for r in store_with_stream_tags(store, features, catalog, AS_OF, "UTC").collect()}
     assert final == {1: "5,24,30", 2: "vip", 3: None, 9: "30", 38: "24,30"}
+
+    folded = compact_feature_log(log)
+    assert folded is not None
+    assert sorted(map(tuple, log.latest().collect())) == sorted(map(tuple, features.collect()))
+
+
+def test_replayed_batch_is_not_applied_twice(spark, scratch):
+    log = FeatureLog(spark, f"{scratch}/log")
+    batch = spark.createDataFrame([(1, 10, "a")], "memberid bigint, latest_finishtime bigint, top_code string")
+    log(batch, 0)
+    log(batch.withColumn("top_code", F.lit("b")), 0)
+    assert [tuple(r) for r in log.latest().collect()] == [(1, 10, "a")]
