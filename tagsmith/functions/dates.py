@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# Epoch seconds of 9999-12-31 23:59:59 UTC; instants beyond year 9999 either way are
+# treated as unknown rather than overflowing the timestamp arithmetic.
+MAX_EPOCH_SECONDS = 253402300799
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,8 +28,13 @@ def birth_key(birthday) -> Column:
 
 
 def epoch_local_timestamp(seconds, tz: str = "UTC") -> Column:
-    """Wall-clock time (timestamp_ntz) in ``tz`` of an instant given in epoch seconds."""
-    utc = F.timestamp_add("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
+    """Wall-clock time (timestamp_ntz) in ``tz`` of an instant given in epoch seconds.
+
+    Null for instants outside years 1 to 9999 (|seconds| above ``MAX_EPOCH_SECONDS``).
+    """
+    secs = _col(seconds)
+    in_range = F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS)
+    utc = F.timestamp_add("SECOND", F.when(in_range, secs), F.expr(_EPOCH_NTZ))
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

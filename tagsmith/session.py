@@ -80,8 +80,13 @@ def small_side(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
     return F.broadcast(df)
 
 
-def local_snapshot(df: DataFrame, bound: int) -> DataFrame:
-    """``df`` materialised as a driver-held table when it has at most ``bound`` rows.
+# Largest driver-held snapshot, in bytes of its Arrow form.
+MAX_SNAPSHOT_BYTES = 64 << 20
+
+
+def local_snapshot(df: DataFrame, bound: int, max_bytes: int = MAX_SNAPSHOT_BYTES) -> DataFrame:
+    """``df`` materialised as a driver-held table when it has at most ``bound`` rows
+    and ``max_bytes`` bytes.
 
     Meant for small dimension tables that a job consults many times (the tag catalog):
     one bounded read replaces a scan per use, and later filters and projections on it
@@ -89,7 +94,7 @@ def local_snapshot(df: DataFrame, bound: int) -> DataFrame:
     is, so nothing unbounded is ever brought to the driver.
     """
     table = df.limit(bound + 1).toArrow()
-    if table.num_rows > bound:
+    if table.num_rows > bound or table.nbytes > max_bytes:
         return df
     return df.sparkSession.createDataFrame(table, df.schema)
 

@@ -150,3 +150,10 @@ def test_name_features(spark):
         (6, "李雷  family", 3),
         (7, None, None),
     ]
+
+
+def test_absurd_epoch_values_are_unknown_not_fatal(spark):
+    # made-up finish times: milliseconds stored as seconds, and a value past any calendar
+    df = spark.createDataFrame([(1670695200000,), (10**15,), (-(10**15),)], "t bigint")
+    got = df.select(epoch_local_date("t").alias("d"), epoch_local_text("t").alias("x")).collect()
+    assert all(r["d"] is None and r["x"] is None for r in got)
