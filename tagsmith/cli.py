@@ -1,7 +1,8 @@
 """Command-line entry: run one modeled tag family end to end into a profile store.
 
     python -m tagsmith.cli --family 23 --tables /data/shop --store /shared/profiles \\
-        [--as-of 2022-12-21] [--tz UTC] [--seed /data/shop/profile_store.parquet]
+        [--as-of 2022-12-21] [--tz UTC] [--no-seed] [--live-indexes] \\
+        [--catalog-jdbc-url URL --catalog-table NAME --jdbc-user USER --jdbc-password-env VAR]
 
 The family id is checked before anything is read or written. The exit status is 0 on
 success and 1 on failure; the path of the written store version is printed on success.
@@ -10,15 +11,21 @@ success and 1 on failure; the path of the written store version is printed on su
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagsmith.plans.models import DEFAULT_TZ, STANDARD_FAMILY_IDS
 from tagsmith.plans.profile_jobs import run_into_store
 from tagsmith.plans.tag_jobs import DEFAULT_AS_OF
+from tagsmith.schemas import TAG_CATALOG
+from tagsmith.session import local_snapshot, new_work_dir
+from tagsmith.sources.descriptor import SourceResolver
+from tagsmith.sources.jdbc import read_jdbc_table
 from tagsmith.sources.profile_store import ProfileStore
-from tagsmith.session import new_work_dir
+from tagsmith.sources.tables import MAX_CATALOG_ROWS
 
 
 class UnknownFamily(ValueError):
@@ -33,16 +40,33 @@ def run_entry(
     tz: str = DEFAULT_TZ,
     store_root: str | None = None,
     seeded: bool = True,
+    catalog: DataFrame | None = None,
+    live_indexes: bool = False,
 ) -> str:
     """Run one family into the store folder; returns the path of the version written."""
     if int(family_id) not in STANDARD_FAMILY_IDS:
         raise UnknownFamily(f"family {family_id} is not a modeled family {STANDARD_FAMILY_IDS}")
+    resolver = SourceResolver(spark, None if live_indexes else tables)
     result = run_into_store(
-        spark, tables, [int(family_id)], as_of=as_of, tz=tz, store_root=store_root, seeded=seeded
+        spark, tables, [int(family_id)], as_of=as_of, tz=tz, store_root=store_root, seeded=seeded,
+        catalog=catalog, resolver=resolver,
     )
     return result.store_path
 
 
+def catalog_over_jdbc(spark: SparkSession, url: str, table: str, user: str | None, password_env: str | None) -> DataFrame:
+    """The tag catalog read from a relational table, in the declared column order and types."""
+    props = {}
+    if user:
+        props["user"] = user
+    if password_env:
+        props["password"] = os.environ[password_env]
+    raw = read_jdbc_table(spark, url, table, props)
+    return local_snapshot(
+        raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TAG_CATALOG.fields]), MAX_CATALOG_ROWS
+    )
+
+
 def tag_run_entry(spark: SparkSession, root: str, family_id: int = 4, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The command-line run of one family into a fresh store folder; returns the store after it."""
     store_root = new_work_dir(spark, "profile_store")
@@ -58,6 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", default=DEFAULT_AS_OF, help="run date, yyyy-MM-dd")
     p.add_argument("--tz", default=DEFAULT_TZ, help="time zone of order dates")
     p.add_argument("--no-seed", action="store_true", help="do not seed an empty store from the stored snapshot")
+    p.add_argument("--live-indexes", action="store_true", help="read sources through the index connector, not snapshots")
+    p.add_argument("--catalog-jdbc-url", help="read the catalog from this JDBC database instead of the tables folder")
+    p.add_argument("--catalog-table", default="tag_catalog", help="catalog table name for --catalog-jdbc-url")
+    p.add_argument("--jdbc-user", help="database user for --catalog-jdbc-url")
+    p.add_argument("--jdbc-password-env", help="name of the environment variable holding the database password")
     return p
 
 
@@ -69,7 +98,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 1
     spark = spark or SparkSession.builder.appName(f"tagsmith-family-{args.family}").getOrCreate()
     try:
-        path = run_entry(spark, args.tables, args.family, args.as_of, args.tz, args.store, not args.no_seed)
+        catalog = None
+        if args.catalog_jdbc_url:
+            catalog = catalog_over_jdbc(
+                spark, args.catalog_jdbc_url, args.catalog_table, args.jdbc_user, args.jdbc_password_env
+            )
+        path = run_entry(
+            spark, args.tables, args.family, args.as_of, args.tz, args.store, not args.no_seed,
+            catalog=catalog, live_indexes=args.live_indexes,
+        )
     except Exception as ex:
         print(f"error: {type(ex).__name__}: {ex}", file=sys.stderr)
         return 1

@@ -113,13 +113,20 @@ def run_into_store(
     seeded: bool = True,
     catalog: DataFrame | None = None,
     families: dict[int, Family] | None = None,
+    resolver: SourceResolver | None = None,
 ) -> RunResult:
-    """Run the given families into a profile store folder and return where the run wrote."""
+    """Run the given families into a profile store folder and return where the run wrote.
+
+    By default the catalog and the sources are read from the snapshots in ``root``; pass a
+    ``catalog`` (for example read over JDBC) or a ``resolver`` without a snapshot folder to
+    read the live catalog and indexes instead.
+    """
     families = families or standard_families(as_of, tz)
     chosen = [families[int(f)] for f in family_ids]
     store = open_store(spark, root, store_root, seeded)
     catalog = catalog if catalog is not None else read_catalog(spark, root)
-    return run_families(spark, catalog, chosen, SourceResolver(spark, root), store, policy)
+    resolver = resolver or SourceResolver(spark, root)
+    return run_families(spark, catalog, chosen, resolver, store, policy)
 
 
 def _run(spark, root, family_ids, **kw) -> DataFrame:

@@ -17,3 +17,12 @@ def test_known_family_writes_a_version(spark, data_dir, scratch, capsys):
     assert store.versions.latest() is not None
     assert capsys.readouterr().out.strip() == store.versions.latest()
     assert store.read().where("tags_id is not null").count() > 0
+
+
+def test_live_indexes_need_the_index_connector(spark, data_dir, scratch):
+    # without the connector on the classpath a live read fails, and the exit status says so
+    code = cli.main(
+        ["--family", "4", "--tables", f"{data_dir}/sf0.001", "--store", f"{scratch}/s", "--live-indexes"], spark=spark
+    )
+    assert code == 1
+    assert ProfileStore(spark, f"{scratch}/s").versions.versions() == []

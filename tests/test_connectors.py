@@ -23,7 +23,7 @@ def test_index_options_name_nodes_port_fields_and_key():
 
 def test_partitioned_jdbc_read_needs_all_bounds(spark):
     with pytest.raises(ValueError):
-        read_jdbc_table(spark, "jdbc:none://host/db", "tbl_basic_tag", {}, partition_column="id", num_partitions=4)
+        read_jdbc_table(spark, "jdbc:none://host/db", "tag_catalog", {}, partition_column="id", num_partitions=4)
 
 
 def test_descriptor_resolution_reads_only_the_named_fields(spark, data_dir):
