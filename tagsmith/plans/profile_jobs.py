@@ -21,7 +21,6 @@ from tagsmith.session import collect_bounded, new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import ProfileStore
 from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, table_path
-from tagsmith.sources.versioned import VersionedFolder
 
 MAX_FAMILY_TAGS = 100_000
 
@@ -51,16 +50,13 @@ def profile_upsert(spark: SparkSession, root: str, store_root: str | None = None
 
 
 def profile_store_normalize(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Rewrite every stored tag text in canonical form into a new store version.
+    """Rewrite every stored tag text in canonical form into a new store version, in one write.
 
-    Rows with a non-integer token keep their text and are also written to the quarantine
-    folder of the store.
+    Rows with a non-integer token keep their text and are flagged ``quarantined`` in the
+    version written.
     """
     store = open_store(spark, root, store_root)
-    normalized = normalize_profiles(store.read())
-    path = store.write(normalized)
-    quarantined = normalized.where("quarantined").select(*PROFILE_STORE.fieldNames())
-    VersionedFolder(spark, f"{store.root}/_quarantine").write(quarantined)
+    path = store.write(normalize_profiles(store.read()), keep_flags=True)
     return spark.read.schema(PROFILE_STORE).parquet(path).select("user_id", "tags_id")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +18,10 @@ from tagsmith.operators.catalog import Descriptor, family_descriptors, family_ru
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.fusion import fused_assignments
 from tagsmith.plans.models import Family
-from tagsmith.schemas import PROFILE_STORE
+from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
 from tagsmith.session import collect_bounded
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import ProfileStore
-from tagsmith.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +32,17 @@ MAX_FAMILY_TAGS = 100_000
 @dataclass(frozen=True)
 class RunResult:
     store_path: str
-    quarantine_path: str | None
     # store versions an earlier run began but never committed; they were neither read nor reused
     abandoned: tuple[str, ...] = ()
 
     def read_store(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PROFILE_STORE).parquet(self.store_path).select("user_id", "tags_id")
 
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        """Stored rows the run left unchanged because their tag text holds a non-integer token."""
+        flagged = spark.read.schema(FLAGGED_STORE).parquet(self.store_path)
+        return flagged.where("quarantined").select(*PROFILE_STORE.fieldNames())
+
 
 def _tagged(family_id: int, assignments: DataFrame) -> DataFrame:
     return assignments.select(
@@ -93,37 +95,26 @@ def run_families(
     resolver: SourceResolver,
     store: ProfileStore,
     policy: str = "accumulate",
-    quarantine_root: str | None = None,
 ) -> RunResult:
-    """Run ``families`` end to end and write the merged store as a new version.
+    """Run ``families`` end to end and write the merged store as a new version, in one write.
 
-    Stored rows that the merge had to leave alone because of a non-integer token are
-    written to a new version under ``quarantine_root`` (by default ``<store>/_quarantine``).
+    Stored rows that the merge had to leave alone because of a non-integer token are kept
+    as they are and flagged ``quarantined`` in the version written (see
+    :meth:`RunResult.read_quarantine`).
     """
     abandoned = tuple(store.versions.unfinished())
     if abandoned:
         log.warning("earlier run left uncommitted store versions %s; redoing from the last committed one", abandoned)
-    catalog = catalog.cache()
-    try:
-        assignments = family_assignments(catalog, families, resolver)
-        family_tag_ids = None
-        if policy == "replace_family":
-            family_tag_ids = [
-                r["id"]
-                for r in collect_bounded(
-                    catalog.where(F.col("pid").isin([f.family_id for f in families])).select("id"),
-                    MAX_FAMILY_TAGS,
-                )
-            ]
-        merged = merge_store(store.read(), assignments, policy, family_tag_ids)
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store_path = store.write(merged)
-            quarantine = VersionedFolder(spark, quarantine_root or f"{store.root}/_quarantine")
-            quarantined = merged.where("quarantined").select("user_id", "tags_id", "updated_at")
-            quarantine_path = quarantine.write(quarantined)
-        finally:
-            merged.unpersist()
-    finally:
-        catalog.unpersist()
-    return RunResult(store_path, quarantine_path, abandoned)
+    assignments = family_assignments(catalog, families, resolver)
+    family_tag_ids = None
+    if policy == "replace_family":
+        family_tag_ids = [
+            r["id"]
+            for r in collect_bounded(
+                catalog.where(F.col("pid").isin([f.family_id for f in families])).select("id"),
+                MAX_FAMILY_TAGS,
+            )
+        ]
+    merged = merge_store(store.read(), assignments, policy, family_tag_ids)
+    store_path = store.write(merged, keep_flags=True)
+    return RunResult(store_path, abandoned)

@@ -75,6 +75,9 @@ PROFILE_STORE = StructType(
     ]
 )
 
+# A store version written by a run: the profile columns plus the quarantine flag.
+FLAGGED_STORE = StructType(PROFILE_STORE.fields + [StructField("quarantined", BooleanType())])
+
 # The shape every tag model returns: one row per user and matched tag (tag may be null).
 ASSIGNMENTS = StructType(
     [

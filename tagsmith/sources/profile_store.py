@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.schemas import PROFILE_STORE
+from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
 from tagsmith.session import path_exists, same_path
 from tagsmith.sources.versioned import VersionedFolder
 
@@ -49,12 +49,17 @@ class ProfileStore:
             return self.spark.createDataFrame([], PROFILE_STORE)
         return self.spark.read.schema(PROFILE_STORE).parquet(path)
 
-    def write(self, store: DataFrame, seq: int | None = None) -> str:
-        """Write a complete new store as the next version (or version ``seq``); returns its path."""
+    def write(self, store: DataFrame, seq: int | None = None, keep_flags: bool = False) -> str:
+        """Write a complete new store as the next version (or version ``seq``); returns its path.
+
+        With ``keep_flags`` the ``quarantined`` column is written too; readers of the store
+        only ever select the profile columns.
+        """
         path = self.versions.begin(seq)
         if self.seed is not None and same_path(self.spark, path, self.seed):
             raise ValueError("refusing to write over the seed snapshot")
-        store.select(*PROFILE_STORE.fieldNames()).write.mode("errorifexists").parquet(path)
+        columns = FLAGGED_STORE.fieldNames() if keep_flags else PROFILE_STORE.fieldNames()
+        store.select(*columns).write.mode("errorifexists").parquet(path)
         self.versions.commit(path)
         return path
 
