@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+# A comma-joined list of decimal integers, or nothing at all.
+_INTEGER_LIST = r"^([0-9]+(,[0-9]+)*)?$"
 
 
 def _col(c) -> Column:
@@ -19,18 +20,22 @@ def _col(c) -> Column:
 
 
 def tag_tokens(text) -> Column:
-    """Trimmed, non-blank tokens of a comma-joined text; null for null text."""
-    trimmed = F.transform(F.split(_col(text), ",", -1), lambda t: F.trim(t))
-    return F.filter(trimmed, lambda t: t != F.lit(""))
+    """Trimmed, non-blank tokens of a comma-joined text; null for null text.
+
+    Spaces around every comma and at both ends are removed before splitting, which trims
+    every token the way ``trim`` does, with expressions that stay in generated code.
+    """
+    squeezed = F.trim(F.regexp_replace(_col(text), " *, *", ","))
+    return F.array_remove(F.split(squeezed, ",", -1), "")
 
 
 def tokens_are_integers(tokens) -> Column:
     """True when every token is a decimal integer that fits a bigint; true for null or empty."""
-    check = F.forall(
-        _col(tokens),
-        lambda t: t.rlike(_DIGITS) & t.try_cast("bigint").isNotNull(),
-    )
-    return F.coalesce(check, F.lit(True))
+    tokens = _col(tokens)
+    digits = F.array_join(tokens, ",").rlike(_INTEGER_LIST)
+    # a token too long for a bigint casts to null, which the join shows as '#'
+    fits = ~F.array_join(tokens.try_cast("array<bigint>"), ",", "#").contains("#")
+    return F.coalesce(digits & fits, F.lit(True))
 
 
 def ids_of_tokens(tokens) -> Column:
@@ -38,7 +43,7 @@ def ids_of_tokens(tokens) -> Column:
 
     Callers must only use this on tokens for which :func:`tokens_are_integers` holds.
     """
-    ids = F.array_sort(F.array_distinct(F.transform(_col(tokens), lambda t: t.try_cast("bigint"))))
+    ids = F.sort_array(F.array_distinct(_col(tokens).try_cast("array<bigint>")))
     return F.when(F.size(ids) > 0, ids)
 
 
@@ -52,9 +57,14 @@ def parse_tag_text(text) -> tuple[Column, Column]:
     return F.when(valid, ids_of_tokens(tokens)), valid
 
 
+def _distinct_non_null(arr) -> Column:
+    """Distinct non-null elements (array set operations treat nulls as equal)."""
+    return F.array_except(arr, F.array(F.lit(None).cast("bigint")))
+
+
 def tag_text(ids) -> Column:
     """Canonical text of an id array: distinct, ascending, ','-joined; null when empty or null."""
-    arr = F.array_sort(F.array_distinct(F.array_compact(_col(ids))))
+    arr = F.sort_array(_distinct_non_null(_col(ids)))
     return F.when(F.size(arr) > 0, F.array_join(arr, ","))
 
 
@@ -62,7 +72,7 @@ def union_ids(*arrays) -> Column:
     """Union of id arrays treating null arrays as empty; nulls inside are dropped."""
     empty = F.array().cast("array<bigint>")
     parts = [F.coalesce(_col(a), empty) for a in arrays]
-    return F.array_sort(F.array_distinct(F.array_compact(F.concat(*parts))))
+    return F.sort_array(_distinct_non_null(F.concat(*parts)))
 
 
 def except_ids(ids, removed) -> Column:

@@ -48,7 +48,7 @@ def new_tag_sets(assignments: DataFrame) -> DataFrame:
     return (
         assignments.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("tag_id")).alias("new_tags"))
+        .agg(F.sort_array(F.collect_set("tag_id")).alias("new_tags"))
     )
 
 
@@ -101,7 +101,7 @@ def merge_store(
             F.max("s_updated").alias("s_updated"),
             F.max("s_present").alias("s_present"),
             F.max("a_present").alias("a_present"),
-            F.array_sort(F.collect_set("tag")).alias("new_tags"),
+            F.sort_array(F.collect_set("tag")).alias("new_tags"),
         )
     )
     ids, valid = parse_tag_text(F.col("s_text"))

@@ -51,3 +51,16 @@ def test_merge_of_all_families_is_one_shuffle_of_users(spark, data_dir):
     plan = _plan(merged)
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
     assert not any(p in plan for p in PYTHON_NODES)
+
+
+def test_merge_and_order_checks_stay_in_generated_code(spark, data_dir):
+    """No interpreted higher-order functions in the per-user merge or the per-order checks."""
+    from tagsmith.plans import source_jobs
+    from tagsmith.operators.catalog import family_rules
+    from tagsmith.sources.tables import read_catalog, read_orders
+
+    root = f"{data_dir}/sf0.001"
+    merged = merge_store(read_stored_profiles(spark, root), assignments_of(spark, root, STANDARD_FAMILY_IDS).select("user_id", "tag_id"))
+    checks = source_jobs.order_problems(read_orders(spark, root), family_rules(read_catalog(spark, root), 29))
+    for df in (merged, checks):
+        assert "lambdafunction" not in _plan(df)
