@@ -361,6 +361,13 @@ _AMOUNT_BANDS = f"""
 AMOUNT_BAND_ASSIGNMENTS = _AMOUNT_BANDS
 AMOUNT_BAND_RUN_STORE = _accumulate_store(_AMOUNT_BANDS)
 
+TAG_AUDIENCE_SIZES = f"""
+WITH a AS (SELECT * FROM ({_ALL_ASSIGNMENTS}) x WHERE tag_id IS NOT NULL),
+t AS (SELECT family_id, tag_id, count(DISTINCT user_id) AS users FROM a GROUP BY family_id, tag_id),
+f AS (SELECT family_id, count(DISTINCT user_id) AS n FROM a GROUP BY family_id)
+SELECT t.family_id, t.tag_id, c.name AS tag_name, t.users, round(t.users / f.n, 6) AS share
+FROM t JOIN f ON t.family_id = f.family_id LEFT JOIN tag_catalog c ON c.id = t.tag_id"""
+
 ORACLES = {
     "catalog_full_scan": CATALOG_ROWS,
     "catalog_subtree": FAMILY_14_SUBTREE,
@@ -423,4 +430,5 @@ ORACLES = {
     "tag_hierarchy_paths": CATALOG_ANCESTRY,
     "amount_band_tags": AMOUNT_BAND_ASSIGNMENTS,
     "custom_model_family": AMOUNT_BAND_RUN_STORE,
+    "tag_audience_sizes": TAG_AUDIENCE_SIZES,
 }

@@ -2,11 +2,12 @@
 
 import pytest
 
-from tagsmith.plans import feature_jobs, tag_jobs
+from tagsmith.operators.catalog import family_rules
+from tagsmith.plans import feature_jobs, source_jobs, tag_jobs
 from tagsmith.plans.models import STANDARD_FAMILY_IDS
 from tagsmith.plans.tag_jobs import assignments_of
 from tagsmith.operators.profiles import merge_store
-from tagsmith.sources.tables import read_stored_profiles
+from tagsmith.sources.tables import read_catalog, read_orders, read_stored_profiles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -55,10 +56,6 @@ def test_merge_of_all_families_is_one_shuffle_of_users(spark, data_dir):
 
 def test_merge_and_order_checks_stay_in_generated_code(spark, data_dir):
     """No interpreted higher-order functions in the per-user merge or the per-order checks."""
-    from tagsmith.plans import source_jobs
-    from tagsmith.operators.catalog import family_rules
-    from tagsmith.sources.tables import read_catalog, read_orders
-
     root = f"{data_dir}/sf0.001"
     merged = merge_store(read_stored_profiles(spark, root), assignments_of(spark, root, STANDARD_FAMILY_IDS).select("user_id", "tag_id"))
     checks = source_jobs.order_problems(read_orders(spark, root), family_rules(read_catalog(spark, root), 29))
