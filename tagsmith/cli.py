@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--family", type=int, required=True, help="family id, one of %s" % (STANDARD_FAMILY_IDS,))
     p.add_argument("--tables", required=True, help="folder holding the catalog, member, order and profile tables")
     p.add_argument("--store", help="profile store folder (default: a new folder under spark.checkpoint.dir)")
-    p.add_argument("--as-of", default=DEFAULT_AS_OF, help="run date, yyyy-MM-dd")
+    p.add_argument("--as-of", default=DEFAULT_AS_OF, help="run date, yyyy-MM-dd, or 'today'")
     p.add_argument("--tz", default=DEFAULT_TZ, help="time zone of order dates")
     p.add_argument("--no-seed", action="store_true", help="do not seed an empty store from the stored snapshot")
     p.add_argument("--live-indexes", action="store_true", help="read sources through the index connector, not snapshots")
@@ -103,8 +103,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             catalog = catalog_over_jdbc(
                 spark, args.catalog_jdbc_url, args.catalog_table, args.jdbc_user, args.jdbc_password_env
             )
+        as_of = None if args.as_of == "today" else args.as_of
         path = run_entry(
-            spark, args.tables, args.family, args.as_of, args.tz, args.store, not args.no_seed,
+            spark, args.tables, args.family, as_of, args.tz, args.store, not args.no_seed,
             catalog=catalog, live_indexes=args.live_indexes,
         )
     except Exception as ex:

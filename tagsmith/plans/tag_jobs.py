@@ -23,7 +23,7 @@ from tagsmith.plans.runs import family_assignments
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.tables import read_catalog
 
-# Run date of the shop's reference runs; pass as_of=None to tag as of today.
+# Run date the shop's tag tables are computed for; pass as_of=None to tag as of today.
 DEFAULT_AS_OF = "2022-12-21"
 
 
