@@ -1,7 +1,7 @@
 """Command-line entry: run one modeled tag family end to end into a profile store.
 
     python -m tagsmith.cli --family 23 --tables /data/shop --store /shared/profiles \\
-        [--as-of 2022-12-21] [--tz UTC] [--no-seed] [--live-indexes] \\
+        [--as-of 2022-12-21|today] [--tz UTC] [--no-seed] [--live-indexes] [--store-index HOST:PORT/INDEX] \\
         [--catalog-jdbc-url URL --catalog-table NAME --jdbc-user USER --jdbc-password-env VAR]
 
 The family id is checked before anything is read or written. The exit status is 0 on
@@ -24,7 +24,7 @@ from tagsmith.schemas import TAG_CATALOG
 from tagsmith.session import local_snapshot, new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.jdbc import read_jdbc_table
-from tagsmith.sources.profile_store import ProfileStore
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.tables import MAX_CATALOG_ROWS
 
 
@@ -42,14 +42,19 @@ def run_entry(
     seeded: bool = True,
     catalog: DataFrame | None = None,
     live_indexes: bool = False,
+    store_index: str | None = None,
 ) -> str:
     """Run one family into the store folder; returns the path of the version written."""
     if int(family_id) not in STANDARD_FAMILY_IDS:
         raise UnknownFamily(f"family {family_id} is not a modeled family {STANDARD_FAMILY_IDS}")
     resolver = SourceResolver(spark, None if live_indexes else tables)
+    store = None
+    if store_index:
+        nodes, _, index = store_index.rpartition("/")
+        store = IndexProfileStore(spark, nodes, index)
     result = run_into_store(
         spark, tables, [int(family_id)], as_of=as_of, tz=tz, store_root=store_root, seeded=seeded,
-        catalog=catalog, resolver=resolver,
+        catalog=catalog, resolver=resolver, store=store,
     )
     return result.store_path
 
@@ -83,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--tz", default=DEFAULT_TZ, help="time zone of order dates")
     p.add_argument("--no-seed", action="store_true", help="do not seed an empty store from the stored snapshot")
     p.add_argument("--live-indexes", action="store_true", help="read sources through the index connector, not snapshots")
+    p.add_argument("--store-index", help="upsert profiles into this index, given as host:port/index, instead of a folder")
     p.add_argument("--catalog-jdbc-url", help="read the catalog from this JDBC database instead of the tables folder")
     p.add_argument("--catalog-table", default="tag_catalog", help="catalog table name for --catalog-jdbc-url")
     p.add_argument("--jdbc-user", help="database user for --catalog-jdbc-url")
@@ -106,7 +112,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         as_of = None if args.as_of == "today" else args.as_of
         path = run_entry(
             spark, args.tables, args.family, as_of, args.tz, args.store, not args.no_seed,
-            catalog=catalog, live_indexes=args.live_indexes,
+            catalog=catalog, live_indexes=args.live_indexes, store_index=args.store_index,
         )
     except Exception as ex:
         print(f"error: {type(ex).__name__}: {ex}", file=sys.stderr)

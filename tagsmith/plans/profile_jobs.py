@@ -19,7 +19,7 @@ from tagsmith.plans.tag_jobs import DEFAULT_AS_OF, assignments_of
 from tagsmith.schemas import PROFILE_STORE
 from tagsmith.session import collect_bounded, new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
-from tagsmith.sources.profile_store import ProfileStore
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, table_path
 
 MAX_FAMILY_TAGS = 100_000
@@ -110,16 +110,18 @@ def run_into_store(
     catalog: DataFrame | None = None,
     families: dict[int, Family] | None = None,
     resolver: SourceResolver | None = None,
+    store: ProfileStore | IndexProfileStore | None = None,
 ) -> RunResult:
     """Run the given families into a profile store folder and return where the run wrote.
 
     By default the catalog and the sources are read from the snapshots in ``root``; pass a
     ``catalog`` (for example read over JDBC) or a ``resolver`` without a snapshot folder to
-    read the live catalog and indexes instead.
+    read the live catalog and indexes instead, and a ``store`` (such as an
+    :class:`IndexProfileStore`) to write somewhere else than a store folder.
     """
     families = families or standard_families(as_of, tz)
     chosen = [families[int(f)] for f in family_ids]
-    store = open_store(spark, root, store_root, seeded)
+    store = store or open_store(spark, root, store_root, seeded)
     catalog = catalog if catalog is not None else read_catalog(spark, root)
     resolver = resolver or SourceResolver(spark, root)
     return run_families(spark, catalog, chosen, resolver, store, policy)

@@ -21,7 +21,7 @@ from tagsmith.plans.models import Family
 from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
 from tagsmith.session import collect_bounded
 from tagsmith.sources.descriptor import SourceResolver
-from tagsmith.sources.profile_store import ProfileStore
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,11 @@ class RunResult:
     store_path: str
     # store versions an earlier run began but never committed; they were neither read nor reused
     abandoned: tuple[str, ...] = ()
+    store: object = None
 
     def read_store(self, spark: SparkSession) -> DataFrame:
+        if self.store is not None:
+            return self.store.read_version(self.store_path).select("user_id", "tags_id")
         return spark.read.schema(PROFILE_STORE).parquet(self.store_path).select("user_id", "tags_id")
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
@@ -93,7 +96,7 @@ def run_families(
     catalog: DataFrame,
     families: list[Family],
     resolver: SourceResolver,
-    store: ProfileStore,
+    store: ProfileStore | IndexProfileStore,
     policy: str = "accumulate",
 ) -> RunResult:
     """Run ``families`` end to end and write the merged store as a new version, in one write.
@@ -102,7 +105,7 @@ def run_families(
     as they are and flagged ``quarantined`` in the version written (see
     :meth:`RunResult.read_quarantine`).
     """
-    abandoned = tuple(store.versions.unfinished())
+    abandoned = tuple(store.unfinished())
     if abandoned:
         log.warning("earlier run left uncommitted store versions %s; redoing from the last committed one", abandoned)
     assignments = family_assignments(catalog, families, resolver)
@@ -116,5 +119,5 @@ def run_families(
             )
         ]
     merged = merge_store(store.read(), assignments, policy, family_tag_ids)
-    store_path = store.write(merged, keep_flags=True)
-    return RunResult(store_path, abandoned)
+    store_path = store.write_merged(merged)
+    return RunResult(store_path, abandoned, store)

@@ -15,7 +15,13 @@ ES_FORMAT = "org.elasticsearch.spark.sql"
 
 def index_read_options(nodes: str, index: str, fields: list[str] | None = None) -> dict[str, str]:
     host, _, port = nodes.partition(":")
-    options = {"es.nodes": host, "es.resource": index, "es.nodes.wan.only": "true"}
+    options = {
+        "es.nodes": host,
+        "es.resource": index,
+        "es.nodes.wan.only": "true",
+        # a store that was never written reads as empty
+        "es.index.read.missing.as.empty": "true",
+    }
     if port:
         options["es.port"] = port
     if fields:

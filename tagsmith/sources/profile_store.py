@@ -63,6 +63,17 @@ class ProfileStore:
         self.versions.commit(path)
         return path
 
+    def unfinished(self) -> list[str]:
+        """Versions an earlier run began but never committed."""
+        return self.versions.unfinished()
+
+    def write_merged(self, merged: DataFrame) -> str:
+        """Write a run's merged store (with its ``quarantined`` flags) as the next version."""
+        return self.write(merged, keep_flags=True)
+
+    def read_version(self, path: str) -> DataFrame:
+        return self.spark.read.schema(PROFILE_STORE).parquet(path)
+
     def upsert(self, updates: DataFrame) -> str:
         """Insert or replace rows of ``updates`` by user; every other stored row is kept.
 
@@ -80,6 +91,40 @@ class ProfileStore:
         return self.write(kept.unionByName(rows))
 
 
+class IndexProfileStore:
+    """Profiles kept in a document index, keyed by user.
+
+    A run sends only the documents it rewrote, as an upsert by ``user_id``; every other
+    document stays untouched, as does every field a document holds besides the profile's.
+    Rows held back because of a non-integer token are not sent. ``reader`` and ``writer``
+    default to the Elasticsearch connector.
+    """
+
+    def __init__(self, spark: SparkSession, nodes: str, index: str, reader=None, writer=None):
+        from tagsmith.sources.documents import read_index, upsert_index
+
+        self.spark = spark
+        self.nodes = nodes
+        self.index = index
+        self.reader = reader or read_index
+        self.writer = writer or upsert_index
+
+    def unfinished(self) -> list[str]:
+        # an interrupted upsert left some documents written; redoing it is harmless
+        return []
+
+    def read(self) -> DataFrame:
+        return self.reader(self.spark, self.nodes, self.index, PROFILE_STORE.fieldNames(), PROFILE_STORE)
+
+    def read_version(self, path: str) -> DataFrame:
+        return self.read()
+
+    def write_merged(self, merged: DataFrame) -> str:
+        changed = merged.where("touched").select(*PROFILE_STORE.fieldNames())
+        self.writer(changed, self.nodes, self.index, KEY)
+        return f"{self.nodes}/{self.index}"
+
+
 def check_unique_keys(df: DataFrame, key: str) -> None:
     """Fail when ``key`` is null or repeated in ``df`` (one aggregation over the keys)."""
     stats = (

@@ -7,7 +7,7 @@ from tagsmith.operators.catalog import CatalogError
 from tagsmith.operators.profiles import parse_profiles
 from tagsmith.plans.models import ExactModel, Family
 from tagsmith.plans.profile_jobs import run_into_store
-from tagsmith.sources.profile_store import ProfileStore
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.tables import read_members, read_stored_profiles
 
 
@@ -51,3 +51,32 @@ def test_a_family_without_a_valid_descriptor_fails_before_writing(spark, data_di
     with pytest.raises(CatalogError):
         run_into_store(spark, root, [family], store_root=store_root, families={family: Family(family, "x", ExactModel())})
     assert ProfileStore(spark, store_root).versions.versions() == []
+
+
+class FakeIndex:
+    """An in-memory stand-in for a document index: reads what was upserted, by user."""
+
+    def __init__(self, spark, docs):
+        self.spark = spark
+        self.docs = dict(docs)
+        self.sent = 0
+
+    def read(self, spark, nodes, index, fields, schema):
+        return spark.createDataFrame([(u, t, None) for u, t in self.docs.items()], schema)
+
+    def upsert(self, df, nodes, index, key):
+        rows = df.collect()
+        self.sent += len(rows)
+        for r in rows:
+            self.docs[r["user_id"]] = r["tags_id"]
+
+
+def test_index_store_receives_only_rewritten_documents(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    stored = {r["user_id"]: r["tags_id"] for r in read_stored_profiles(spark, root).collect()}
+    fake = FakeIndex(spark, stored)
+    store = IndexProfileStore(spark, "h:9200", "profiles", reader=fake.read, writer=fake.upsert)
+    run_into_store(spark, root, [23], store=store)
+    folder = run_into_store(spark, root, [23], store_root=f"{scratch}/store")
+    assert fake.docs == {r["user_id"]: r["tags_id"] for r in folder.read_store(spark).collect()}
+    assert 0 < fake.sent < len(fake.docs)
