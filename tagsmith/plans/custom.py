@@ -23,15 +23,19 @@ from tagsmith.sources.tables import read_catalog
 
 FINISHED = 3
 
+# Amounts are summed as exact decimals: a floating-point sum depends on the order rows
+# arrive in, which can move a total that sits at a band's edge from one band to the next.
+EXACT_AMOUNT = "decimal(38,10)"
+
 
 def amount_band_model(source: DataFrame, rules: DataFrame) -> DataFrame:
-    """(user_id, tag_id): total finished spend per member, floored, within a band's range."""
+    """(user_id, tag_id): total finished spend per member, summed exactly and floored, within a band's range."""
     key, amount = source.columns[0], source.columns[1]
     latest = latest_versions(source, "id", "modified")
     spent = (
         latest.where((F.col("orderstatus") == FINISHED) & F.col(key).isNotNull())
         .groupBy(F.col(key).alias("user_id"))
-        .agg(F.floor(F.sum(amount)).cast("bigint").alias("value"))
+        .agg(F.floor(F.sum(F.col(amount).cast(EXACT_AMOUNT))).cast("bigint").alias("value"))
     )
     return match_range(spent.where(F.col("value").isNotNull()), integer_bands(rules))
 

@@ -347,7 +347,7 @@ FROM s FULL JOIN n ON s.user_id = n.user_id, fam"""
 
 _AMOUNT_BANDS = f"""
     SELECT s.memberid AS user_id, b.id AS tag_id
-    FROM (SELECT memberid, CAST(floor(sum(orderamount)) AS BIGINT) AS spent
+    FROM (SELECT memberid, CAST(floor(sum(CAST(orderamount AS DECIMAL(38, 10)))) AS BIGINT) AS spent
           FROM (SELECT * EXCLUDE (rn) FROM (
                   SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified DESC) AS rn FROM shop_orders) v
                 WHERE rn = 1) latest
