@@ -14,6 +14,7 @@ from tagsmith.plans.models import DEFAULT_TZ
 from tagsmith.plans.profile_jobs import open_store
 from tagsmith.plans.tag_jobs import DEFAULT_AS_OF
 from tagsmith.session import new_work_dir
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.tables import read_catalog, table_path
 from tagsmith.streaming.orders import (
     FeatureLog,
@@ -67,15 +68,17 @@ def profile_stream_upsert(
     work_root: str | None = None,
     store_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    store: ProfileStore | IndexProfileStore | None = None,
 ) -> DataFrame:
     """Stream orders, then upsert every streamed member's recency and payment tags into the store.
 
     Each micro-batch upserts its members into the feature log by member; the store is
-    written once, as a new version, from the stored profiles and the whole log.
+    written once from the stored profiles and the whole log: a new version of a store
+    folder, or an upsert of the rewritten profiles into an index store.
     """
     work_root = work_root or new_work_dir(spark, "order_stream")
     log = _stream(spark, root, source, work_root, max_files_per_trigger)
-    store = open_store(spark, root, store_root or f"{work_root}/store")
+    store = store or open_store(spark, root, store_root or f"{work_root}/store")
     catalog = read_catalog(spark, root)
-    path = store.write(store_with_stream_tags(store, log.latest(), catalog, as_of, tz))
-    return spark.read.schema(store.read().schema).parquet(path).select("user_id", "tags_id")
+    path = store.write_merged(store_with_stream_tags(store, log.latest(), catalog, as_of, tz))
+    return store.read_version(path).select("user_id", "tags_id")

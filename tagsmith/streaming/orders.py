@@ -25,9 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tagsmith.operators.catalog import family_rules
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.models import PreferenceModel, RecencyModel
-from tagsmith.schemas import PROFILE_STORE, SHOP_ORDERS
+from tagsmith.schemas import SHOP_ORDERS
 from tagsmith.session import collect_bounded
-from tagsmith.sources.profile_store import ProfileStore
+from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
 
 MEMBER_FEATURES = StructType(
@@ -130,13 +130,14 @@ def payment_tags_from_features(features: DataFrame, catalog: DataFrame) -> DataF
 
 
 def store_with_stream_tags(
-    store: ProfileStore, features: DataFrame, catalog: DataFrame, as_of, tz: str
+    store: ProfileStore | IndexProfileStore, features: DataFrame, catalog: DataFrame, as_of, tz: str
 ) -> DataFrame:
     """The store with every streamed member's recency and payment tags replaced.
 
     A streamed member's row becomes its stored tags minus the two families' ids plus its
     current tags; stored rows with a non-integer token and members never streamed keep
-    their row. One merge (a single shuffle by user) applies the whole log.
+    their row. One merge (a single shuffle by user) applies the whole log; the result keeps
+    the merge's ``touched`` and ``quarantined`` flags for the store's ``write_merged``.
     """
     family_ids = [
         r["id"]
@@ -150,8 +151,7 @@ def store_with_stream_tags(
         .unionByName(payment_tags_from_features(features, catalog))
         .unionByName(presence)
     )
-    merged = merge_store(store.read(), tags, "replace_family", family_ids, rewrite_holders=False)
-    return merged.select(*PROFILE_STORE.fieldNames())
+    return merge_store(store.read(), tags, "replace_family", family_ids, rewrite_holders=False)
 
 
 def stream_orders_into_features(

@@ -74,6 +74,8 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert {r["memberid"]: r["paymentcode"] for r in top_payment(every).collect()}[2] == "alipay"
 
     final = {r["user_id"]: r["tags_id"] for r in store_with_stream_tags(store, features, catalog, AS_OF, "UTC").collect()}
+    path = store.write_merged(store_with_stream_tags(store, features, catalog, AS_OF, "UTC"))
+    assert {r["user_id"]: r["tags_id"] for r in store.read_version(path).collect()} == final
     assert final == {1: "5,24,30", 2: "vip", 3: None, 9: "30", 38: "24,30"}
 
     folded = compact_feature_log(log)
