@@ -149,6 +149,20 @@ def feature_rows(
     )
 
 
+def _match_condition():
+    """A feature row matches a rule of its own family by equality or by an inclusive range."""
+    return (F.col("family_id") == F.col("r_family")) & (
+        (F.col("r_text").isNotNull() & (F.col("text") == F.col("r_text")))
+        | (F.col("r_lo_text").isNotNull() & (F.col("text") >= F.col("r_lo_text")) & (F.col("text") <= F.col("r_hi_text")))
+        | (F.col("r_lo").isNotNull() & (F.col("num") >= F.col("r_lo")) & (F.col("num") <= F.col("r_hi")))
+    )
+
+
+def tagged_feature_rows(catalog: DataFrame, families: list[Family], features: DataFrame) -> DataFrame:
+    """The feature rows that match at least one rule of their family, each once (a semi join)."""
+    return features.join(small_side(rule_table(catalog, families)), _match_condition(), "left_semi")
+
+
 def match_feature_rows(
     catalog: DataFrame, families: list[Family], features: DataFrame, keep_unmatched: bool = False
 ) -> DataFrame:
@@ -157,12 +171,7 @@ def match_feature_rows(
     Unmatched rows keep a null tag for equality families; for range families they are
     dropped unless ``keep_unmatched`` (used to count the users a family could tag).
     """
-    condition = (F.col("family_id") == F.col("r_family")) & (
-        (F.col("r_text").isNotNull() & (F.col("text") == F.col("r_text")))
-        | (F.col("r_lo_text").isNotNull() & (F.col("text") >= F.col("r_lo_text")) & (F.col("text") <= F.col("r_hi_text")))
-        | (F.col("r_lo").isNotNull() & (F.col("num") >= F.col("r_lo")) & (F.col("num") <= F.col("r_hi")))
-    )
-    joined = features.join(small_side(rule_table(catalog, families)), condition, "left")
+    joined = features.join(small_side(rule_table(catalog, families)), _match_condition(), "left")
     ranged = [f.family_id for f in families if _kind(f) != "eq"]
     if ranged and not keep_unmatched:
         joined = joined.where(F.col("r_tag").isNotNull() | ~F.col("family_id").isin(ranged))
