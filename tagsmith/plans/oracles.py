@@ -368,6 +368,15 @@ f AS (SELECT family_id, count(DISTINCT user_id) AS n FROM a GROUP BY family_id)
 SELECT t.family_id, t.tag_id, c.name AS tag_name, t.users, round(t.users / f.n, 6) AS share
 FROM t JOIN f ON t.family_id = f.family_id LEFT JOIN tag_catalog c ON c.id = t.tag_id"""
 
+LATE_DELIVERIES = """
+SELECT id, memberid, modified, finish_date, delivery_date, delay_days FROM (
+  SELECT id, memberid, modified,
+         DATE '1970-01-01' + CAST(floor(finishtime / 86400) AS INTEGER) AS finish_date,
+         CAST(modified AT TIME ZONE 'UTC' AS DATE) AS delivery_date
+  FROM shop_orders WHERE finishtime IS NOT NULL) d,
+LATERAL (SELECT CAST(delivery_date - finish_date AS INTEGER) AS delay_days)
+WHERE delay_days > 1"""
+
 ORACLES = {
     "catalog_full_scan": CATALOG_ROWS,
     "catalog_subtree": FAMILY_14_SUBTREE,
@@ -431,4 +440,5 @@ ORACLES = {
     "amount_band_tags": AMOUNT_BAND_ASSIGNMENTS,
     "custom_model_family": AMOUNT_BAND_RUN_STORE,
     "tag_audience_sizes": TAG_AUDIENCE_SIZES,
+    "late_order_deliveries": LATE_DELIVERIES,
 }
