@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagsmith.session import _fs_and_path, list_dir, path_exists
+from tagsmith.session import _fs_and_path, list_dir
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v(\d{10})-([0-9a-f]+)$")
@@ -35,16 +35,22 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _committed_names(self) -> set[str]:
+        """Names of the version folders holding a commit marker, from one glob listing."""
+        fs, pattern = _fs_and_path(self.spark, f"{self.root}/v*/{COMMIT_MARKER}")
+        statuses = fs.globStatus(pattern)
+        if statuses is None:
+            return set()
+        return {str(s.getPath().getParent().getName()) for s in statuses}
+
     def versions(self) -> list[Version]:
+        """Every version folder, oldest first, from two listings whatever their number."""
+        committed = self._committed_names()
         found = []
         for name in list_dir(self.spark, self.root):
             m = _VERSION.match(name)
-            if not m:
-                continue
-            path = f"{self.root}/{name}"
-            found.append(
-                Version(int(m.group(1)), path, path_exists(self.spark, f"{path}/{COMMIT_MARKER}"))
-            )
+            if m:
+                found.append(Version(int(m.group(1)), f"{self.root}/{name}", name in committed))
         return sorted(found, key=lambda v: (v.seq, v.path))
 
     def latest(self) -> str | None:
