@@ -72,11 +72,18 @@ def member_features(orders: DataFrame) -> DataFrame:
 
 
 class FeatureLog:
-    """Append-only log of member features, one committed version per micro-batch."""
+    """Append-only log of member features, one committed version per micro-batch.
+
+    ``<root>/batches`` holds version ``batch_id + 1`` of every micro-batch. ``<root>/compacted``
+    holds folds of the log: a fold numbered ``n`` holds each member's newest row over batches
+    ``1..n``, so readers combine the newest fold with the batches after it. Folds never
+    share numbers with batches, so a batch written after a fold is never mistaken for one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = VersionedFolder(spark, root)
+        self.folder = VersionedFolder(spark, f"{root}/batches")
+        self.folds = VersionedFolder(spark, f"{root}/compacted")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         seq = batch_id + 1
@@ -85,16 +92,19 @@ class FeatureLog:
         rows = batch.select("memberid", "latest_finishtime", "top_code", F.lit(seq).cast("bigint").alias("seq"))
         self.folder.write(rows, seq=seq)
 
-    def _paths(self) -> list[str]:
+    def _sources(self) -> tuple[int, list[str]]:
+        """(batches covered by the newest fold, paths to read: that fold and later batches)."""
+        folds = [v for v in self.folds.versions() if v.committed]
+        covered, paths = (folds[-1].seq, [folds[-1].path]) if folds else (0, [])
         by_seq = {}
         for v in self.folder.versions():
-            if v.committed:
+            if v.committed and v.seq > covered:
                 by_seq.setdefault(v.seq, v.path)
-        return [by_seq[s] for s in sorted(by_seq)]
+        return covered, paths + [by_seq[s] for s in sorted(by_seq)]
 
     def latest(self) -> DataFrame:
         """(memberid, latest_finishtime, top_code): each member's row from its newest version."""
-        paths = self._paths()
+        _, paths = self._sources()
         if not paths:
             return self.spark.createDataFrame([], MEMBER_FEATURES).drop("seq")
         rows = self.spark.read.schema(MEMBER_FEATURES).parquet(*paths)
@@ -105,16 +115,17 @@ class FeatureLog:
 
 
 def compact_feature_log(log: FeatureLog) -> str | None:
-    """Fold every committed version into one, numbered after the newest; returns its path.
+    """Fold the log into one version covering every committed batch; returns its path.
 
-    Readers see the same features before and after; older versions stay for retention.
+    Readers see the same features before and after; the stream keeps appending batches
+    after the fold. Nothing is deleted; folded batches stay for retention.
     """
-    paths = log._paths()
-    if len(paths) < 2:
+    covered, paths = log._sources()
+    newest = max((v.seq for v in log.folder.versions() if v.committed), default=0)
+    if newest <= covered or len(paths) < 2:
         return None
-    newest = max(v.seq for v in log.folder.versions() if v.committed)
-    folded = log.latest().withColumn("seq", F.lit(newest + 1).cast("bigint"))
-    return log.folder.write(folded, seq=newest + 1)
+    folded = log.latest().withColumn("seq", F.lit(newest).cast("bigint"))
+    return log.folds.write(folded, seq=newest)
 
 
 def recency_tags_from_features(features: DataFrame, catalog: DataFrame, as_of, tz: str) -> DataFrame:

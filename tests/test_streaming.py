@@ -82,6 +82,14 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert folded is not None
     assert sorted(map(tuple, log.latest().collect())) == sorted(map(tuple, features.collect()))
 
+    # more orders after the fold: the next batch must be applied, not mistaken for the fold
+    # (made-up row: member 2 pays by weixin three more times, member 3 finishes an order)
+    _orders(spark, [(2, "weixin", BASE - DAY)] * 3 + [(3, None, BASE - 5 * DAY)]).coalesce(1).write.parquet(f"{source}/part9")
+    log = stream_orders_into_features(spark, f"{source}/*", work, max_files_per_trigger=1)
+    after = {r["memberid"]: (r["latest_finishtime"], r["top_code"]) for r in log.latest().collect()}
+    assert after[2] == (BASE - DAY, "weixin") and after[3] == (BASE - 5 * DAY, None)
+    assert after[1] == (BASE - DAY, "alipay")
+
 
 def test_replayed_batch_is_not_applied_twice(spark, scratch):
     log = FeatureLog(spark, f"{scratch}/log")
