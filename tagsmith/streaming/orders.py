@@ -39,6 +39,9 @@ MEMBER_FEATURES = StructType(
     ]
 )
 
+# Batches the feature log may gather before a stream run folds it.
+DEFAULT_FOLD_AFTER = 64
+
 RECENCY_FAMILY = 23
 PAYMENT_FAMILY = 29
 
@@ -171,11 +174,13 @@ def stream_orders_into_features(
     work_root: str,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    fold_after: int | None = DEFAULT_FOLD_AFTER,
 ) -> FeatureLog:
     """Stream every order file available under ``source`` into the feature log, then stop.
 
     ``work_root`` holds the checkpoint and the log; calling again with the same
-    ``work_root`` resumes where the previous call stopped.
+    ``work_root`` resumes where the previous call stopped. Once ``fold_after`` batches have
+    accumulated since the last fold, the log is folded so reads stay bounded.
     """
     log = FeatureLog(spark, f"{work_root}/features")
     features = member_features(order_stream(spark, source, max_files_per_trigger, file_pattern))
@@ -187,4 +192,8 @@ def stream_orders_into_features(
         .start()
     )
     query.awaitTermination()
+    if fold_after is not None:
+        _, paths = log._sources()
+        if len(paths) > fold_after:
+            compact_feature_log(log)
     return log

@@ -91,6 +91,18 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert after[1] == (BASE - DAY, "alipay")
 
 
+def test_long_logs_are_folded_by_the_stream(spark, scratch):
+    source = f"{scratch}/orders"
+    for i, rows in enumerate(BATCHES):
+        _orders(spark, rows).coalesce(1).write.parquet(f"{source}/part{i}")
+    log = stream_orders_into_features(spark, f"{source}/*", f"{scratch}/work", max_files_per_trigger=1, fold_after=2)
+    assert [v for v in log.folds.versions() if v.committed]
+    every = _orders(spark, [r for b in BATCHES for r in b])
+    latest = {r["memberid"]: r["latest_finishtime"] for r in log.latest().collect()}
+    expected = {r["memberid"]: r["m"] for r in every.where("memberid is not null").groupBy("memberid").agg(F.max("finishtime").alias("m")).collect()}
+    assert latest == expected
+
+
 def test_replayed_batch_is_not_applied_twice(spark, scratch):
     log = FeatureLog(spark, f"{scratch}/log")
     batch = spark.createDataFrame([(1, 10, "a")], "memberid bigint, latest_finishtime bigint, top_code string")
