@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tagsmith.functions.tagsets import parse_tag_text
 from tagsmith.operators.profiles import merge_store
-from tagsmith.schemas import PROFILE_STORE
+from tagsmith.plans.reports import stored_profile_problems
+from tagsmith.schemas import PROFILE_STORE, TAG_CATALOG
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -81,3 +82,49 @@ def test_merges_match_a_hand_merge(spark, stored, assignments, policy):
     merged = merge_store(stored_df, assign_df, policy, sorted(family) if policy == "replace_family" else None)
     got = {r["user_id"]: r["tags_id"] for r in merged.collect()}
     assert got == merge_by_hand(stored, assignments, policy, family)
+
+
+def problems_by_hand(text, level5, parent):
+    if text is None:
+        return {"empty_profile"}
+    tokens = [t.strip(" ") for t in text.split(",")]
+    found = set()
+    if all(t == "" for t in tokens):
+        found.add("empty_profile")
+    if any(t == "" for t in tokens):
+        found.add("blank_token")
+    ints = []
+    for t in tokens:
+        if t == "":
+            continue
+        if re.fullmatch(r"[0-9]+", t) and int(t) < 2**63:
+            ints.append(int(t))
+        else:
+            found.add("non_integer_token")
+    if len(ints) != len(set(ints)):
+        found.add("repeated_tag")
+    if any(i not in level5 for i in ints):
+        found.add("unknown_tag")
+    families = [parent[i] for i in set(ints) if parent.get(i) in (4, 7, 23, 29, 61, 65)]
+    if len(families) != len(set(families)):
+        found.add("multiple_in_family")
+    return found
+
+
+@SETTINGS
+@given(st.dictionaries(USERS, TEXTS, max_size=12))
+def test_profile_problems_match_a_hand_check(spark, stored):
+    # a small made-up catalog: families 4, 23 and 29 with a few tags
+    rows = [(4, None, 4, 3), (5, "1", 5, 4), (6, "2", 5, 4), (23, None, 4, 3), (24, "0-7", 5, 23),
+            (25, "8-14", 5, 23), (26, "15-30", 5, 23), (29, None, 4, 3), (30, "alipay", 5, 29)]
+    catalog = spark.createDataFrame(
+        [(i, f"t{i}", "e-commerce", r, None, lvl, p, None, None, 1, None) for i, r, lvl, p in rows], TAG_CATALOG
+    )
+    level5 = {i for i, _, lvl, _ in rows if lvl == 5}
+    parent = {i: p for i, _, _, p in rows}
+    stored_df = spark.createDataFrame([(u, t, None) for u, t in stored.items()], PROFILE_STORE)
+    got = {}
+    for r in stored_profile_problems(stored_df, catalog).collect():
+        got.setdefault(r["user_id"], set()).add(r["problem"])
+    expected = {u: problems_by_hand(t, level5, parent) for u, t in stored.items()}
+    assert got == {u: p for u, p in expected.items() if p}
