@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tagsmith.session import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage: later steps read the files, which every executor reaches, so a lost
+    executor costs only its running tasks.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
