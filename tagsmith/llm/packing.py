@@ -9,9 +9,11 @@ the same length.
 
 from __future__ import annotations
 
+import re
+import string
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,34 +30,53 @@ from tagsmith.llm.textbatch import text_slices, utf8
 END_TOKEN = 1
 
 _MARK = "\x00"
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-def piece_encoder(tokenizer: Tokenizer):
+def _ignores_case_and_space(tokenizer: Tokenizer) -> bool:
+    capitals = tokenizer.encode(" " + " ".join(string.ascii_uppercase), add_special_tokens=False).ids
+    return capitals == tokenizer.encode(" ".join(string.ascii_lowercase), add_special_tokens=False).ids
+
+
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[np.ndarray]]:
     """A function from pieces of text to their token ids.
 
-    Pieces are encoded together, with a mark between them that no vocabulary joins to a
-    word; the ids between two marks are a piece's.
+    Many pieces are encoded at once. Where the vocabulary marks the ends of words, those
+    tell the ids of plain words apart; other pieces get a mark between them that no
+    vocabulary joins to a word.
     """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
     mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
 
-    def alone(piece: str) -> np.ndarray:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32)
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def words(texts: list[str]) -> list[np.ndarray]:
+        ids = ids_of(" ".join(texts))
+        return np.split(ids, np.flatnonzero(ends_word[ids])[:-1] + 1)
+
+    def others(texts: list[str]) -> list[np.ndarray]:
+        ids = ids_of(f" {_MARK} ".join(texts))
+        cuts = np.flatnonzero(ids == mark[0])
+        if len(mark) != 1 or len(cuts) != len(texts) - 1:  # a piece holds the mark itself
+            return [ids_of(text) for text in texts]
+        first, *rest = np.split(ids, cuts)
+        return [first, *(part[1:] for part in rest)]
 
     def encode(pieces: list[bytes]) -> list[np.ndarray]:
         texts = [piece.decode() for piece in pieces]
-        if len(mark) != 1:
-            return [alone(text) for text in texts]
-        out = []
-        for i in range(0, len(texts), 2000):
-            some = texts[i : i + 2000]
-            joined = f" {_MARK} ".join(some)
-            ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == mark[0])
-            if len(cuts) != len(some) - 1:  # a piece holds the mark itself
-                out += map(alone, some)
-            else:
-                out += np.split(ids, cuts)[:1] + [part[1:] for part in np.split(ids, cuts)[1:]]
-        return out
+        plain = [bool(suffix and _LETTERS.fullmatch(text.strip(" \t\n\v\f\r"))) for text in texts]
+        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(texts)
+        for kind, coder in ((True, words), (False, others)):
+            at = [i for i, is_plain in enumerate(plain) if is_plain == kind]
+            for start in range(0, len(at), 2000):
+                some = at[start : start + 2000]
+                for i, ids in zip(some, coder([texts[i] for i in some]), strict=True):
+                    found[i] = ids
+        return found
 
     return encode
 
@@ -76,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         coder = Tokenizer.from_str(shared.value)
         coder.no_truncation()
         coder.no_padding()
-        memory = PieceMemory(piece_encoder(coder))
+        memory = PieceMemory(piece_encoder(coder), plain=_ignores_case_and_space(coder))
         end = np.array([END_TOKEN], "<u4")
         for batch in batches:
             for part in text_slices(batch):

@@ -46,11 +46,14 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 class PieceMemory:
     """What ``encode`` returns for distinct pieces, by the number this memory gives them.
 
-    ``encode`` takes the pieces (bytes) that are new and returns one value for each.
+    ``encode`` takes the pieces (bytes) that are new and returns one value for each. With
+    ``plain`` that value must not depend on white space before a piece nor on the case of
+    A-Z, and pieces that only differ in these count as one.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list]):
+    def __init__(self, encode: Callable[[list[bytes]], list], plain: bool = False):
         self._encode = encode
+        self._plain = plain
         self._numbers: dict[int, int] = {}
         self.values: list = []
 
@@ -59,7 +62,10 @@ class PieceMemory:
         if len(self.values) > MAX_PIECES:
             self._numbers, self.values = {}, []
         end = np.append(start[1:], len(data))
-        distinct, first, which = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
+        if self._plain:
+            start = start + WHITESPACE[data[start]]
+        hashes = hash_spans(data, start, end, fold_case=self._plain)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         get = self._numbers.get
         found = np.array([get(h, -1) for h in distinct.tolist()], np.int64)
         new = np.flatnonzero(found < 0)
