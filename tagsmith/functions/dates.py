@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-# Epoch seconds of 9999-12-31 23:59:59 UTC; instants beyond year 9999 either way are
-# treated as unknown rather than overflowing the timestamp arithmetic.
-MAX_EPOCH_SECONDS = 253402300799
+# Largest instant that a timestamp can hold, some 290,000 years away.
+MAX_EPOCH_SECONDS = 9_223_372_036_000
 
 
 def _col(c) -> Column:
@@ -30,7 +29,7 @@ def birth_key(birthday) -> Column:
 def epoch_local_timestamp(seconds, tz: str = "UTC") -> Column:
     """Wall-clock time (timestamp_ntz) in ``tz`` of an instant given in epoch seconds.
 
-    Null for instants outside years 1 to 9999 (|seconds| above ``MAX_EPOCH_SECONDS``).
+    Null for instants that no timestamp can hold (|seconds| above ``MAX_EPOCH_SECONDS``).
     """
     secs = _col(seconds)
     in_range = F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS)

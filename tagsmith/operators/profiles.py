@@ -66,7 +66,7 @@ def merge_store(
     of the family's ids but have no assignment row (their old tag is removed).
 
     Returns user_id, tags_id, updated_at, touched (the row was rewritten or created),
-    quarantined (the row needed rewriting but its stored text is invalid) and new_tags.
+    quarantined (the stored text is invalid, so the row is left alone) and new_tags.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown merge policy {policy!r}")
@@ -127,7 +127,7 @@ def merge_store(
         F.when(rewrite, tag_text(merged)).otherwise(F.col("s_text")).alias("tags_id"),
         F.when(rewrite, run_time).otherwise(F.col("s_updated")).alias("updated_at"),
         rewrite.alias("touched"),
-        (touched & blocked).alias("quarantined"),
+        blocked.alias("quarantined"),
         F.col("s_present").alias("stored"),
         new.alias("new_tags"),
     ).where(F.col("stored") | rewrite)

@@ -20,37 +20,37 @@ def catalog_full_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_subtree(spark: SparkSession, root: str, family_id: int = 14) -> DataFrame:
     """A family's own row and direct children, as the source query of a family run."""
-    return cat.subtree(read_catalog(spark, root), family_id)
+    return cat.subtree(read_catalog(spark, root, snapshot=False), family_id)
 
 
 def catalog_family_rule(spark: SparkSession, root: str) -> DataFrame:
     """Every family's descriptor rule as stored: the level-4 rows, retired ones included."""
-    return cat.family_rule(read_catalog(spark, root))
+    return cat.family_rule(read_catalog(spark, root, snapshot=False))
 
 
 def catalog_rules(spark: SparkSession, root: str) -> DataFrame:
     """The tag rules of every family: each family's direct children with their rule text."""
-    return cat.all_family_rules(read_catalog(spark, root))
+    return cat.all_family_rules(read_catalog(spark, root, snapshot=False))
 
 
 def decode_descriptors(spark: SparkSession, root: str) -> DataFrame:
     """Every family's descriptor decoded into its five source fields, with unusable ones flagged."""
-    return cat.decode_descriptors(read_catalog(spark, root))
+    return cat.decode_descriptors(read_catalog(spark, root, snapshot=False))
 
 
 def decode_ranges(spark: SparkSession, root: str, families=cat.RANGE_FAMILIES) -> DataFrame:
     """Integer bounds of the 'low-high' rules of the range families; malformed rules flagged invalid."""
-    return cat.decode_ranges(read_catalog(spark, root), families)
+    return cat.decode_ranges(read_catalog(spark, root, snapshot=False), families)
 
 
 def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows that would break or confuse a tagging run, one row per problem found."""
-    return catalog_problems(read_catalog(spark, root))
+    return catalog_problems(read_catalog(spark, root, snapshot=False))
 
 
 def tag_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog row's ancestry, root first; null when its chain is broken or loops."""
-    return hierarchy_paths(read_catalog(spark, root))
+    return hierarchy_paths(read_catalog(spark, root, snapshot=False))
 
 
 def descriptor_scan(spark: SparkSession, root: str, family_id: int = 29) -> DataFrame:

@@ -370,10 +370,10 @@ FROM t JOIN f ON t.family_id = f.family_id LEFT JOIN tag_catalog c ON c.id = t.t
 
 LATE_DELIVERIES = """
 SELECT id, memberid, modified, finish_date, delivery_date, delay_days FROM (
-  SELECT id, memberid, modified,
+  SELECT DISTINCT id, memberid, modified,
          DATE '1970-01-01' + CAST(floor(finishtime / 86400) AS INTEGER) AS finish_date,
          CAST(modified AT TIME ZONE 'UTC' AS DATE) AS delivery_date
-  FROM shop_orders WHERE finishtime IS NOT NULL) d,
+  FROM shop_orders WHERE finishtime > 0) d,
 LATERAL (SELECT CAST(delivery_date - finish_date AS INTEGER) AS delay_days)
 WHERE delay_days > 1"""
 

@@ -20,6 +20,7 @@ from tagsmith.schemas import PROFILE_STORE
 from tagsmith.session import collect_bounded, new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
+from tagsmith.sources.versioned import VersionedFolder
 from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, table_path
 
 MAX_FAMILY_TAGS = 100_000
@@ -71,8 +72,21 @@ def _recency(spark, root, as_of, tz) -> DataFrame:
     return assignments_of(spark, root, [23], as_of, tz).select("user_id", "tag_id")
 
 
-def profile_merge_accumulate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Recency tags added to each user's stored set: one row per user with a new tag."""
+def _quarantine(spark: SparkSession, root: str, quarantine_root: str | None) -> None:
+    """Write the stored rows whose tag text holds a non-integer token to a quarantine folder."""
+    unreadable = parse_profiles(read_stored_profiles(spark, root)).where("not valid")
+    folder = VersionedFolder(spark, quarantine_root or new_work_dir(spark, "profile_quarantine"))
+    folder.write(unreadable.select("user_id", "tags_id"))
+
+
+def profile_merge_accumulate(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ, quarantine_root: str | None = None
+) -> DataFrame:
+    """Recency tags added to each user's stored set: one row per user with a new tag.
+
+    Stored rows with a non-integer token are left alone and written to a quarantine folder.
+    """
+    _quarantine(spark, root, quarantine_root)
     merged = merge_store(read_stored_profiles(spark, root), _recency(spark, root, as_of, tz), "accumulate")
     return merged.where(F.col("touched") & (F.size("new_tags") > 0)).select("user_id", "tags_id")
 
@@ -84,9 +98,18 @@ def profile_merge_overwrite(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def profile_merge_replace_family(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ, family_id: int = 23
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    tz: str = DEFAULT_TZ,
+    family_id: int = 23,
+    quarantine_root: str | None = None,
 ) -> DataFrame:
-    """Stored tags minus the family's ids plus its new tags, for users the family touches."""
+    """Stored tags minus the family's ids plus its new tags, for users the family touches.
+
+    Stored rows with a non-integer token are left alone and written to a quarantine folder.
+    """
+    _quarantine(spark, root, quarantine_root)
     catalog = read_catalog(spark, root)
     assignments = assignments_of(spark, root, [family_id], as_of, tz).select("user_id", "tag_id")
     merged = merge_store(

@@ -14,7 +14,8 @@ ES_FORMAT = "org.elasticsearch.spark.sql"
 
 
 def index_read_options(nodes: str, index: str, fields: list[str] | None = None) -> dict[str, str]:
-    host, _, port = nodes.partition(":")
+    # several nodes name their ports themselves
+    host, _, port = (nodes, "", "") if "," in nodes else nodes.partition(":")
     options = {
         "es.nodes": host,
         "es.resource": index,

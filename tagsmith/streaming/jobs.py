@@ -26,10 +26,10 @@ from tagsmith.streaming.orders import (
 
 
 def _stream(spark, root, source, work_root, max_files_per_trigger) -> FeatureLog:
-    # Without a source folder, the order table file in ``root`` is the stream's only file.
-    pattern = None if source else table_path("", "shop_orders").lstrip("/")
+    # The braces make the order table a pattern, which a stream reads as one file or as a folder.
+    source = source or f"{root.rstrip('/')}/{{{table_path('', 'shop_orders').lstrip('/')}}}"
     return stream_orders_into_features(
-        spark, source or root, work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger, pattern
+        spark, source, work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger
     )
 
 

@@ -50,13 +50,10 @@ def order_stream(
     spark: SparkSession,
     source: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Order rows read as a stream of the Parquet files in folder ``source`` (those whose name
-    matches ``file_pattern`` when given), with the declared schema, oldest file first."""
+    """Order rows read as a stream of the Parquet files under ``source``, with the declared
+    schema, oldest file first."""
     reader = spark.readStream.schema(SHOP_ORDERS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -173,7 +170,6 @@ def stream_orders_into_features(
     source: str,
     work_root: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     fold_after: int | None = DEFAULT_FOLD_AFTER,
 ) -> FeatureLog:
     """Stream every order file available under ``source`` into the feature log, then stop.
@@ -183,7 +179,7 @@ def stream_orders_into_features(
     accumulated since the last fold, the log is folded so reads stay bounded.
     """
     log = FeatureLog(spark, f"{work_root}/features")
-    features = member_features(order_stream(spark, source, max_files_per_trigger, file_pattern))
+    features = member_features(order_stream(spark, source, max_files_per_trigger))
     query = (
         features.writeStream.outputMode("update")
         .foreachBatch(log)

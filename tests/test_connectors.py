@@ -37,3 +37,8 @@ def test_descriptor_resolution_reads_only_the_named_fields(spark, data_dir):
         resolver.read(Descriptor(29, "Mongo", "h", "shop_orders", "_doc", ("memberid", "paymentcode")))
     parquet = Descriptor(4, "parquet", "", f"{data_dir}/sf0.001/members.parquet", "", ("id", "gender"))
     assert resolver.read(parquet).columns == ["id", "gender"]
+
+
+def test_several_nodes_are_passed_on_whole():
+    options = index_read_options("h1:9200,h2:9201", "members")
+    assert options["es.nodes"] == "h1:9200,h2:9201" and "es.port" not in options

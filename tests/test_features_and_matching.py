@@ -152,8 +152,11 @@ def test_name_features(spark):
     ]
 
 
-def test_absurd_epoch_values_are_unknown_not_fatal(spark):
-    # made-up finish times: milliseconds stored as seconds, and a value past any calendar
+def test_very_late_times_keep_their_days(spark):
+    # made-up finish times: milliseconds stored as seconds, and values that no timestamp holds
     df = spark.createDataFrame([(1670695200000,), (10**15,), (-(10**15),)], "t bigint")
-    got = df.select(epoch_local_date("t").alias("d"), epoch_local_text("t").alias("x")).collect()
-    assert all(r["d"] is None and r["x"] is None for r in got)
+    days = F.datediff(F.lit("2022-12-21").cast("date"), epoch_local_date("t"))
+    got = df.select(days.alias("days"), epoch_local_text("t").alias("text")).collect()
+    assert got[0]["days"] == 19347 - 1670695200000 // 86400
+    assert got[0]["text"].endswith(":00:00")
+    assert all(r["days"] is None and r["text"] is None for r in got[1:])

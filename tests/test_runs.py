@@ -25,13 +25,12 @@ def test_running_twice_gives_the_same_store(spark, data_dir, scratch):
     assert ProfileStore(spark, store_root).current_path() == second.store_path
 
 
-def test_quarantine_holds_the_invalid_stored_rows_that_were_left_alone(spark, data_dir, scratch):
+def test_quarantine_holds_every_invalid_stored_row(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     result = run_into_store(spark, root, [4], store_root=f"{scratch}/store")
     quarantined = result.read_quarantine(spark)
     stored = parse_profiles(read_stored_profiles(spark, root))
-    members = read_members(spark, root).select(F.col("id").alias("user_id"))
-    expected = stored.where(~F.col("valid")).join(members, "user_id", "left_semi")
+    expected = stored.where(~F.col("valid"))
     assert _rows(quarantined) == _rows(expected)
     after = {r["user_id"]: r["tags_id"] for r in result.read_store(spark).collect()}
     assert all(after[r["user_id"]] == r["tags_id"] for r in expected.collect())

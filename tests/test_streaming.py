@@ -109,3 +109,15 @@ def test_replayed_batch_is_not_applied_twice(spark, scratch):
     log(batch, 0)
     log(batch.withColumn("top_code", F.lit("b")), 0)
     assert [tuple(r) for r in log.latest().collect()] == [(1, 10, "a")]
+
+
+def test_an_order_table_stored_as_a_folder_is_streamed_whole(spark, data_dir, scratch):
+    from tagsmith.plans.tag_jobs import tag_payment, tag_recency
+    from tagsmith.streaming.jobs import payment_tags_stream, recency_tags_stream
+
+    for table in ("tag_catalog", "shop_orders"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for stream, batch in ((recency_tags_stream, tag_recency), (payment_tags_stream, tag_payment)):
+        got = {tuple(r) for r in stream(spark, scratch).collect()}
+        assert got == {tuple(r) for r in batch(spark, scratch).collect()} and got
