@@ -1,7 +1,6 @@
 """Reference SQL, in the DuckDB dialect, stating what the jobs return.
 
-The tables are visible as views under their own names (tag_catalog, members, shop_orders,
-profile_store). Each constant is named for what it computes; ``ORACLES`` maps the job
+The tables are visible as views under their own names. Each constant is named for what it computes; ``ORACLES`` maps the job
 names to them. The SQL is written independently of the Spark plans (windows where the
 plans use aggregates, joins where they use unions) so that agreement means something.
 Jobs whose result SQL cannot state (writes read back with a fresh store, approximations,
@@ -377,6 +376,89 @@ SELECT id, memberid, modified, finish_date, delivery_date, delay_days FROM (
 LATERAL (SELECT CAST(delivery_date - finish_date AS INTEGER) AS delay_days)
 WHERE delay_days > 1"""
 
+_TOKENS = "list_filter(list_transform(string_split(coalesce(tags_id, ''), ','), lambda x: trim(x)), lambda x: x != '')"
+
+_READABLE = f"""
+    SELECT user_id, tags_id, toks, len(list_filter(toks, lambda x: try_cast(x AS BIGINT) IS NULL)) = 0 AS readable
+    FROM (SELECT user_id, tags_id, {_TOKENS} AS toks FROM profile_store)"""
+
+CAMPAIGN_CONTACTS = f"""
+    WITH held AS (
+        SELECT user_id, CAST(unnest(toks) AS BIGINT) AS tag FROM ({_READABLE}) WHERE readable)
+    SELECT id AS user_id, username, email, mobile FROM members
+    WHERE (email IS NOT NULL OR mobile IS NOT NULL)
+      AND id IN (SELECT user_id FROM held WHERE tag = 6)
+      AND id IN (SELECT user_id FROM held WHERE tag IN (24, 25, 26))
+      AND id NOT IN (SELECT user_id FROM held WHERE tag = 33)"""
+
+STORE_WITHOUT_RETIRED_TAGS = f"""
+    WITH live AS (
+        SELECT id FROM (SELECT * FROM tag_catalog UNION ALL SELECT * FROM value_catalog)
+        WHERE level = 5 AND (state IS NULL OR state != 0)),
+    held AS (
+        SELECT user_id, CAST(unnest(toks) AS BIGINT) AS tag FROM ({_READABLE}) WHERE readable),
+    stale AS (
+        SELECT user_id, list_sort(list_distinct(list(live.id))) AS kept
+        FROM held LEFT JOIN live ON tag = live.id GROUP BY user_id HAVING count(*) > count(live.id))
+    SELECT s.user_id,
+           CASE WHEN stale.user_id IS NULL THEN s.tags_id
+                ELSE nullif(array_to_string(list_filter(kept, lambda x: x IS NOT NULL), ','), '') END AS tags_id
+    FROM profile_store s LEFT JOIN stale USING (user_id)"""
+BUYERS_BY_BAND_AND_MONTH = r"""
+    WITH ends AS (
+        SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+        FROM range(TIMESTAMP '2019-06-01', TIMESTAMP '2022-12-01', INTERVAL 1 MONTH) t(m)),
+    bands AS (
+        SELECT id, CAST(b[1] AS BIGINT) AS lo, CAST(b[2] AS BIGINT) AS hi
+        FROM (SELECT id, regexp_extract_all(rule, '[0-9]+') AS b FROM tag_catalog
+              WHERE pid = 23 AND regexp_full_match(rule, '\s*[0-9]+\s*-\s*[0-9]+\s*'))),
+    latest AS (
+        SELECT month_end, memberid, max(floor(finishtime / 86400)) AS day
+        FROM ends JOIN shop_orders ON finishtime < epoch(month_end) + 86400
+        WHERE memberid IS NOT NULL GROUP BY ALL)
+    SELECT month_end, id AS tag_id, count(*) AS members
+    FROM latest JOIN bands ON epoch(month_end) / 86400 - day BETWEEN lo AND hi
+    GROUP BY ALL"""
+
+CUSTOMER_VALUE_TAGS = """
+    WITH versions AS (
+        SELECT DISTINCT id, memberid, orderamount, finishtime FROM shop_orders o
+        WHERE modified = (SELECT max(modified) FROM shop_orders x WHERE x.id = o.id)),
+    buyers AS (
+        SELECT memberid AS user_id,
+               CAST(DATE '2022-12-21' - DATE '1970-01-01'
+                    - max(floor(finishtime / 86400)) FILTER (finishtime < epoch(DATE '2022-12-22')) AS INTEGER) AS days,
+               count(*) AS orders, CAST(sum(coalesce(round(orderamount * 100), 0)) AS BIGINT) AS cents
+        FROM versions WHERE memberid IS NOT NULL GROUP BY memberid),
+    tiers AS (
+        SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_tier,
+               CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_tier,
+               CAST(1 + 5 * (rank() OVER (ORDER BY cents) - 1) // count(*) OVER () AS INTEGER) AS monetary_tier
+        FROM buyers WHERE days IS NOT NULL)
+    SELECT t.*, c.id AS tag_id
+    FROM (SELECT *, (recency_tier + frequency_tier + monetary_tier) // 3 AS value FROM tiers) t
+    LEFT JOIN value_catalog c ON c.pid = 100 AND c.rule = CAST(t.value AS VARCHAR)"""
+
+TAGS_BY_STORE_VERSION = f"""
+    WITH runs AS (
+        SELECT version, lag(version) OVER (ORDER BY version) AS before FROM profile_runs WHERE committed_at IS NOT NULL),
+    tags AS (
+        SELECT version, user_id,
+               list_sort(list_distinct(list_filter(list_transform({_TOKENS}, lambda x: try_cast(x AS BIGINT)), lambda x: x IS NOT NULL))) AS ids
+        FROM profile_versions),
+    users AS (
+        SELECT runs.version, before, user_id FROM runs JOIN tags USING (version)
+        UNION SELECT runs.version, before, user_id FROM runs JOIN tags ON tags.version = before),
+    sets AS (
+        SELECT u.version, u.user_id, coalesce(n.ids, []) AS n, coalesce(b.ids, []) AS b
+        FROM users u LEFT JOIN tags n ON n.version = u.version AND n.user_id = u.user_id
+        LEFT JOIN tags b ON b.version = u.before AND b.user_id = u.user_id)
+    SELECT version, user_id, CASE WHEN len(n) > 0 THEN n END AS tag_ids,
+           CASE WHEN NOT list_has_all(b, n) THEN list_filter(n, lambda x: NOT list_contains(b, x)) END AS added,
+           CASE WHEN NOT list_has_all(n, b) THEN list_filter(b, lambda x: NOT list_contains(n, x)) END AS dropped
+    FROM sets"""
+
+
 ORACLES = {
     "catalog_full_scan": CATALOG_ROWS,
     "catalog_subtree": FAMILY_14_SUBTREE,
@@ -441,4 +523,9 @@ ORACLES = {
     "custom_model_family": AMOUNT_BAND_RUN_STORE,
     "tag_audience_sizes": TAG_AUDIENCE_SIZES,
     "late_order_deliveries": LATE_DELIVERIES,
+    "campaign_audience": CAMPAIGN_CONTACTS,
+    "retired_tag_sweep": STORE_WITHOUT_RETIRED_TAGS,
+    "recency_band_trend": BUYERS_BY_BAND_AND_MONTH,
+    "rfm_value_tags": CUSTOMER_VALUE_TAGS,
+    "stored_tag_history": TAGS_BY_STORE_VERSION,
 }

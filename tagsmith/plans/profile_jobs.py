@@ -7,10 +7,12 @@ returns what it wrote, read back. The snapshot it reads is never written to.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.functions.tagsets import tag_text
+from tagsmith.functions.tagsets import parse_tag_text, tag_text
 from tagsmith.operators.catalog import CatalogError, subtree
 from tagsmith.operators.profiles import merge_store, new_tag_sets, normalize_profiles, parse_profiles
 from tagsmith.plans.models import DEFAULT_TZ, STANDARD_FAMILY_IDS, Family, standard_families
@@ -21,7 +23,7 @@ from tagsmith.session import collect_bounded, new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
-from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, table_path
+from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, read_table, table_path
 
 MAX_FAMILY_TAGS = 100_000
 
@@ -61,6 +63,32 @@ def profile_store_normalize(spark: SparkSession, root: str, store_root: str | No
     return spark.read.schema(PROFILE_STORE).parquet(path).select("user_id", "tags_id")
 
 
+def live_tags(*catalogs: DataFrame) -> DataFrame:
+    """One row with the ids of all tags (level 5) that are not retired; a null state is no retirement."""
+    parts = [c.where("level = 5 AND coalesce(state, 1) != 0").select("id") for c in catalogs]
+    return reduce(DataFrame.union, parts).agg(F.collect_set("id").alias("ids"))
+
+
+def retired_tag_sweep(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Take tags that were retired or no longer exist out of the store; returns the store after it.
+
+    Merges only add tags, so these would stay forever. Rows without such a tag keep their text,
+    and so do rows with a non-integer token, which are flagged ``quarantined`` in the version
+    written.
+    """
+    live = live_tags(read_table(spark, root, "tag_catalog"), read_table(spark, root, "value_catalog")).scalar()
+    store = open_store(spark, root, store_root)
+    ids, valid = parse_tag_text(F.col("tags_id"))
+    stale = valid & (F.size(F.array_except(ids, live)) > 0)
+    swept = store.read().select(
+        "user_id",
+        F.when(stale, tag_text(F.array_intersect(ids, live))).otherwise(F.col("tags_id")).alias("tags_id"),
+        F.when(stale, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+        (~valid).alias("quarantined"),
+    )
+    return store.read_version(store.write_merged(swept)).select("user_id", "tags_id")
+
+
 def _family_tag_ids(catalog: DataFrame, family_ids) -> list[int]:
     rows = collect_bounded(
         catalog.where(F.col("pid").isin([int(f) for f in family_ids])).select("id"), MAX_FAMILY_TAGS

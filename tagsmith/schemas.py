@@ -75,6 +75,23 @@ PROFILE_STORE = StructType(
     ]
 )
 
+# When each run of the store began and became the store; never committed when it stopped partway.
+PROFILE_RUNS = StructType(
+    [
+        StructField("version", LongType()),
+        StructField("started_at", TimestampType()),
+        StructField("committed_at", TimestampType()),
+    ]
+)
+
+PROFILE_VERSIONS = StructType(
+    [
+        StructField("version", LongType()),
+        StructField("user_id", LongType()),
+        StructField("tags_id", StringType()),
+    ]
+)
+
 # A store version written by a run: the profile columns plus the quarantine flag.
 FLAGGED_STORE = StructType(PROFILE_STORE.fields + [StructField("quarantined", BooleanType())])
 
@@ -99,4 +116,7 @@ TABLE_SCHEMAS = {
     "members": MEMBERS,
     "shop_orders": SHOP_ORDERS,
     "profile_store": PROFILE_STORE,
+    "value_catalog": TAG_CATALOG,
+    "profile_runs": PROFILE_RUNS,
+    "profile_versions": PROFILE_VERSIONS,
 }

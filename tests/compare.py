@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tag_catalog", "members", "shop_orders", "profile_store")
+TABLES = ("tag_catalog", "members", "shop_orders", "profile_store", "value_catalog", "profile_runs", "profile_versions")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
