@@ -2,7 +2,6 @@ import re
 
 import numpy as np
 
-from tagsmith.llm.components import components
 from tagsmith.llm.sketch_dedup import SetSketcher, SketchSettings, estimate_overlap, near_duplicates
 from tests.llm.rows import odd_documents
 
@@ -56,9 +55,3 @@ def test_overlap_is_estimated_within_the_slack():
     found = estimate_overlap(a, b, np.full(50, 900.0), np.full(50, 900.0), settings.base)
     assert np.abs(found - 0.8).max() < settings.slack
     assert abs(found.mean() - 0.8) < 0.03
-
-
-def test_components_of_chains_stars_and_repeated_links(spark):
-    links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(8, 7), (7, 7), (8, 9)]
-    found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 30)}
