@@ -9,6 +9,7 @@ concurrent runs could lose each other's tags.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ class RunResult:
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         """Stored rows the run left unchanged because their tag text holds a non-integer token."""
+        if isinstance(self.store, IndexProfileStore):
+            return self.store.read_quarantine()
         flagged = spark.read.schema(FLAGGED_STORE).parquet(self.store_path)
         return flagged.where("quarantined").select(*PROFILE_STORE.fieldNames())
 
@@ -121,3 +124,25 @@ def run_families(
     merged = merge_store(store.read(), assignments, policy, family_tag_ids)
     store_path = store.write_merged(merged)
     return RunResult(store_path, abandoned, store)
+
+
+def run_by_cluster(
+    spark: SparkSession,
+    catalog: DataFrame,
+    families: list[Family],
+    resolver: SourceResolver,
+    open_store: Callable[[str], IndexProfileStore],
+    policy: str = "accumulate",
+) -> dict[str, RunResult]:
+    """Run each family into the profile store on the cluster that its descriptor names.
+
+    ``open_store`` gives the store for a descriptor's nodes. All descriptors are checked
+    before anything is written. Returns the result of each cluster by its nodes.
+    """
+    descriptors = family_descriptors(catalog, [f.family_id for f in families])
+    clusters: dict[str, list[Family]] = {}
+    for family in families:
+        clusters.setdefault(descriptors[family.family_id].es_nodes, []).append(family)
+    return {
+        nodes: run_families(spark, catalog, own, resolver, open_store(nodes), policy) for nodes, own in clusters.items()
+    }

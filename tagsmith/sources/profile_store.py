@@ -8,11 +8,14 @@ overwrites the data it is reading.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
-from tagsmith.session import path_exists, same_path
+from tagsmith.session import new_work_dir, path_exists, same_path
 from tagsmith.sources.versioned import VersionedFolder
 
 KEY = "user_id"
@@ -94,13 +97,23 @@ class ProfileStore:
 class IndexProfileStore:
     """Profiles kept in a document index, keyed by user.
 
-    A run sends only the documents it rewrote, as an upsert by ``user_id``; every other
-    document stays untouched, as does every field a document holds besides the profile's.
-    Rows held back because of a non-integer token are not sent. ``reader`` and ``writer``
-    default to the Elasticsearch connector.
+    A run sends only the documents it rewrote, as an upsert by user; every other document
+    stays untouched, as does every field besides the user and the tags. Rows held back because
+    of a non-integer token are not sent but written to a quarantine folder. ``fields`` has the
+    index's own names of the columns ``user_id``, ``tags_id`` and ``updated_at``, where they
+    differ. ``reader`` and ``writer`` default to the Elasticsearch connector.
     """
 
-    def __init__(self, spark: SparkSession, nodes: str, index: str, reader=None, writer=None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        nodes: str,
+        index: str,
+        reader=None,
+        writer=None,
+        fields: Mapping[str, str] | None = None,
+        quarantine_root: str | None = None,
+    ):
         from tagsmith.sources.documents import read_index, upsert_index
 
         self.spark = spark
@@ -108,20 +121,29 @@ class IndexProfileStore:
         self.index = index
         self.reader = reader or read_index
         self.writer = writer or upsert_index
+        self.names = {name: (fields or {}).get(name, name) for name in PROFILE_STORE.fieldNames()}
+        self.quarantine = VersionedFolder(spark, quarantine_root or new_work_dir(spark, "profile_quarantine"))
 
     def unfinished(self) -> list[str]:
         # an interrupted upsert left some documents written; redoing it is harmless
         return []
 
     def read(self) -> DataFrame:
-        return self.reader(self.spark, self.nodes, self.index, PROFILE_STORE.fieldNames(), PROFILE_STORE)
+        schema = StructType([StructField(self.names[f.name], f.dataType) for f in PROFILE_STORE])
+        found = self.reader(self.spark, self.nodes, self.index, list(self.names.values()), schema)
+        return found.select(*[F.col(own).alias(name) for name, own in self.names.items()])
 
     def read_version(self, path: str) -> DataFrame:
         return self.read()
 
+    def read_quarantine(self) -> DataFrame:
+        """Stored rows that the last run left alone because of a non-integer token."""
+        return self.spark.read.schema(PROFILE_STORE).parquet(self.quarantine.latest())
+
     def write_merged(self, merged: DataFrame) -> str:
-        changed = merged.where("touched").select(*PROFILE_STORE.fieldNames())
-        self.writer(changed, self.nodes, self.index, KEY)
+        self.quarantine.write(merged.where("quarantined").select(*PROFILE_STORE.fieldNames()))
+        sent = [F.col(name).alias(self.names[name]) for name in (KEY, "tags_id")]
+        self.writer(merged.where("touched").select(*sent), self.nodes, self.index, self.names[KEY])
         return f"{self.nodes}/{self.index}"
 
 
