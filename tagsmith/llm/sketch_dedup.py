@@ -9,9 +9,8 @@ estimates each candidate pair's overlap; pairs that may reach the threshold are
 on the full sets.
 
 Large groups of copies are never paired off: documents with equal sets count once, and the
-members of a band's bucket are compared with one member of it, its hub. Buckets that still
-hold unlinked documents go through more rounds, each with several times as many new hubs,
-until every member has met the others or a round with many hubs confirms no link.
+members of a band's bucket are compared with one member of it, a different one in each
+round, until no bucket holds an unconfirmed pair or a round confirms none.
 """
 
 from __future__ import annotations
@@ -37,14 +36,14 @@ class SketchSettings:
 
     With 24 bands of 6 registers a pair with overlap 0.85 shares no band once in 80,000
     times. ``slack`` is how far an estimate may lie below the threshold: five standard
-    deviations of the estimate. Each round has ``more_hubs`` times the hubs of the one before.
+    deviations of the estimate.
     """
 
     bands: int = 24
     band_registers: int = 6
     base: float = 1.02
     slack: float = 0.16
-    more_hubs: int = 8
+    rounds: int = 6
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -200,38 +199,41 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     crowded = in_bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(in_bands.join(crowded, "key"), "band-members")
 
-    nodes = members.select(F.col("doc_id").alias("node")).distinct()
-    joined, links, hubs_a_bucket = nodes.withColumn("component", F.col("node")), None, 1
-    while True:
+    links = None
+    joined = members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
+    compared = None
+    for round_ in range(settings.rounds):
+        # one member of each bucket, by another order in each round, meets the others
+        order = F.struct(
+            (F.xxhash64("node", F.lit(round_)) if round_ else F.col("node")).alias("order"), "node", "component"
+        )
         placed = members.withColumnRenamed("doc_id", "node").join(joined, "node")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        placed = placed.join(mixed.where("low != high").select("key"), "key")
-        placed = stored(placed.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(hubs_a_bucket))), "open-buckets")
-        if placed.isEmpty():
-            break
-        hubs = placed.groupBy("key", "part").agg(F.min(F.struct("node", "component")).alias("hub"))
-        hubs = hubs.select("key", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+        hubs = placed.groupBy("key").agg(F.min(order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+        hubs = hubs.where("low != high").select("key", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
         pairs = (
             placed.join(hubs, "key")
             .where("component != hub_component")
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
             .distinct()
         )
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "band-pairs")
         possible = stored(_possible(pairs, sketched, percent / 100, settings), "possible-pairs")
+        if possible.isEmpty():
+            break
+        compared = pairs if compared is None else compared.union(pairs)
         found = stored(_confirmed(possible, docs, percent), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            grouped = components(links)
-            joined = stored(
-                nodes.join(grouped, "node", "left").select("node", F.coalesce("component", "node").alias("component")),
-                "components",
-            )
-        elif hubs_a_bucket > settings.more_hubs:
+        if round_ and found.isEmpty():
             break
-        # hubs have met all others of their bucket
-        met = hubs.select("key", F.col("hub").alias("node"))
-        members = placed.join(met, ["key", "node"], "left_anti").select("key", F.col("node").alias("doc_id"))
-        hubs_a_bucket *= settings.more_hubs
+        links = found if links is None else links.union(found)
+        grouped = components(links)
+        joined = stored(
+            members.select(F.col("doc_id").alias("node")).distinct().join(grouped, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component")
+            ),
+            "components",
+        )
 
     reached = firsts.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
         *identity, F.coalesce("component", "first").alias("component_id")
