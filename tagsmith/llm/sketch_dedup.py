@@ -9,8 +9,8 @@ estimates each candidate pair's overlap; pairs that may reach the threshold are
 on the full sets.
 
 Large groups of copies are never paired off: documents with equal sets count once, and the
-members of a band's bucket are compared with one member of it, a different one in each
-round, until no bucket holds an unconfirmed pair or a round confirms none.
+members of a band's bucket are compared with a few members of it, others in each round,
+until no bucket holds an unconfirmed pair or a round confirms none.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ class SketchSettings:
 
     With 24 bands of 6 registers a pair with overlap 0.85 shares no band once in 80,000
     times. ``slack`` is how far an estimate may lie below the threshold: five standard
-    deviations of the estimate.
+    deviations of the estimate. ``hubs`` members of a bucket meet the others in each round but
+    the first, where one does.
     """
 
     bands: int = 24
@@ -44,6 +45,7 @@ class SketchSettings:
     base: float = 1.02
     slack: float = 0.16
     rounds: int = 6
+    hubs: int = 4
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -203,13 +205,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     joined = members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
     compared = None
     for round_ in range(settings.rounds):
-        # one member of each bucket, by another order in each round, meets the others
+        # a few members of each bucket, by another order in each round, meet the others
         order = F.struct(
             (F.xxhash64("node", F.lit(round_)) if round_ else F.col("node")).alias("order"), "node", "component"
         )
+        part = F.pmod(F.xxhash64("node"), F.lit(settings.hubs if round_ else 1)).alias("part")
         placed = members.withColumnRenamed("doc_id", "node").join(joined, "node")
-        hubs = placed.groupBy("key").agg(F.min(order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        hubs = hubs.where("low != high").select("key", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+        hubs = placed.groupBy("key", part).agg(F.min(order).alias("hub"))
+        hubs = hubs.select("key", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
         pairs = (
             placed.join(hubs, "key")
             .where("component != hub_component")
