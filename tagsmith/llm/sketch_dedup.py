@@ -9,8 +9,10 @@ estimates each candidate pair's overlap; pairs that may reach the threshold are
 on the full sets.
 
 Large groups of copies are never paired off: documents with equal sets count once, and the
-members of a band's bucket are compared with a few members of it, others in each round,
-until no bucket holds an unconfirmed pair or a round confirms none.
+members of a band's bucket are compared with two members of it only, which settles a bucket
+of up to three. Documents of buckets that still span several groups are dealt anew by
+longer, randomly drawn bands, which put the most alike together, until that joins no more
+groups.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsmith.llm.textbatch import find_words, gram_hashes, hash_spans, mix, text_slices, utf8
@@ -36,16 +38,17 @@ class SketchSettings:
 
     With 24 bands of 6 registers a pair with overlap 0.85 shares no band once in 80,000
     times. ``slack`` is how far an estimate may lie below the threshold: five standard
-    deviations of the estimate. ``hubs`` members of a bucket meet the others in each round but
-    the first, where one does.
+    deviations of the estimate. ``long_bands`` of ``long_registers`` each are drawn anew
+    whenever unsettled documents are dealt again; a pair with overlap 0.85 shares none of
+    them once in a million times.
     """
 
     bands: int = 24
     band_registers: int = 6
     base: float = 1.02
     slack: float = 0.16
-    rounds: int = 6
-    hubs: int = 4
+    long_bands: int = 128
+    long_registers: int = 14
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -138,6 +141,40 @@ def sketch_documents(docs: DataFrame, settings: SketchSettings) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
+def _long_bands(documents: DataFrame, settings: SketchSettings, draw: int) -> DataFrame:
+    """``documents`` (node, component, registers) as node, component, key: a row for each long band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = settings.bands * settings.band_registers
+        random = np.random.default_rng(draw)
+        drawn = np.stack([random.choice(count, settings.long_registers, replace=False) for _ in range(settings.long_bands)])
+        salts = mix(np.arange(settings.long_bands, dtype=np.uint64))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                registers = np.frombuffer(b"".join(part.column("registers").to_pylist()), np.uint16).reshape(-1, count)
+                key = np.tile(salts, (part.num_rows, 1))
+                for column in drawn.T:
+                    key = mix(key ^ registers[:, column].astype(np.uint64))
+                rows = pa.array(np.repeat(np.arange(part.num_rows), settings.long_bands))
+                columns = [part.column(name).take(rows) for name in ("node", "component")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(key.view(np.int64).ravel())], ["node", "component", "key"])
+
+    return documents.select("node", "component", "registers").mapInArrow(run, "node long, component long, key long")
+
+
+def _pairs_with_ends(placed: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b) of each key's documents with its first and last one by ``order``.
+
+    ``placed`` has key, node and component; pairs within a component are left out.
+    """
+    document = F.struct(order.alias("order"), "node", "component")
+    ends = placed.groupBy("key").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+    ends = ends.where("first.node != last.node").select("key", F.explode(F.array("first", "last")).alias("end"))
+    met = placed.join(ends, "key").where("component != end.component")
+    return met.select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct()
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float, settings: SketchSettings) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sizes and registers allow the threshold."""
 
@@ -197,46 +234,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     full = sketched.where("n_shingles > 0")
     firsts = stored(full.groupBy(*identity).agg(F.min("doc_id").alias("first")), "distinct-sets")
     distinct = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    in_bands = distinct.select("doc_id", F.explode("keys").alias("key"))
+    in_bands = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     crowded = in_bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(in_bands.join(crowded, "key"), "band-members")
 
-    links = None
-    joined = members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
-    compared = None
-    for round_ in range(settings.rounds):
-        # a few members of each bucket, by another order in each round, meet the others
-        order = F.struct(
-            (F.xxhash64("node", F.lit(round_)) if round_ else F.col("node")).alias("order"), "node", "component"
-        )
-        part = F.pmod(F.xxhash64("node"), F.lit(settings.hubs if round_ else 1)).alias("part")
-        placed = members.withColumnRenamed("doc_id", "node").join(joined, "node")
-        hubs = placed.groupBy("key", part).agg(F.min(order).alias("hub"))
-        hubs = hubs.select("key", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-        pairs = (
-            placed.join(hubs, "key")
-            .where("component != hub_component")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "band-pairs")
+    joined = members.select("node").distinct().withColumn("component", F.col("node"))
+    draw = 0
+    while True:
+        placed = members.join(joined, "node")
+        if draw:
+            spans = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+            open_ = placed.join(spans.where("least < most").select("key"), "key", "left_semi")
+            registers = sketched.select(F.col("doc_id").alias("node"), "registers")
+            placed = _long_bands(open_.select("node", "component").distinct().join(registers, "node"), settings, draw)
+        pairs = _pairs_with_ends(placed, F.xxhash64("node", F.lit(draw)) if draw else F.col("node"))
         possible = stored(_possible(pairs, sketched, percent / 100, settings), "possible-pairs")
-        if possible.isEmpty():
-            break
-        compared = pairs if compared is None else compared.union(pairs)
-        found = stored(_confirmed(possible, docs, percent), "links")
-        if round_ and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        grouped = components(links)
-        joined = stored(
-            members.select(F.col("doc_id").alias("node")).distinct().join(grouped, "node", "left").select(
-                "node", F.coalesce("component", "node").alias("component")
-            ),
-            "components",
-        )
+        links = _confirmed(possible, docs, percent)
+        for end in ("a", "b"):
+            links = links.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end)
+        links = stored(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component-links")
+        if links.isEmpty():
+            if draw:
+                break
+        else:
+            merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+            joined = joined.join(merged, "component", "left")
+            joined = stored(joined.select("node", F.coalesce("into", "component").alias("component")), "components")
+        draw += 1
 
     reached = firsts.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
         *identity, F.coalesce("component", "first").alias("component_id")

@@ -35,6 +35,19 @@ def test_groups_equal_those_of_all_pairs(odd):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_large_group_of_edited_copies(spark):
+    random = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(400)]
+    texts = {}
+    for doc_id in range(300):  # made-up copies with up to 24 changed words each, some changed alike
+        words = list(base)
+        for place in random.integers(0, 60, random.integers(0, 25)) * 6:
+            words[place] = f"x{place}-{random.integers(0, 2)}"
+        texts[doc_id] = " ".join(words)
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == groups({i: shingles(t) for i, t in texts.items()}, 80)
+
+
 def test_no_documents(empty):
     assert near_duplicates(empty).count() == 0
 
