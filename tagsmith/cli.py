@@ -21,11 +21,10 @@ from tagsmith.plans.models import DEFAULT_TZ, STANDARD_FAMILY_IDS
 from tagsmith.plans.profile_jobs import run_into_store
 from tagsmith.plans.tag_jobs import DEFAULT_AS_OF
 from tagsmith.schemas import TAG_CATALOG
-from tagsmith.session import local_snapshot, new_work_dir
+from tagsmith.session import new_work_dir, stored
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.jdbc import read_jdbc_table
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
-from tagsmith.sources.tables import MAX_CATALOG_ROWS
 
 
 class UnknownFamily(ValueError):
@@ -67,9 +66,7 @@ def catalog_over_jdbc(spark: SparkSession, url: str, table: str, user: str | Non
     if password_env:
         props["password"] = os.environ[password_env]
     raw = read_jdbc_table(spark, url, table, props)
-    return local_snapshot(
-        raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TAG_CATALOG.fields]), MAX_CATALOG_ROWS
-    )
+    return stored(raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TAG_CATALOG.fields]), "catalog")
 
 
 def tag_run_entry(spark: SparkSession, root: str, family_id: int = 4, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -3,7 +3,7 @@
 The catalog is a parent/child table. A level-4 row is a *family*; its ``rule`` is a
 source descriptor (``key=value`` pieces joined by ``##``). Its children are the tags,
 whose ``rule`` is a literal or an inclusive ``low-high`` range. The catalog is a small
-dimension table, so it is read whole and its derived rule tables are broadcast.
+dimension table whose derived rule tables Spark broadcasts.
 """
 
 from __future__ import annotations
@@ -13,17 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.session import collect_bounded, small_side
-
 # The five keys a source descriptor must hold, each exactly once.
 DESCRIPTOR_KEYS = ("inType", "esNodes", "esIndex", "esType", "selectFields")
 
 # Families whose rules are ranges rather than literals.
 RANGE_FAMILIES = (14, 23, 70)
 
-# Upper bound on family rows brought to the driver to plan a run.
-MAX_FAMILIES = 10_000
-
 
 def family_rule(catalog: DataFrame) -> DataFrame:
     """Descriptor rule of every family (level-4 row), retired ones included."""
@@ -37,10 +32,16 @@ def family_rules(catalog: DataFrame, family_id: int) -> DataFrame:
     )
 
 
+def family_tag_ids(catalog: DataFrame, family_ids) -> list[int]:
+    """The ids of all tags of ``family_ids``, ascending."""
+    own = catalog.where(F.col("pid").isin([int(f) for f in family_ids]))
+    return own.agg(F.sort_array(F.collect_set("id"))).first()[0]
+
+
 def all_family_rules(catalog: DataFrame) -> DataFrame:
     """(family_id, tag_id, rule) for every child of a level-4 row."""
     families = catalog.where(F.col("level") == 4).select(F.col("id").alias("family_id"))
-    return catalog.join(small_side(families), F.col("pid") == F.col("family_id")).select(
+    return catalog.join(families, F.col("pid") == F.col("family_id")).select(
         "family_id", F.col("id").alias("tag_id"), "rule"
     )
 
@@ -174,12 +175,7 @@ class CatalogError(ValueError):
 def family_descriptors(catalog: DataFrame, family_ids) -> dict[int, Descriptor]:
     """Decoded descriptors of ``family_ids``; fails unless each has exactly one valid family row."""
     wanted = sorted(set(int(f) for f in family_ids))
-    rows = collect_bounded(
-        catalog.where(F.col("id").isin(wanted) & (F.col("level") == 4))
-        .transform(decode_descriptors)
-        .select("family_id", "in_type", "es_nodes", "es_index", "es_type", "select_fields", "valid", "error"),
-        MAX_FAMILIES,
-    )
+    rows = catalog.where(F.col("id").isin(wanted) & (F.col("level") == 4)).transform(decode_descriptors).collect()
     found: dict[int, list] = {}
     for r in rows:
         found.setdefault(r["family_id"], []).append(r)

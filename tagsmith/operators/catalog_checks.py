@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.operators.catalog import RANGE_FAMILIES, _with_range_bounds, decode_descriptors
-from tagsmith.session import shared_dir, small_side
+from tagsmith.session import shared_dir
 
 PROBLEMS = ("bad_descriptor", "bad_range", "overlapping_range", "repeated_rule", "no_rule", "orphan")
 
@@ -61,7 +61,7 @@ def catalog_problems(catalog: DataFrame, range_families=RANGE_FAMILIES) -> DataF
     ids = catalog.select(F.col("id").alias("parent"))
     orphan = (
         catalog.where(F.col("pid").isNotNull())
-        .join(small_side(ids), F.col("pid") == F.col("parent"), "left_anti")
+        .join(ids, F.col("pid") == F.col("parent"), "left_anti")
         .select("id", F.lit("orphan").alias("problem"))
     )
 

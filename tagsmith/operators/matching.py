@@ -1,6 +1,6 @@
 """Matching a per-user feature to a family's rules.
 
-Rules are few (a family has tens of tags) and are broadcast after a size check, so the
+Rules are few (a family has tens of tags), so Spark's own size check broadcasts them and the
 large side never shuffles: an exact match is a broadcast hash join and a range match is a
 broadcast nested-loop join whose cost is linear in users.
 """
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tagsmith.session import small_side
-
 
 class MissingRule(RuntimeError):
     """A feature value has no rule and the match was asked to fail on it."""
@@ -34,7 +32,7 @@ def match_exact(
     """
     vtype = features.schema[value].dataType
     rule = F.col("rule") if isinstance(vtype, StringType) else F.col("rule").try_cast(vtype)
-    right = small_side(rules.select("tag_id", rule.alias("__rule")))
+    right = rules.select("tag_id", rule.alias("__rule"))
     how = "inner" if on_missing == "drop" else "left"
     joined = features.join(right, F.col(value) == F.col("__rule"), how)
     tag = F.col("tag_id")
@@ -53,7 +51,7 @@ def match_range(
 
     Overlapping bands give several rows for one user.
     """
-    right = small_side(bands.select("tag_id", F.col("low").alias("__low"), F.col("high").alias("__high")))
+    right = bands.select("tag_id", F.col("low").alias("__low"), F.col("high").alias("__high"))
     cond = (F.col(value) >= F.col("__low")) & (F.col(value) <= F.col("__high"))
     return features.join(right, cond, "inner").select(F.col(key).alias("user_id"), "tag_id")
 
@@ -61,7 +59,7 @@ def match_range(
 def require_rules(features: DataFrame, rules: DataFrame, value: str = "value") -> None:
     """Fail naming a value (null included) that equals no rule text; reads only distinct values."""
     values = features.select(F.col(value).alias("v")).distinct()
-    rule_text = small_side(rules.select(F.col("rule").alias("r")).distinct())
+    rule_text = rules.select(F.col("rule").alias("r")).distinct()
     missing = values.join(rule_text, F.col("v") == F.col("r"), "left_anti").limit(1).collect()
     if missing:
         raise MissingRule(f"no rule for value {missing[0]['v']!r}")

@@ -28,7 +28,6 @@ from pyspark.sql.types import StringType
 from tagsmith.functions.dates import birth_key, days_since, epoch_local_date
 from tagsmith.operators.catalog import Descriptor, family_rules, integer_bands, text_bands
 from tagsmith.plans.models import DateBandModel, ExactModel, Family, PreferenceModel, RecencyModel
-from tagsmith.session import small_side
 from tagsmith.sources.descriptor import SourceResolver
 
 ROW_MODELS = (ExactModel, DateBandModel)
@@ -160,7 +159,7 @@ def _match_condition():
 
 def tagged_feature_rows(catalog: DataFrame, families: list[Family], features: DataFrame) -> DataFrame:
     """The feature rows that match at least one rule of their family, each once (a semi join)."""
-    return features.join(small_side(rule_table(catalog, families)), _match_condition(), "left_semi")
+    return features.join(rule_table(catalog, families), _match_condition(), "left_semi")
 
 
 def match_feature_rows(
@@ -171,7 +170,7 @@ def match_feature_rows(
     Unmatched rows keep a null tag for equality families; for range families they are
     dropped unless ``keep_unmatched`` (used to count the users a family could tag).
     """
-    joined = features.join(small_side(rule_table(catalog, families)), _match_condition(), "left")
+    joined = features.join(rule_table(catalog, families), _match_condition(), "left")
     ranged = [f.family_id for f in families if _kind(f) != "eq"]
     if ranged and not keep_unmatched:
         joined = joined.where(F.col("r_tag").isNotNull() | ~F.col("family_id").isin(ranged))

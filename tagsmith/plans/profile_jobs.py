@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsmith.functions.tagsets import parse_tag_text, tag_text
-from tagsmith.operators.catalog import CatalogError, subtree
+from tagsmith.operators.catalog import CatalogError, family_tag_ids
 from tagsmith.operators.profiles import merge_store, new_tag_sets, normalize_profiles, parse_profiles
 from tagsmith.plans.models import DEFAULT_TZ, STANDARD_FAMILY_IDS, Family, standard_families
 from tagsmith.plans.runs import RunResult, run_families
 from tagsmith.plans.tag_jobs import DEFAULT_AS_OF, assignments_of
 from tagsmith.schemas import PROFILE_STORE
-from tagsmith.session import collect_bounded, new_work_dir
+from tagsmith.session import new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
 from tagsmith.sources.tables import read_catalog, read_members, read_stored_profiles, read_table, table_path
 
-MAX_FAMILY_TAGS = 100_000
-
 
 def open_store(spark: SparkSession, root: str, store_root: str | None = None, seeded: bool = True) -> ProfileStore:
     """A profile store folder seeded by ``<root>/profile_store.parquet`` (missing counts as empty)."""
@@ -89,13 +87,6 @@ def retired_tag_sweep(spark: SparkSession, root: str, store_root: str | None = N
     return store.read_version(store.write_merged(swept)).select("user_id", "tags_id")
 
 
-def _family_tag_ids(catalog: DataFrame, family_ids) -> list[int]:
-    rows = collect_bounded(
-        catalog.where(F.col("pid").isin([int(f) for f in family_ids])).select("id"), MAX_FAMILY_TAGS
-    )
-    return [r["id"] for r in rows]
-
-
 def _recency(spark, root, as_of, tz) -> DataFrame:
     return assignments_of(spark, root, [23], as_of, tz).select("user_id", "tag_id")
 
@@ -144,7 +135,7 @@ def profile_merge_replace_family(
         read_stored_profiles(spark, root),
         assignments,
         "replace_family",
-        _family_tag_ids(catalog, [family_id]),
+        family_tag_ids(catalog, [family_id]),
     )
     return merged.where("touched").select("user_id", "tags_id")
 
@@ -230,10 +221,9 @@ def first_run_profiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz:
 def _standalone_catalog(spark: SparkSession, root: str, family_id: int) -> DataFrame:
     """The whole catalog table narrowed to one family and its children, as standalone jobs read it."""
     catalog = read_catalog(spark, root)
-    rows = subtree(catalog, family_id).select("id")
-    own = collect_bounded(rows.where(F.col("id") == family_id), 1_000)
-    if len(own) != 1:
-        raise CatalogError(f"family {family_id}: expected exactly one row with its id, found {len(own)}")
+    own = catalog.where(F.col("id") == family_id).count()
+    if own != 1:
+        raise CatalogError(f"family {family_id}: expected exactly one row with its id, found {own}")
     return catalog.where((F.col("id") == family_id) | (F.col("pid") == family_id))
 
 

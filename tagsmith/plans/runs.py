@@ -15,20 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsmith.operators.catalog import Descriptor, family_descriptors, family_rules
+from tagsmith.operators.catalog import Descriptor, family_descriptors, family_rules, family_tag_ids
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.fusion import fused_assignments
 from tagsmith.plans.models import Family
 from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
-from tagsmith.session import collect_bounded
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 
 log = logging.getLogger(__name__)
 
-# Upper bound on the tag ids of the families in one run, brought to the driver for a merge.
-MAX_FAMILY_TAGS = 100_000
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -112,16 +108,8 @@ def run_families(
     if abandoned:
         log.warning("earlier run left uncommitted store versions %s; redoing from the last committed one", abandoned)
     assignments = family_assignments(catalog, families, resolver)
-    family_tag_ids = None
-    if policy == "replace_family":
-        family_tag_ids = [
-            r["id"]
-            for r in collect_bounded(
-                catalog.where(F.col("pid").isin([f.family_id for f in families])).select("id"),
-                MAX_FAMILY_TAGS,
-            )
-        ]
-    merged = merge_store(store.read(), assignments, policy, family_tag_ids)
+    replaced = family_tag_ids(catalog, [f.family_id for f in families]) if policy == "replace_family" else None
+    merged = merge_store(store.read(), assignments, policy, replaced)
     store_path = store.write_merged(merged)
     return RunResult(store_path, abandoned, store)
 

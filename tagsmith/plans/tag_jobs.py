@@ -1,7 +1,7 @@
 """Assignment jobs: each modeled family's (user_id, tag_id) rows over the shop tables.
 
 Each job takes the session and the folder holding the tables and returns a DataFrame;
-nothing is collected. The family's source is the one its catalog descriptor names.
+nothing is collected. Each family reads the source that ``plans.models`` lists for it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tagsmith.plans.models import (
     standard_families,
 )
 from tagsmith.plans.runs import family_assignments
+from tagsmith.session import stored
 from tagsmith.sources.descriptor import SourceResolver
 from tagsmith.sources.tables import read_catalog
 
@@ -92,9 +93,8 @@ def all_family_assignments(
 def payment_lookup_strict(spark: SparkSession, root: str) -> DataFrame:
     """Payment-method tags that fail the job when a member's top code has no rule.
 
-    The check reads only the distinct top codes, then fails before any tag row is
-    produced; the returned plan also guards each row in case the data changes between
-    the check and the read.
+    The orders are aggregated once, into a stored table of top codes; the check fails before
+    any tag row is produced.
     """
     catalog = read_catalog(spark, root)
     source = SourceResolver(spark, root).read(default_descriptor(29))
@@ -102,6 +102,7 @@ def payment_lookup_strict(spark: SparkSession, root: str) -> DataFrame:
     top = top_payment_code(source, key=key, code=code).select(
         F.col("memberid").alias("user_id"), F.col("paymentcode").alias("value")
     )
+    top = stored(top, "top-codes")
     rules = family_rules(catalog, 29)
     require_rules(top, rules)
     return match_exact(top, rules, on_missing="error")

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, size-checked broadcasts, file system access.
+"""Session-level helpers: the shared work folder and file system access.
 
 Nothing here configures the session; the caller owns it. The only setting read is
 ``spark.checkpoint.dir``, the shared folder every executor can reach, under which
@@ -11,14 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Upper bound on rows of a rule table that may be broadcast to every task.
-MAX_BROADCAST_RULES = 100_000
-
-
-class BoundExceeded(RuntimeError):
-    """A side that was expected to be small is not."""
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,60 +56,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_count_at_most(df: DataFrame, bound: int) -> int:
-    """Count the rows of ``df`` but stop reading after ``bound + 1``; raise when over.
-
-    Only a constant column of at most ``bound + 1`` rows reaches the driver. For a table
-    derived from a driver-held snapshot the optimizer folds the whole check into a local
-    relation, so no job runs.
-    """
-    n = len(df.select(F.lit(1)).limit(bound + 1).collect())
-    if n > bound:
-        raise BoundExceeded(f"expected at most {bound} rows, found more")
-    return n
-
-
-def small_side(df: DataFrame, bound: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """Hint ``df`` for broadcast when it holds at most ``bound`` rows.
-
-    Larger inputs are returned unhinted so the planner falls back to a shuffled join
-    instead of shipping an unbounded table to every task. A table held by the driver
-    (see :func:`local_snapshot`) is counted without running a job.
-    """
-    try:
-        row_count_at_most(df, bound)
-    except BoundExceeded:
-        return df
-    return F.broadcast(df)
-
-
-# Largest driver-held snapshot, in bytes of its Arrow form.
-MAX_SNAPSHOT_BYTES = 64 << 20
-
-
-def local_snapshot(df: DataFrame, bound: int, max_bytes: int = MAX_SNAPSHOT_BYTES) -> DataFrame:
-    """``df`` materialised as a driver-held table when it has at most ``bound`` rows
-    and ``max_bytes`` bytes.
-
-    Meant for small dimension tables that a job consults many times (the tag catalog):
-    one bounded read replaces a scan per use, and later filters and projections on it
-    are folded by the optimizer without running jobs. A larger table is returned as it
-    is, so nothing unbounded is ever brought to the driver.
-    """
-    table = df.limit(bound + 1).toArrow()
-    if table.num_rows > bound or table.nbytes > max_bytes:
-        return df
-    return df.sparkSession.createDataFrame(table, df.schema)
-
-
-def collect_bounded(df: DataFrame, bound: int) -> list:
-    """Collect a result that is known to be small, failing instead of flooding the driver."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise BoundExceeded(f"expected at most {bound} rows on the driver")
-    return rows
-
-
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

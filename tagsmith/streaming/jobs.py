@@ -21,15 +21,19 @@ from tagsmith.streaming.orders import (
     payment_tags_from_features,
     recency_tags_from_features,
     store_with_stream_tags,
+    stream_member_features,
     stream_orders_into_features,
 )
 
 
-def _stream(spark, root, source, work_root, max_files_per_trigger) -> FeatureLog:
+def _order_files(root: str) -> str:
     # The braces make the order table a pattern, which a stream reads as one file or as a folder.
-    source = source or f"{root.rstrip('/')}/{{{table_path('', 'shop_orders').lstrip('/')}}}"
+    return f"{root.rstrip('/')}/{{{table_path('', 'shop_orders').lstrip('/')}}}"
+
+
+def _stream(spark, root, source, work_root, max_files_per_trigger) -> FeatureLog:
     return stream_orders_into_features(
-        spark, source, work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger
+        spark, source or _order_files(root), work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger
     )
 
 
@@ -70,15 +74,19 @@ def profile_stream_upsert(
     max_files_per_trigger: int | None = None,
     store: ProfileStore | IndexProfileStore | None = None,
 ) -> DataFrame:
-    """Stream orders, then upsert every streamed member's recency and payment tags into the store.
+    """Upsert the recency and payment tags of each batch's members into the store, while orders stream in.
 
-    Each micro-batch upserts its members into the feature log by member; the store is
-    written once from the stored profiles and the whole log: a new version of a store
-    folder, or an upsert of the rewritten profiles into an index store.
+    Every batch writes one store version, or one upsert into an index store, from the current
+    features of its members. A batch that runs again after a stop sets the same tags again.
     """
     work_root = work_root or new_work_dir(spark, "order_stream")
-    log = _stream(spark, root, source, work_root, max_files_per_trigger)
     store = store or open_store(spark, root, store_root or f"{work_root}/store")
     catalog = read_catalog(spark, root)
-    path = store.write_merged(store_with_stream_tags(store, log.latest(), catalog, as_of, tz))
-    return store.read_version(path).select("user_id", "tags_id")
+
+    def upsert(features: DataFrame, batch_id: int) -> None:
+        features.persist()
+        store.write_merged(store_with_stream_tags(store, features, catalog, as_of, tz))
+        features.unpersist()
+
+    stream_member_features(spark, source or _order_files(root), work_root, upsert, max_files_per_trigger)
+    return store.read().select("user_id", "tags_id")

@@ -18,15 +18,16 @@ has grown.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tagsmith.operators.catalog import family_rules
+from tagsmith.operators.catalog import family_rules, family_tag_ids
 from tagsmith.operators.profiles import merge_store
 from tagsmith.plans.models import PreferenceModel, RecencyModel
 from tagsmith.schemas import SHOP_ORDERS
-from tagsmith.session import collect_bounded
 from tagsmith.sources.profile_store import IndexProfileStore, ProfileStore
 from tagsmith.sources.versioned import VersionedFolder
 
@@ -147,15 +148,10 @@ def store_with_stream_tags(
 
     A streamed member's row becomes its stored tags minus the two families' ids plus its
     current tags; stored rows with a non-integer token and members never streamed keep
-    their row. One merge (a single shuffle by user) applies the whole log; the result keeps
+    their row. One merge (a single shuffle by user) applies all ``features``; the result keeps
     the merge's ``touched`` and ``quarantined`` flags for the store's ``write_merged``.
     """
-    family_ids = [
-        r["id"]
-        for r in collect_bounded(
-            catalog.where(F.col("pid").isin(RECENCY_FAMILY, PAYMENT_FAMILY)).select("id"), 100_000
-        )
-    ]
+    family_ids = family_tag_ids(catalog, [RECENCY_FAMILY, PAYMENT_FAMILY])
     presence = features.select(F.col("memberid").alias("user_id"), F.lit(None).cast("bigint").alias("tag_id"))
     tags = (
         recency_tags_from_features(features, catalog, as_of, tz)
@@ -165,29 +161,43 @@ def store_with_stream_tags(
     return merge_store(store.read(), tags, "replace_family", family_ids, rewrite_holders=False)
 
 
-def stream_orders_into_features(
+def stream_member_features(
     spark: SparkSession,
     source: str,
     work_root: str,
+    sink: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
-    fold_after: int | None = DEFAULT_FOLD_AFTER,
-) -> FeatureLog:
-    """Stream every order file available under ``source`` into the feature log, then stop.
+) -> None:
+    """Stream every order file available under ``source``, then stop.
 
-    ``work_root`` holds the checkpoint and the log; calling again with the same
-    ``work_root`` resumes where the previous call stopped. Once ``fold_after`` batches have
-    accumulated since the last fold, the log is folded so reads stay bounded.
+    ``sink`` gets the current features of the members that each micro-batch touched.
     """
-    log = FeatureLog(spark, f"{work_root}/features")
     features = member_features(order_stream(spark, source, max_files_per_trigger))
     query = (
         features.writeStream.outputMode("update")
-        .foreachBatch(log)
+        .foreachBatch(sink)
         .option("checkpointLocation", f"{work_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def stream_orders_into_features(
+    spark: SparkSession,
+    source: str,
+    work_root: str,
+    max_files_per_trigger: int | None = None,
+    fold_after: int | None = DEFAULT_FOLD_AFTER,
+) -> FeatureLog:
+    """Stream every order file available under ``source`` into the feature log, then stop.
+
+    ``work_root`` holds the checkpoint and the log; calling again with the same
+    ``work_root`` resumes where the previous call stopped. Once ``fold_after`` batches have
+    accumulated since the last fold, the log is folded so reads stay bounded.
+    """
+    log = FeatureLog(spark, f"{work_root}/features")
+    stream_member_features(spark, source, work_root, log, max_files_per_trigger)
     if fold_after is not None:
         _, paths = log._sources()
         if len(paths) > fold_after:

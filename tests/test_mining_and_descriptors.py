@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against brute-force versions or properties."""
 
-import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from tagsmith.plans import catalog_jobs, mining
@@ -53,8 +52,8 @@ def test_value_tiers_rank_clusters_by_value(spark, data_dir):
         .collect()
     )
     assert [r["tier"] for r in summary] == list(range(1, len(summary) + 1))
-    assert summary[0]["m"] >= summary[-1]["m"]
-    assert pc.all(pc.is_null(rows.column("tag_id"))).as_py()
+    assert summary[0]["m"] <= summary[-1]["m"]
+    assert {(r["tier"], r["tag_id"]) for r in rows.to_pylist()} == {(t, 100 + t) for t in range(1, 6)}
     again = mining.rfm_cluster_tag(spark, root)
     assert sorted(map(tuple, again.select("user_id", "tier").collect())) == sorted(
         map(tuple, tiers.select("user_id", "tier").collect())

@@ -33,7 +33,7 @@ def test_catalog_backup_replaces_and_is_repeatable(spark, data_dir, scratch):
     VersionedFolder(spark, backup).write(spark.range(3).withColumnRenamed("id", "junk"))
     first = catalog_jobs.catalog_table_backup(spark, root, backup)
     second = catalog_jobs.catalog_table_backup(spark, root, backup)
-    source = read_catalog(spark, root, snapshot=False)
+    source = read_catalog(spark, root)
     assert first.schema == source.schema
     assert _rows(first) == _rows(second) == _rows(source)
 

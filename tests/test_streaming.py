@@ -121,3 +121,23 @@ def test_an_order_table_stored_as_a_folder_is_streamed_whole(spark, data_dir, sc
     for stream, batch in ((recency_tags_stream, tag_recency), (payment_tags_stream, tag_payment)):
         got = {tuple(r) for r in stream(spark, scratch).collect()}
         assert got == {tuple(r) for r in batch(spark, scratch).collect()} and got
+
+
+def test_each_batch_reaches_the_store_and_a_stopped_stream_goes_on(spark, scratch):
+    from tagsmith.streaming.jobs import profile_stream_upsert
+
+    _catalog(spark).write.parquet(f"{scratch}/tag_catalog.parquet")
+    seed = [(1, "24,5", None), (2, "vip", None), (9, "30", None)]
+    spark.createDataFrame(seed, "user_id bigint, tags_id string, updated_at timestamp").write.parquet(
+        f"{scratch}/profile_store.parquet"
+    )
+    expected = [
+        {1: "5,24,30", 2: "vip", 9: "30"},
+        {1: "5,24,31", 2: "vip", 3: None, 9: "30"},  # member 1 has paid by weixin twice by now
+        {1: "5,24,31", 2: "vip", 3: None, 9: "30", 38: "24,30"},
+        {1: "5,24,30", 2: "vip", 3: None, 9: "30", 38: "24,30"},
+    ]
+    for i, (rows, want) in enumerate(zip(BATCHES, expected)):
+        _orders(spark, rows).coalesce(1).write.parquet(f"{scratch}/orders/part{i}")
+        store = profile_stream_upsert(spark, scratch, AS_OF, source=f"{scratch}/orders/*", work_root=f"{scratch}/work")
+        assert {r["user_id"]: r["tags_id"] for r in store.collect()} == want
