@@ -12,7 +12,8 @@ Large groups of copies are never paired off: documents with equal sets count onc
 members of a band's bucket are compared with two members of it only, which settles a bucket
 of up to three. Documents of buckets that still span several groups are dealt anew by
 longer, randomly drawn bands, which put the most alike together, until that joins no more
-groups.
+groups. What is then still unsettled goes through an exact join: two sets that overlap
+enough share one of their rarest shingles, so only documents that do are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsmith.llm.textbatch import find_words, gram_hashes, hash_spans, mix, text_slices, utf8
@@ -30,6 +31,8 @@ from tagsmith.operators.components import components
 from tagsmith.session import stored
 
 SHINGLE_WORDS = 5
+# Documents with the same shingle that one task compares with as many others.
+BLOCK_DOCUMENTS = 2000
 
 
 @dataclass(frozen=True)
@@ -201,9 +204,8 @@ def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float, settings:
     return sized.where(close).mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets overlap enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and all ``shingles`` of the documents in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +214,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["doc_id", "shingles"])
 
     sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
-    sets = stored(sets, "shingle-sets")
+    return stored(sets, "shingle-sets")
+
+
+def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of documents of different components that can overlap by ``percent``.
+
+    ``unsettled`` has node and component. With the shingles of each set ordered from rare to
+    frequent, two sets that share ``k`` shingles have one in common before the last ``k - 1``
+    of either. The least ``k`` follows from the sizes: for a set and any smaller one (``probe``),
+    and for a set and any larger one (``index``), whose part is shorter. Documents with a
+    frequent shingle are compared in blocks, each pair of blocks under a key of its own.
+    """
+    sets = _full_sets(docs, unsettled.select(F.col("node").alias("doc_id")))
+    held = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    of_node = Window.partitionBy("node")
+    # shingles that no other set has come first and match nothing
+    place = F.col("n") - F.count(F.lit(1)).over(of_node) + F.row_number().over(of_node.orderBy("holders", "shingle"))
+    placed = held.join(shared, "shingle").withColumn("place", place)
+    placed = placed.where(f"place <= n - ({percent} * n + 99) div 100 + 1").join(unsettled, "node")
+    placed = stored(placed.withColumn("blocks", F.expr(f"(holders - 1) div {BLOCK_DOCUMENTS}")), "rare-shingles")
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "n", "place")]
+        block = F.pmod(F.xxhash64("node"), F.col("blocks") + 1).alias(own)
+        return placed.select("shingle", block, F.explode(F.sequence(F.lit(0).cast("long"), "blocks")).alias(other), *columns)
+
+    probe = side("probe", "row", "column")
+    index = side("index", "column", "row").where(f"index_place <= index_n - (2 * {percent} * index_n + 99 + {percent}) div (100 + {percent}) + 1")
+    fits = F.expr(
+        f"""probe_component != index_component
+        AND (index_n < probe_n OR index_n = probe_n AND index_node < probe_node)
+        AND 100 * index_n >= {percent} * probe_n
+        AND (100 + {percent}) * (1 + least(probe_n - probe_place, index_n - index_place)) >= {percent} * (probe_n + index_n)"""
+    )
+    met = probe.alias("p").join(
+        index.alias("i"), F.expr("p.shingle = i.shingle AND p.row = i.row AND p.column = i.column") & fits
+    )
+    return met.select(F.least("probe_node", "index_node").alias("a"), F.greatest("probe_node", "index_node").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets overlap enough."""
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -238,29 +283,39 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     crowded = in_bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(in_bands.join(crowded, "key"), "band-members")
 
-    joined = members.select("node").distinct().withColumn("component", F.col("node"))
-    draw = 0
-    while True:
-        placed = members.join(joined, "node")
-        if draw:
-            spans = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-            open_ = placed.join(spans.where("least < most").select("key"), "key", "left_semi")
-            registers = sketched.select(F.col("doc_id").alias("node"), "registers")
-            placed = _long_bands(open_.select("node", "component").distinct().join(registers, "node"), settings, draw)
-        pairs = _pairs_with_ends(placed, F.xxhash64("node", F.lit(draw)) if draw else F.col("node"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The links (a, b) between components that ``pairs`` of documents give."""
         possible = stored(_possible(pairs, sketched, percent / 100, settings), "possible-pairs")
         links = _confirmed(possible, docs, percent)
         for end in ("a", "b"):
             links = links.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end)
-        links = stored(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component-links")
-        if links.isEmpty():
-            if draw:
-                break
-        else:
-            merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
-            joined = joined.join(merged, "component", "left")
-            joined = stored(joined.select("node", F.coalesce("into", "component").alias("component")), "components")
+        return stored(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component-links")
+
+    def united(links: DataFrame) -> DataFrame:
+        """``joined`` with the linked components made one."""
+        merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        found = joined.join(merged, "component", "left")
+        return stored(found.select("node", F.coalesce("into", "component").alias("component")), "components")
+
+    joined = members.select("node").distinct().withColumn("component", F.col("node"))
+    links = linked(_pairs_with_ends(members.join(joined, "node"), F.col("node")))
+    draw = 0
+    while True:
+        if not links.isEmpty():
+            joined = united(links)
+        elif draw:
+            break
         draw += 1
+        placed = members.join(joined, "node")
+        spans = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        unsettled = placed.join(spans.where("least < most").select("key"), "key", "left_semi")
+        unsettled = stored(unsettled.select("node", "component").distinct(), "unsettled")
+        registers = sketched.select(F.col("doc_id").alias("node"), "registers")
+        dealt = _long_bands(unsettled.join(registers, "node"), settings, draw)
+        links = linked(_pairs_with_ends(dealt, F.xxhash64("node", F.lit(draw))))
+    links = linked(_pairs_by_rare_shingles(unsettled, docs, percent))
+    if not links.isEmpty():
+        joined = united(links)
 
     reached = firsts.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
         *identity, F.coalesce("component", "first").alias("component_id")

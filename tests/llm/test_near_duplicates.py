@@ -48,6 +48,18 @@ def test_large_group_of_edited_copies(spark):
     assert {r.doc_id: r.component_id for r in rows} == groups({i: shingles(t) for i, t in texts.items()}, 80)
 
 
+def test_pairs_inside_a_family_just_below_the_limit(spark):
+    # made-up texts: one template, each with an ending of its own; pairs share three more words
+    template, texts = " ".join(f"w{i}" for i in range(404)), {}
+    for doc_id in range(800):
+        owner = [doc_id - doc_id % 2 if doc_id < 200 and place < 3 else doc_id for place in range(51)]
+        texts[doc_id] = " ".join([template, *(f"x{who}-{place}" for place, who in enumerate(owner))])
+    sets = [shingles(texts[i]) for i in range(3)]
+    assert len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.8 < len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 200 else i for i in texts}
+
+
 def test_no_documents(empty):
     assert near_duplicates(empty).count() == 0
 
