@@ -1,14 +1,14 @@
 """Cross-entropy difference: how much more a document resembles a target corpus than the rest.
 
-Two n-gram models with the same vocabulary, order and smoothing are counted, one on the
+Two models of word sequences with the same vocabulary and smoothing are counted, one on the
 target documents and one on all documents (the background). Background counts are scaled
 to the mass of the target, so that smoothing weighs the same in both. A document's score is
-its loss per token under the target model minus that under the background model; low scores
+its loss per word under the target model minus that under the background model; low scores
 look like the target.
 
-Tokens are the bytes of the text, so the vocabulary is shared by construction, covers every
-language and has no unknown words. Counts are taken over every document. They are kept by a
-hash of the n-gram, which bounds the size of the models that every task receives.
+The vocabulary is every word of the corpus, and every pair of neighbouring words has counts
+of its own. They are kept in tables that grow with the corpus, and documents are joined to
+them by the pairs they hold, so no task or driver needs a whole model.
 """
 
 from __future__ import annotations
@@ -17,116 +17,86 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagsmith.llm.textbatch import text_slices, utf8
+from tagsmith.llm.textbatch import find_words, hash_spans, text_slices, utf8
+from tagsmith.session import stored
 
-ORDER = 4
-# Counters per order, as a power of two. Text has some hundred thousand n-grams of 4 bytes.
-SLOT_BITS = 20
-# Weight of the shorter n-gram's estimate, in observations.
+# Weight of the estimate without the word before, in observations.
 PRIOR = 2.0
 
-_START = np.zeros(ORDER - 1, np.uint8)
+MODELS = ("target", "background")
 
 
-def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts, ``ORDER - 1`` start marks before each; which are text; text bounds."""
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each word and of the word before it (zero at a text's start); the word's text."""
     data, offsets = utf8(texts)
-    marks = (ORDER - 1) * np.arange(1, len(texts) + 1)
-    own = np.arange(len(data)) + np.repeat(marks, np.diff(offsets))
-    out = np.zeros(len(data) + (ORDER - 1) * len(texts), np.uint8)
-    out[own] = data
-    return out, own, offsets
+    words = find_words(data, offsets)
+    word = hash_spans(data, words.start, words.end)
+    before = np.zeros_like(word)
+    before[1:] = word[:-1]
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
+    return before.view(np.int64), word.view(np.int64), text
 
 
-def _slots(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order, the counter of the n-gram that ends at each position."""
-    gram = data.astype(np.uint32)
-    yield gram.astype(np.int64)
-    for n in range(1, ORDER):
-        gram[n:] |= data[:-n].astype(np.uint32) << np.uint32(8 * n)
-        hashed = (gram ^ np.uint32(n)) * np.uint32(0x9E3779B1)
-        yield (hashed >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(before, word, target, background) counts of neighbouring words over all documents.
 
-
-def ngram_counts(docs: DataFrame) -> DataFrame:
-    """(order, slot, target, background) counts over all documents.
-
-    ``docs`` has ``text`` and the boolean ``in_target``, null meaning false. Tasks add up
-    their own counts first.
+    ``docs`` has ``text`` and the boolean ``in_target``, null meaning false.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDER, 1 << SLOT_BITS), np.uint32)
         for batch in batches:
-            chosen = batch.column("in_target").fill_null(False)
-            for target in (0, 1):
-                rows = batch.filter(chosen if target else pa.compute.invert(chosen))
-                for part in text_slices(rows):
-                    for n, slots in enumerate(_slots(_padded(part.column("text"))[0])):
-                        found = np.bincount(slots)
-                        counts[target, n, : len(found)] += found.astype(np.uint32)
-        for n in range(ORDER):
-            slot = np.flatnonzero(counts[:, n].any(axis=0))
-            target = counts[1, n, slot].astype(np.int64)
-            columns = [np.full(len(slot), n + 1, np.int32), slot.astype(np.int32), target, target + counts[0, n, slot]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["order", "slot", "target", "background"])
-
-    partial = docs.select("text", "in_target").mapInArrow(run, "order int, slot int, target long, background long")
-    return partial.groupBy("order", "slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def count_tables(counts: DataFrame) -> np.ndarray:
-    """The counts as an array [order - 1, slot, model], the background scaled to the target.
-
-    At most ``ORDER * 2**SLOT_BITS`` rows reach the driver.
-    """
-    out = np.zeros((ORDER, 1 << SLOT_BITS, 2), np.float32)
-    found = counts.toArrow()
-    order, slot = (found.column(name).to_numpy() for name in ("order", "slot"))
-    for model, name in enumerate(("target", "background")):
-        out[order - 1, slot, model] = found.column(name).to_numpy()
-    mass = out[0].sum(axis=0, dtype=np.float64)
-    if mass[1]:
-        out[:, :, 1] *= mass[0] / mass[1]
-    return out
-
-
-def losses(texts: pa.Array, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of each text, and its summed losses (nats) under both models."""
-    data, at, offsets = _padded(texts)
-    chance = np.full((len(data), 2), 1 / 256, np.float32)
-    context = tables[0].sum(axis=0)
-    for table, slots in zip(tables, _slots(data)):
-        found = table[slots]
-        chance = (found + PRIOR * chance) / (context + PRIOR)
-        context = np.roll(found, 1, axis=0)  # what stands before a token is the n-gram that ended there
-    sums = np.zeros((len(at) + 1, 2))
-    np.cumsum(-np.log(chance[at]), axis=0, out=sums[1:])
-    return np.diff(offsets), sums[offsets[1:]] - sums[offsets[:-1]]
-
-
-def cross_entropy_difference(docs: DataFrame, tables: np.ndarray) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text) with the two models.
-
-    Returns doc_id, ``n_tokens``, the losses per token ``target_loss`` and
-    ``background_loss``, and their ``difference``. A null or empty text has no tokens, and
-    zero for the losses.
+            for part in text_slices(batch):
+                before, word, text = _pairs(part.column("text"))
+                chosen = part.column("in_target").fill_null(False).to_numpy(zero_copy_only=False)[text]
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(chosen.astype(np.int64))], ["before", "word", "target"])
+
+    pairs = docs.select("text", "in_target").mapInArrow(run, "before long, word long, target long")
+    return pairs.groupBy("before", "word").agg(F.sum("target").alias("target"), F.count(F.lit(1)).alias("background"))
+
+
+def pair_losses(counts: DataFrame) -> DataFrame:
+    """(pair, target_loss, background_loss): what each pair's second word costs, in nats."""
+
+    def summed(key: str) -> DataFrame:
+        return counts.groupBy(key).agg(*[F.sum(name).alias(f"{key}_{name}") for name in MODELS])
+
+    words = summed("word")
+    size, *mass = words.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(f"word_{name}"), F.lit(0)) for name in MODELS]).first()
+    scales = dict(zip(MODELS, (1.0, mass[0] / max(mass[1], 1))))
+
+    def loss(name: str) -> Column:
+        seen, word, before = (F.col(column) * scales[name] for column in (name, f"word_{name}", f"before_{name}"))
+        alone = (word + PRIOR / max(size, 1)) / (mass[0] + PRIOR)
+        return -F.log((seen + PRIOR * alone) / (before + PRIOR))
+
+    known = counts.join(words, "word").join(summed("before"), "before")
+    return known.select(F.xxhash64("before", "word").alias("pair"), *[loss(name).alias(f"{name}_loss") for name in MODELS])
+
+
+def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score every whole text of ``docs`` (doc_id, text) with the models of ``counts``.
+
+    ``doc_id`` is unique, and ``counts`` (:func:`pair_counts`) cover all of ``docs``. Returns doc_id, ``n_tokens`` (words), the losses per word
+    ``target_loss`` and ``background_loss``, and their ``difference``. A text without words
+    has zero for the losses.
     """
-    source = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-    names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                n, loss = losses(part.column("text"), shared.value)
-                each = loss / np.maximum(n, 1)[:, None]
-                columns = [part.column("doc_id"), pa.array(n), pa.array(each[:, 0]), pa.array(each[:, 1])]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    kind = source.schema["doc_id"].dataType.simpleString()
-    scored = source.mapInArrow(run, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
+                before, word, text = _pairs(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(before), pa.array(word)], ["doc_id", "before", "word"])
+
+    held = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, before long, word long")
+    losses = pair_losses(stored(counts, "word-pairs"))
+    met = held.select("doc_id", F.xxhash64("before", "word").alias("pair")).join(losses, "pair")
+    nothing = docs.select("doc_id", F.lit(0).alias("n"), *[F.lit(0.0).alias(f"{name}_loss") for name in MODELS])
+    rows = met.select("doc_id", F.lit(1).alias("n"), *[f"{name}_loss" for name in MODELS]).union(nothing)
+    each = [(F.sum(f"{name}_loss") / F.greatest(F.sum("n"), F.lit(1))).alias(f"{name}_loss") for name in MODELS]
+    scored = rows.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), *each)
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

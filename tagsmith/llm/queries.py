@@ -58,8 +58,7 @@ def likeness_to_good_documents(spark: SparkSession, tables: str) -> DataFrame:
     good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
     # always a merge join: the labels grow with the documents
     marked = docs.join(good.distinct().hint("merge"), "doc_id", "left")
-    counted = language_model.count_tables(language_model.ngram_counts(marked))
-    return language_model.cross_entropy_difference(docs, counted)
+    return language_model.cross_entropy_difference(docs, language_model.pair_counts(marked))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
