@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from tagsmith.llm import (
     bpe_automaton,
     language_model,
+    lexical_search,
     packing,
     repetition,
+    secret_scan,
     sharding,
     sketch_dedup,
     subword_classifier,
     toxicity,
     url_templates,
+    vector_codes,
     winnowing,
 )
 from tagsmith.llm.labelled import fold, training_sample
 from tagsmith.llm.url_templates import UrlRule
+from tagsmith.session import stored
 from tagsmith.sources.tables import read_table
 
 # Labelled documents that a classifier is trained on, at most.
@@ -162,3 +166,42 @@ def repetition_rules(spark: SparkSession, tables: str) -> DataFrame:
 def tokenizer_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return bpe_automaton.round_trip_digests(read_table(spark, tables, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def vector_codes_by_label(spark: SparkSession, tables: str) -> DataFrame:
+    """A 16-byte code for every usable vector of ``embeddings``, with its error and its label's.
+
+    ``codebooks_sha256`` identifies the codebooks that decode it.
+    """
+    vectors = vector_codes.usable_vectors(read_table(spark, tables, "embeddings"))
+    coded = stored(vector_codes.compress(vectors), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256"
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each ``benchmark`` item."""
+    docs, items = read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
+    return lexical_search.rank_documents(docs, items, "item_id")
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds secrets: counts by kind and all places as ``kind:start:end``."""
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents"))
+    base = ("assign", "access", "hex")
+
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(secrets):
+        places = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(places, ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
