@@ -299,6 +299,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
 
     joined = members.select("node").distinct().withColumn("component", F.col("node"))
     links = linked(_pairs_with_ends(members.join(joined, "node"), F.col("node")))
+    # a bucket's first and last document have now met all others of it
+    ends = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    members = stored(members.join(ends, "key").where("node != first AND node != last").select("key", "node"), "inner-members")
     draw = 0
     while True:
         if not links.isEmpty():
