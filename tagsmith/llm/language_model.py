@@ -1,102 +1,188 @@
 """Cross-entropy difference: how much more a document resembles a target corpus than the rest.
 
-Two models of word sequences with the same vocabulary and smoothing are counted, one on the
-target documents and one on all documents (the background). Background counts are scaled
-to the mass of the target, so that smoothing weighs the same in both. A document's score is
-its loss per word under the target model minus that under the background model; low scores
-look like the target.
-
-The vocabulary is every word of the corpus, and every pair of neighbouring words has counts
-of its own. They are kept in tables that grow with the corpus, and documents are joined to
-them by the pairs they hold, so no task or driver needs a whole model.
+Two models with one vocabulary and the same smoothing are counted, one on the target
+documents and one on all documents (the background). The vocabulary is every word and every
+pair of neighbouring words of the corpus. A model gives such an n-gram the share that it has
+in the model's documents, and a word's loss is the mean of its own and its pair's. Background
+counts are scaled to the mass of the target, so that smoothing weighs the same in both, and a
+document's own words are taken out of the counts that it is scored by. Its score is its loss
+per word under the target model minus that under the background model; low scores look like
+the target.
+
+N-grams meet the documents that hold them in one shuffle, where they are counted and scored
+at once, so what is gathered grows with the corpus and no task or driver needs a whole model.
+Frequent n-grams would make large groups there. They are counted before it, and every task
+gets their counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagsmith.llm.textbatch import find_words, hash_spans, text_slices, utf8
-from tagsmith.session import stored
+from tagsmith.llm.textbatch import find_words, hash_spans, mix, text_slices, utf8
 
-# Weight of the estimate without the word before, in observations.
-PRIOR = 2.0
+# Added to every scaled count, in observations.
+PRIOR = 0.5
+# N-grams that are counted before the shuffle, and the documents, about, that they are found in.
+FREQUENT = 100_000
+SAMPLE_DOCUMENTS = 20_000
 
 MODELS = ("target", "background")
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word and of the word before it (zero at a text's start); the word's text."""
-    data, offsets = utf8(texts)
+def _ngrams(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word and of every pair of a word with the one before it, and their texts.
+
+    The first word of a text makes a pair with nothing, so there are as many pairs as words.
+    """
+    data, offsets = utf8(part.column("text"))
     words = find_words(data, offsets)
     word = hash_spans(data, words.start, words.end)
     before = np.zeros_like(word)
     before[1:] = word[:-1]
-    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-    return before.view(np.int64), word.view(np.int64), text
+    sizes = np.diff(words.bounds)
+    before[words.bounds[:-1][sizes > 0]] = 0
+    text = np.repeat(np.arange(part.num_rows), sizes)
+    return np.concatenate([word, mix(mix(before + np.uint64(1)) ^ word)]).view(np.int64), np.concatenate([text, text])
+
+
+def _counted_by_text(ngram: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct n-grams: the n-gram, its text and its count there."""
+    _, first, counts = np.unique(mix(ngram.view(np.uint64) ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+    order = np.argsort(first)
+    return ngram[first[order]], text[first[order]], counts[order]
+
+
+def _in_target(part: pa.RecordBatch) -> np.ndarray:
+    return part.column("in_target").fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(before, word, target, background) counts of neighbouring words over all documents.
+@dataclass(frozen=True)
+class FrequentNgrams:
+    """Sorted n-grams, and their counts in the target and in all documents."""
 
-    ``docs`` has ``text`` and the boolean ``in_target``, null meaning false.
+    ngrams: np.ndarray
+    target: np.ndarray
+    background: np.ndarray
+
+    def places(self, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram stands, and whether it is there at all."""
+        if not len(self.ngrams):
+            return np.zeros(len(ngram), np.int64), np.zeros(len(ngram), bool)
+        place = np.minimum(np.searchsorted(self.ngrams, ngram), len(self.ngrams) - 1)
+        return place, self.ngrams[place] == ngram
+
+
+def frequent_ngrams(docs: DataFrame, most: int = FREQUENT) -> FrequentNgrams:
+    """The n-grams that are most frequent in a sample of the documents, counted in all of them.
+
+    Which ones they are decides only where they are counted, not any result.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                before, word, text = _pairs(part.column("text"))
-                chosen = part.column("in_target").fill_null(False).to_numpy(zero_copy_only=False)[text]
-                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(chosen.astype(np.int64))], ["before", "word", "target"])
-
-    pairs = docs.select("text", "in_target").mapInArrow(run, "before long, word long, target long")
-    return pairs.groupBy("before", "word").agg(F.sum("target").alias("target"), F.count(F.lit(1)).alias("background"))
-
+                ngram, counts = np.unique(_ngrams(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ngram), pa.array(counts)], ["ngram", "n"])
+
+    share = max(1, docs.count() // SAMPLE_DOCUMENTS)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").mapInArrow(found, "ngram long, n long")
+    top = sample.groupBy("ngram").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "ngram").limit(most)
+    ngrams = np.sort(top.select("ngram").toArrow().column("ngram").to_numpy())
+    nothing = np.zeros(len(ngrams), np.int64)
+    chosen = FrequentNgrams(ngrams, nothing, nothing)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, len(ngrams)), np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                ngram, text = _ngrams(part)
+                place, there = chosen.places(ngram)
+                counts[0] += np.bincount(place[there & _in_target(part)[text]], minlength=len(ngrams))
+                counts[1] += np.bincount(place[there], minlength=len(ngrams))
+        held = np.flatnonzero(counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(held), *[pa.array(c[held]) for c in counts]], ["place", *MODELS])
 
-def pair_losses(counts: DataFrame) -> DataFrame:
-    """(pair, target_loss, background_loss): what each pair's second word costs, in nats."""
+    if not len(ngrams):
+        return chosen
+    counts = docs.select("text", "in_target").mapInArrow(counted, "place long, target long, background long")
+    total = counts.groupBy("place").agg(*[F.sum(name).alias(name) for name in MODELS]).toArrow().sort_by("place")
+    return FrequentNgrams(ngrams, *[total.column(name).to_numpy() for name in MODELS])
 
-    def summed(key: str) -> DataFrame:
-        return counts.groupBy(key).agg(*[F.sum(name).alias(f"{key}_{name}") for name in MODELS])
 
-    words = summed("word")
-    size, *mass = words.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(f"word_{name}"), F.lit(0)) for name in MODELS]).first()
-    scales = dict(zip(MODELS, (1.0, mass[0] / max(mass[1], 1))))
+def corpus_sizes(docs: DataFrame) -> dict[str, int]:
+    """The number of words of the target and of all documents."""
 
-    def loss(name: str) -> Column:
-        seen, word, before = (F.col(column) * scales[name] for column in (name, f"word_{name}", f"before_{name}"))
-        alone = (word + PRIOR / max(size, 1)) / (mass[0] + PRIOR)
-        return -F.log((seen + PRIOR * alone) / (before + PRIOR))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, chosen = 0, 0
+        for batch in batches:
+            for part in text_slices(batch):
+                sizes = np.diff(find_words(*utf8(part.column("text"))).bounds)
+                words, chosen = words + int(sizes.sum()), chosen + int(sizes[_in_target(part)].sum())
+        yield pa.RecordBatch.from_arrays([pa.array([chosen]), pa.array([words])], MODELS)
 
-    known = counts.join(words, "word").join(summed("before"), "before")
-    return known.select(F.xxhash64("before", "word").alias("pair"), *[loss(name).alias(f"{name}_loss") for name in MODELS])
+    counted = docs.select("text", "in_target").mapInArrow(run, "target long, background long")
+    return counted.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MODELS]).first().asDict()
 
 
-def cross_entropy_difference(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text) with the models of ``counts``.
+def cross_entropy_difference(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Score every whole text of ``docs``: doc_id (unique), text, and the boolean ``in_target`` (null: false).
 
-    ``doc_id`` is unique, and ``counts`` (:func:`pair_counts`) cover all of ``docs``. Returns doc_id, ``n_tokens`` (words), the losses per word
-    ``target_loss`` and ``background_loss``, and their ``difference``. A text without words
-    has zero for the losses.
+    Returns doc_id, ``n_tokens`` (words), the losses per word ``target_loss`` and
+    ``background_loss`` in nats, and their ``difference``. A text without words, or a null
+    one, has zero for the losses. Rows that share an id, or have none, are scored as one
+    text. ``frequent`` bounds the n-grams that are counted ahead.
     """
+    docs = docs.select("doc_id", "text", "in_target")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    sizes, ahead = corpus_sizes(docs), frequent_ngrams(docs, frequent)
+    mass = max(sizes["target"], 1)
+    scale = {"target": 1.0, "background": sizes["target"] / max(sizes["background"], 1)}
+    constant = float(np.log(mass * (1 + PRIOR)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                ngram, text = _ngrams(part)
+                n_tokens = np.bincount(text, minlength=part.num_rows) // 2
+                ngram, text, n = _counted_by_text(ngram, text)
+                place, there = ahead.places(ngram)
+                place, text, n = place[there], text[there], n[there]
+                own = {"target": n * _in_target(part)[text], "background": n}
+                losses = []
+                for name in MODELS:
+                    count = getattr(ahead, name)[place] - own[name]
+                    loss = n * (constant - np.log(scale[name] * count + PRIOR))
+                    losses.append(np.bincount(text, loss, part.num_rows).astype(float))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n_tokens), *map(pa.array, losses)], ["doc_id", "n_tokens", *MODELS])
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                before, word, text = _pairs(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(before), pa.array(word)], ["doc_id", "before", "word"])
-
-    held = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, before long, word long")
-    losses = pair_losses(stored(counts, "word-pairs"))
-    met = held.select("doc_id", F.xxhash64("before", "word").alias("pair")).join(losses, "pair")
-    nothing = docs.select("doc_id", F.lit(0).alias("n"), *[F.lit(0.0).alias(f"{name}_loss") for name in MODELS])
-    rows = met.select("doc_id", F.lit(1).alias("n"), *[f"{name}_loss" for name in MODELS]).union(nothing)
-    each = [(F.sum(f"{name}_loss") / F.greatest(F.sum("n"), F.lit(1))).alias(f"{name}_loss") for name in MODELS]
-    scored = rows.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), *each)
+                ngram, text = _ngrams(part)
+                ngram, text, n = _counted_by_text(ngram, text)
+                others = ~ahead.places(ngram)[1]
+                ngram, text, n = ngram[others], text[others], n[others]
+                columns = [pa.array(ngram), part.column("doc_id").take(pa.array(text)), pa.array(n * _in_target(part)[text]), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["ngram", "doc_id", *MODELS])
+
+    def loss(name: str) -> Column:
+        count = F.sum(name).over(Window.partitionBy("ngram")) - F.col(name)
+        return F.col("background") * (F.lit(constant) - F.log(count * scale[name] + PRIOR))
+
+    known = docs.mapInArrow(of_frequent, f"doc_id {kind}, n_tokens long, target double, background double")
+    met = docs.mapInArrow(rare, f"ngram long, doc_id {kind}, target long, background long")
+    met = met.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), *[loss(name).alias(name) for name in MODELS])
+    # summed apart first: the rows of rare n-grams are many for each document
+    both = known.unionAll(met.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", *MODELS)]))
+    n_ngrams = F.greatest(2 * F.sum("n_tokens"), F.lit(1))
+    scored = both.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), *[(F.sum(name) / n_ngrams).alias(f"{name}_loss") for name in MODELS]
+    )
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -60,9 +60,7 @@ def likeness_to_good_documents(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
-    # always a merge join: the labels grow with the documents
-    marked = docs.join(good.distinct().hint("merge"), "doc_id", "left")
-    return language_model.cross_entropy_difference(docs, language_model.pair_counts(marked))
+    return language_model.cross_entropy_difference(docs.join(good.distinct(), "doc_id", "left"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -134,42 +134,40 @@ def test_scores_of_odd_texts_are_probabilities(odd, empty):
     assert toxicity.train(nothing, np.array([])).bias == 0
 
 
-def likeness(marked):
-    return language_model.cross_entropy_difference(marked, language_model.pair_counts(marked))
-
-
 def test_documents_like_the_target_lose_less(spark, odd, empty):
     rows = [(i, ("red green blue " if i % 2 else "otto anna hannah ") * (i + 1)) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = likeness(docs.withColumn("in_target", F.when(F.col("doc_id") % 2 == 1, True))).collect()
+    found = language_model.cross_entropy_difference(docs.withColumn("in_target", F.when(F.col("doc_id") % 2 == 1, True))).collect()
     assert len(found) == 40 and all((r.difference < 0) == (r.doc_id % 2 == 1) for r in found)
     for target in (F.col("doc_id") % 2 == 1, F.lit(None).cast("boolean")):
-        odd_rows = likeness(odd.withColumn("in_target", target)).collect()
+        odd_rows = language_model.cross_entropy_difference(odd.withColumn("in_target", target)).collect()
         words = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in odd_documents()}
         assert {r.doc_id: r.n_tokens for r in odd_rows} == words
         assert all(np.isfinite(r.difference) for r in odd_rows)
-    assert likeness(empty.withColumn("in_target", F.lit(True))).count() == 0
+    assert language_model.cross_entropy_difference(empty.withColumn("in_target", F.lit(True))).count() == 0
 
 
 def test_the_order_of_words_is_learned(spark):
     orders = ("one two three four ", "four three two one ")
     docs = spark.createDataFrame([(i, orders[i % 2] * 20, i % 2 == 0) for i in range(20)], "doc_id long, text string, in_target boolean")
-    found = {r.doc_id: r.difference for r in likeness(docs).collect()}
+    found = {r.doc_id: r.difference for r in language_model.cross_entropy_difference(docs).collect()}
     assert all(found[i] < 0 < found[i + 1] - 1 for i in range(0, 20, 2))
 
 
-def test_losses_equal_those_counted_by_hand(spark):
-    docs = [(1, "a b a b", True), (2, "a c", False), (3, None, True), (4, "b", None)]
-    found = {r.doc_id: r for r in likeness(spark.createDataFrame(docs, "doc_id long, text string, in_target boolean")).collect()}
-    pairs = {i: list(zip(["", *(t or "").split()], (t or "").split())) for i, t, _ in docs}
-    everything = [pair for held in pairs.values() for pair in held]
-    for name, seen, scale in (("target_loss", pairs[1], 1), ("background_loss", everything, 4 / 7)):
-        for i, held in pairs.items():
-            total = 0
-            for before, word in held:
-                alone = (scale * sum(w == word for _, w in seen) + 2 / 3) / (4 + 2)
-                total -= np.log((scale * seen.count((before, word)) + 2 * alone) / (scale * sum(b == before for b, _ in seen) + 2))
+@pytest.mark.parametrize("frequent", [0, 2, 1000])
+def test_losses_equal_those_counted_by_hand(spark, frequent):
+    docs = [(1, "a b a b", True), (2, "a c", False), (3, None, True), (4, "b", None), (5, "a b a d a", True)]
+    marked = spark.createDataFrame(docs, "doc_id long, text string, in_target boolean")
+    found = {r.doc_id: r for r in language_model.cross_entropy_difference(marked, frequent).collect()}
+    words = {i: (t or "").split() for i, t, _ in docs}
+    ngrams = {i: [*held, *zip(["", *held], held)] for i, held in words.items()}
+    target = [i for i, _, chosen in docs if chosen]
+    for name, corpus, scale in (("target_loss", target, 1), ("background_loss", list(words), 9 / 12)):
+        for i, held in ngrams.items():
+            others = Counter(ngram for j in corpus if j != i for ngram in ngrams[j])
+            total = -sum(np.log((scale * others[ngram] + 0.5) / (9 * 1.5)) for ngram in held)
             assert found[i][name] == pytest.approx(total / max(len(held), 1))
+            assert found[i].n_tokens == len(words[i])
 
 
 def test_url_rules_and_templates(spark):
