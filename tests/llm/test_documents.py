@@ -190,10 +190,61 @@ def test_url_rules_and_templates(spark):
     assert found[0].verdict == found[6].verdict == "block"
     for i, url in enumerate(urls[7:], 7):
         assert found[i].verdict == ("block" if "spam" in url else "allow")
-    assert found[7].template == "/spam/*"
+    assert found[7].template == "/spam"
     assert url_templates.judge_urls(pages.limit(0), labels.limit(0), rules).count() == 0
 
 
+def plain_tree(pages, settings):
+    """(template, blocked) of each (host, segments), one branch after the other."""
+    labels = [bad for _, _, bad in pages if bad is not None]
+    overall, found = (sum(labels) + 1) / (len(labels) + 2), {}
+
+    def follow(host, members, template, above, level):
+        bad, n = sum(b is True for _, b in members), sum(b is not None for _, b in members)
+        share = (bad + settings.prior * above) / (n + settings.prior)
+        names, below = defaultdict(list), defaultdict(list)
+        for segments, b in members:
+            if 0 < bad < n and len({s for s, _ in members}) > 1 and len(segments) > level:
+                names[segments[level]].append((segments, b))
+            else:
+                found[host, segments] = (template or "/", 1 - share < settings.least_purity)
+        for name, held in names.items():
+            known = [b for _, b in held if b is not None]
+            apart = known and abs(sum(known) / len(known) - share) > settings.deviation * np.sqrt(share * (1 - share) / len(known))
+            varies = len(names) > settings.many_names and len(held) < settings.few_pages
+            below[name if apart and not varies else "*"] += held
+        for name, held in below.items():
+            follow(host, held, f"{template}/{name}", share, level + 1)
+
+    for host in {host for host, _, _ in pages}:
+        follow(host, [(s, b) for h, s, b in pages if h == host], "", overall, 0)
+    return found
+
+
+def test_templates_equal_those_of_a_plain_tree(spark):
+    pick = np.random.default_rng(8)
+    pages = []
+    for i in range(1500):  # bad pages show in the fourth segment, on one host also in the first
+        host, kind = ("a", "b", "c")[pick.integers(3)], ("good", "spam", "misc")[pick.integers(3)]
+        path = ("shop" if host != "c" or kind != "spam" else "x", f"slug-{'abcdefghij'[i % 10]}{'klmnopqrstu'[i % 11]}", "view", kind, "end")
+        pages.append((host, path[: pick.integers(3, 6)], None if i % 3 == 0 else bool(kind == "spam") ^ bool(i % 50 == 1)))
+    pages.append(("d", (), None))
+    table = spark.createDataFrame(pages, "host string, segments array<string>, unwanted boolean")
+    settings = url_templates.TreeSettings()
+    rows = url_templates.template_tree(table, settings).collect()
+    found = {(r.host, tuple(r.segments)): (r.template, r.blocked) for r in rows}
+    assert found == plain_tree(pages, settings) and len(rows) == len(found)
+    deep = [r for r in rows if r.host == "a" and len(r.segments) > 3]
+    assert {r.blocked for r in deep if r.segments[3] == "spam"} == {True} and {r.blocked for r in deep if r.segments[3] == "good"} == {False}
+
+
+def test_named_slugs_share_a_template(spark):
+    slugs = [f"{a}{b}-{c}" for a in "abcdefgh" for b in "klmnop" for c in "uvwxyz"]
+    pages = [("host", ("news", slug), i % 4 == 0) for i, slug in enumerate(slugs)]
+    table = spark.createDataFrame(pages, "host string, segments array<string>, unwanted boolean")
+    assert [r.template for r in url_templates.template_tree(table).select("template").distinct().collect()] == ["/*/*"]
+
+
 def test_stages_keep_the_columns_and_drop_copies(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
