@@ -18,6 +18,7 @@ enough share one of their rarest shingles, so only documents that do are compare
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,8 +40,7 @@ BLOCK_DOCUMENTS = 2000
 class SketchSettings:
     """Bands of registers, the registers' scale, and how candidates are narrowed down.
 
-    With 24 bands of 6 registers a pair with overlap 0.85 shares no band once in 80,000
-    times. ``slack`` is how far an estimate may lie below the threshold: five standard
+    ``slack`` is how far an estimate may lie below the threshold: five standard
     deviations of the estimate. ``long_bands`` of ``long_registers`` each are drawn anew
     whenever unsettled documents are dealt again; a pair with overlap 0.85 shares none of
     them once in a million times.
@@ -53,6 +53,12 @@ class SketchSettings:
     long_bands: int = 128
     long_registers: int = 14
 
+    @classmethod
+    def at(cls, percent: int) -> SketchSettings:
+        """As many bands as it takes for a pair that overlaps by ``percent`` to share none once in 80,000 times."""
+        same = (percent / 100) ** cls.band_registers
+        return cls(bands=max(1, math.ceil(-math.log(80_000) / math.log1p(-same)))) if 0 < same < 1 else cls()
+
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, ascending.
@@ -265,18 +271,20 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings = SketchSettings()) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings | None = None) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` or more of their union.
 
-    ``docs`` has doc_id (unique integers) and text. Returns for every row doc_id,
+    ``docs`` has doc_id (unique integers) and text; a row with a null doc_id is linked with
+    nothing, and its ``component_id`` and ``kept`` are null. Returns for every row doc_id,
     ``n_shingles``, ``component_id`` (the least doc_id reachable over links, itself
     included) and ``kept`` (doc_id = component_id). Documents without words are linked
     with nothing.
     """
+    settings = settings or SketchSettings.at(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = stored(sketch_documents(docs, settings), "sketches")
     identity = ["n_shingles", "set_a", "set_b"]
-    full = sketched.where("n_shingles > 0")
+    full = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(full.groupBy(*identity).agg(F.min("doc_id").alias("first")), "distinct-sets")
     distinct = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     in_bands = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
@@ -326,6 +334,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     return (
         sketched.select("doc_id", *identity)
         .join(reached, identity, "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

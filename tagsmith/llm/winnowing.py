@@ -64,7 +64,8 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     The last block ends with the first row of all. Adds ``block``, ``wraps`` (sorts that
     last copy behind all others) and ``is_copy``. The driver holds one row for each block.
     """
-    ids = docs.select(F.col("doc_id").cast("double").alias("id"), "doc_id")
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    ids = docs.select(place.alias("id"), "doc_id")
     count = max(1, min(MAX_BLOCKS, -(-ids.count() // BLOCK_ROWS)))
     inner = ids.approxQuantile("id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
     bounds = [float("-inf"), *sorted(set(inner)), float("inf")]
@@ -80,7 +81,7 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     own = F.struct(F.col("block").alias("block"), F.lit(0).alias("wraps"), F.lit(False).alias("is_copy"))
     copy = F.struct(F.col("copy_block").alias("block"), F.col("copy_wraps").alias("wraps"), F.lit(True).alias("is_copy"))
     return (
-        blocks.transform(docs.withColumn("id", F.col("doc_id").cast("double")))
+        blocks.transform(docs.withColumn("id", place))
         .join(F.broadcast(places), "doc_id", "left")
         .withColumn("place", F.explode(F.when(F.col("copy_block").isNull(), F.array(own)).otherwise(F.array(own, copy))))
         .select("doc_id", "text", "place.*")
@@ -95,12 +96,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     many characters from the beginning of the next document by ascending doc_id; after the
     last comes the first. Returns doc_id, ``n_chars``, the arrays ``fingerprint`` and
     ``edited_fingerprint``, ``edited`` (the text), and ``near_edited`` and ``near_next``, the
-    likeness to the edited text and to the next document.
+    likeness to the edited text and to the next document. Rows with a null doc_id come before
+    all others in no set order, and are not what follows the last document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     neighbours = Window.partitionBy("block").orderBy("wraps", "doc_id")
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    placed = _in_blocks(docs).withColumn("next_text", F.lead("text").over(neighbours))
+    placed = _in_blocks(docs).withColumn("next_text", F.coalesce(F.lead("text").over(neighbours), F.lit("")))
     found = with_fingerprint(placed, "text", "fingerprint")
     found = found.withColumn("next_fingerprint", F.lead("fingerprint").over(neighbours)).where("not is_copy")
     edited = found.withColumn("n_chars", F.char_length("text").cast("long")).withColumn(

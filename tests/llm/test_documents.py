@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64
 
 import corpus_pipeline
 from tagsmith.llm import language_model, queries, repetition, sharding, subword_classifier, toxicity, url_templates, winnowing
 from tagsmith.llm.url_templates import UrlRule
-from tests.llm.rows import odd_documents
+from tests.llm.rows import odd_documents, prose
 
 
 def test_smallest_capacity_equals_trying_all():
@@ -51,26 +52,54 @@ def test_shards_hold_equal_texts_together_and_number_their_rows(odd, empty):
 
 
 def winnowed(text):
-    """(position of each kept gram) by the definition, with the engine's own word hashes."""
-    words = re.findall(r"[^\x20\x09-\x0D]+", text)
-    return [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    """(hash, position) of the least hash of each window, the rightmost of equal ones."""
+
+    def joined(values, distance):
+        pairs = [(a, b) for a, b in zip(values, values[distance:])]
+        numbers = (np.array(pair, np.int64).view(np.uint64).tolist() for pair in pairs)
+        chained = [xxh64(b.to_bytes(8, "little"), xxh64(a.to_bytes(8, "little"), 42).intdigest()).intdigest() for a, b in numbers]
+        return np.array(chained, np.uint64).view(np.int64).tolist()
+
+    words = [xxh64(word, 42).intdigest() for word in re.findall(r"[^\x20\x09-\x0D]+", text)]
+    grams = np.array(words, np.uint64).view(np.int64).tolist()
+    if len(words) > 3:
+        grams = joined(joined(grams, 1), 2)
+        hashes = [gram & 0x7FFFFFFF for gram in grams]
+        windows = [range(i, i + 4) for i in range(len(hashes) - 3)] or [range(len(hashes))]
+        return {min((hashes[i], -i) for i in window) for window in windows}
+    return None
 
 
 def test_fingerprints_keep_the_least_hash_of_each_window(spark):
-    docs = spark.createDataFrame([(i, t or "") for i, t, *_ in odd_documents()], "doc_id long, text string")
+    texts = [t or "" for _, t, *_ in odd_documents()] + ["a b c d " * 9, "x " * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in winnowing.with_fingerprint(docs, "text", "found").collect():
-        grams = winnowed(row.text)
-        places = {(1 << 32) - 1 - (x & 0xFFFFFFFF): x >> 32 for x in row.found}
-        if not grams:
-            assert not row.found
-            continue
-        windows = [range(i, i + 4) for i in range(len(grams) - 3)] or [range(len(grams))]
-        for window in windows:  # every window has a kept position, the least it knows of
-            assert any(i in places for i in window)
-        by_gram = defaultdict(set)
-        for place, value in places.items():
-            by_gram[grams[place]].add(value)
-        assert all(len(values) == 1 for values in by_gram.values())
+        expected, words = winnowed(row.text), row.text.split()
+        if expected is None:
+            assert len(row.found) == bool(words)
+        else:
+            assert {(x >> 32, (x & 0xFFFFFFFF) - (1 << 32) + 1) for x in row.found} == expected
+
+
+def test_likeness_is_the_share_of_common_hashes(odd):
+    def share(a, b):
+        a, b = {x >> 32 for x in a}, {x >> 32 for x in b}
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    rows = {r.doc_id: r for r in winnowing.compare_with_next(odd).collect()}
+    ids = sorted(rows)
+    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
+        row = rows[doc_id]
+        assert row.near_edited == pytest.approx(share(row.fingerprint, row.edited_fingerprint))
+        assert row.near_next == pytest.approx(share(row.fingerprint, rows[following].fingerprint))
+
+
+def test_rows_without_an_id_are_fingerprinted(spark):
+    for rows in ([(None, "a b"), (None, None)], [(None, "a b"), (3, "c d"), (5, None)]):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        found = winnowing.compare_with_next(table).collect()
+        assert sorted(r.n_chars for r in found) == sorted(len(t or "") for _, t in rows)
+    assert {r.doc_id: r.edited for r in found}[3] == "c "
 
 
 def test_edited_texts_and_neighbours(odd, empty):
@@ -257,6 +286,21 @@ def test_stages_keep_the_columns_and_drop_copies(spark, data_dir):
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
 
 
+def test_stages_on_odd_rows_and_none(spark, data_dir):
+    folder, long = f"{data_dir}/sf0.001", prose(7, 50_000)
+    rows = [(None, prose(1, 90), 1), (None, prose(2, 90), 1), (1, prose(3, 90), None), (1, prose(3, 90), None)]
+    rows += [(2, prose(3, 90), 2), (3, None, 3), (4, "", 4), (5, long, 5), (6, long + " end", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    left = [[None, None, 1, 1, 2, 5, 6], [None, None, 1, 1, 2, 3, 4, 5, 6], [None, None, 1, 1, 3, 4, 5]]
+    for (name, stage), ids in zip(corpus_pipeline.STAGES, left):
+        found = [row.doc_id for row in stage(spark, docs, folder).collect()]
+        assert sorted(found, key=str) == sorted(ids, key=str), name
+    pieces = corpus_pipeline.pack(spark, docs, folder).collect()
+    assert {row.doc_id for row in pieces} == {row[0] for row in rows}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+
+
 def test_edited_digest_of_the_query(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     row = queries.fingerprints_under_edits(spark, folder).orderBy("doc_id").first()

@@ -80,3 +80,7 @@ def test_overlap_is_estimated_within_the_slack():
     found = estimate_overlap(a, b, np.full(50, 900.0), np.full(50, 900.0), settings.base)
     assert np.abs(found - 0.8).max() < settings.slack
     assert abs(found.mean() - 0.8) < 0.03
+
+
+def test_bands_follow_from_the_percent():
+    assert [SketchSettings.at(percent).bands for percent in (85, 80, 100)] == [24, 38, 24]
