@@ -30,7 +30,7 @@ from tagsmith.llm.textbatch import find_words, hash_spans, mix, text_slices, utf
 # Added to every scaled count, in observations.
 PRIOR = 0.5
 # N-grams that are counted before the shuffle, and the documents, about, that they are found in.
-FREQUENT = 100_000
+FREQUENT = 200_000
 SAMPLE_DOCUMENTS = 20_000
 
 MODELS = ("target", "background")
@@ -169,15 +169,19 @@ def cross_entropy_difference(docs: DataFrame, frequent: int = FREQUENT) -> DataF
                 ngram, text, n = _counted_by_text(ngram, text)
                 others = ~ahead.places(ngram)[1]
                 ngram, text, n = ngram[others], text[others], n[others]
-                columns = [pa.array(ngram), part.column("doc_id").take(pa.array(text)), pa.array(n * _in_target(part)[text]), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["ngram", "doc_id", *MODELS])
+                # one number for the count and the mark keeps the shuffled rows short
+                columns = [pa.array(ngram), part.column("doc_id").take(pa.array(text)), pa.array(2 * n + _in_target(part)[text])]
+                yield pa.RecordBatch.from_arrays(columns, ["ngram", "doc_id", "held"])
+
+    n = F.shiftright("held", 1)
+    own = {"target": n * (F.col("held") % 2), "background": n}
 
     def loss(name: str) -> Column:
-        count = F.sum(name).over(Window.partitionBy("ngram")) - F.col(name)
-        return F.col("background") * (F.lit(constant) - F.log(count * scale[name] + PRIOR))
+        count = F.sum(own[name]).over(Window.partitionBy("ngram")) - own[name]
+        return n * (F.lit(constant) - F.log(count * scale[name] + PRIOR))
 
     known = docs.mapInArrow(of_frequent, f"doc_id {kind}, n_tokens long, target double, background double")
-    met = docs.mapInArrow(rare, f"ngram long, doc_id {kind}, target long, background long")
+    met = docs.mapInArrow(rare, f"ngram long, doc_id {kind}, held long")
     met = met.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), *[loss(name).alias(name) for name in MODELS])
     # summed apart first: the rows of rare n-grams are many for each document
     both = known.unionAll(met.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", *MODELS)]))

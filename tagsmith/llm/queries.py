@@ -27,7 +27,7 @@ from tagsmith.llm import (
     vector_codes,
     winnowing,
 )
-from tagsmith.llm.labelled import fold, training_sample
+from tagsmith.llm.labelled import fold, training_sample, with_mark
 from tagsmith.llm.url_templates import UrlRule
 from tagsmith.session import stored
 from tagsmith.sources.tables import read_table
@@ -59,8 +59,8 @@ def likeness_to_good_documents(spark: SparkSession, tables: str) -> DataFrame:
     Low values of ``difference`` read like the good ones.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target"))
-    return language_model.cross_entropy_difference(docs.join(good.distinct(), "doc_id", "left"))
+    good = read_table(spark, tables, "labels").where("quality = 1")
+    return language_model.cross_entropy_difference(with_mark(docs, good, "in_target"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

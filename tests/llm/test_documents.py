@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64
 
 import corpus_pipeline
-from tagsmith.llm import language_model, queries, repetition, sharding, subword_classifier, toxicity, url_templates, winnowing
+from tagsmith.llm import labelled, language_model, queries, repetition, sharding, subword_classifier, toxicity, url_templates, winnowing
 from tagsmith.llm.url_templates import UrlRule
 from tests.llm.rows import odd_documents, prose
 
@@ -199,6 +199,16 @@ def test_losses_equal_those_counted_by_hand(spark, frequent):
             assert found[i].n_tokens == len(words[i])
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_marks_equal_membership(spark, monkeypatch, most):
+    monkeypatch.setattr(labelled, "MOST_BITMAPS", most)
+    chosen = {0, 1, 7, 8, 32_767, 32_768, 32_769, 100_000, 10**12, -5, -40_000}
+    docs = [(i,) for i in [*chosen, None, 2, 9, 32_770, 32_766, 99_999, 10**12 + 1, -6, -32_768]]
+    ids = spark.createDataFrame([(i,) for i in [*chosen, *chosen, None]], "doc_id long")
+    found = labelled.with_mark(spark.createDataFrame(docs, "doc_id long"), ids, "chosen").collect()
+    assert len(found) == len(docs) and {r.doc_id for r in found if r.chosen} == chosen
+
+
 def test_url_rules_and_templates(spark):
     # page addresses made up for the test
     urls = ["http://A.Example.ORG/en/1x?q#f", "https://example.org", None, "no address", "x://com/fr/1://y", "x://notcom/fr/2", "http://shop.com/de/9"]
