@@ -9,6 +9,7 @@ from tagsmith.operators.catalog_checks import catalog_problems, hierarchy_paths
 from tagsmith.schemas import TAG_CATALOG
 from tagsmith.session import new_work_dir
 from tagsmith.sources.descriptor import SourceResolver
+from tagsmith.sources.jdbc import overwrite_jdbc_table
 from tagsmith.sources.tables import read_catalog
 from tagsmith.sources.versioned import VersionedFolder
 
@@ -65,6 +66,13 @@ def backup_table(df: DataFrame, backup_root: str) -> str:
     return VersionedFolder(df.sparkSession, backup_root).write(df)
 
 
+def backup_catalog_to_database(
+    spark: SparkSession, root: str, url: str, table: str, properties: dict[str, str], writer=overwrite_jdbc_table
+) -> None:
+    """Replace the rows of a relational backup table with the whole catalog; its definition is kept."""
+    writer(read_catalog(spark, root), url, table, properties)
+
+
 def catalog_table_backup(spark: SparkSession, root: str, backup_root: str | None = None) -> DataFrame:
     """Copy the whole catalog into a backup table, replacing what it held; returns the backup."""
     backup_root = backup_root or new_work_dir(spark, "catalog_backup")

@@ -9,6 +9,8 @@ kept, in the order written, so the scan reads just those columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagsmith.operators.catalog import Descriptor
@@ -24,9 +26,17 @@ class SourceError(ValueError):
 
 
 class SourceResolver:
-    def __init__(self, spark: SparkSession, snapshot_root: str | None = None):
+    """Reads the sources that descriptors name; ``keep`` may narrow each one, given its descriptor and rows."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        snapshot_root: str | None = None,
+        keep: Callable[[Descriptor, DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.snapshot_root = snapshot_root
+        self.keep = keep or (lambda descriptor, rows: rows)
 
     def read(self, d: Descriptor, extra_fields=()) -> DataFrame:
         """The descriptor's fields of its source, in order, then ``extra_fields`` not already listed."""
@@ -49,4 +59,4 @@ class SourceResolver:
         missing = [f for f in fields if f not in df.columns]
         if missing:
             raise SourceError(f"family {d.family_id}: {d.es_index} has no field {', '.join(missing)}")
-        return df.select(*fields)
+        return self.keep(d, df).select(*fields)

@@ -26,14 +26,14 @@ from tagsmith.streaming.orders import (
 )
 
 
-def _order_files(root: str) -> str:
+def order_files(root: str) -> str:
     # The braces make the order table a pattern, which a stream reads as one file or as a folder.
     return f"{root.rstrip('/')}/{{{table_path('', 'shop_orders').lstrip('/')}}}"
 
 
 def _stream(spark, root, source, work_root, max_files_per_trigger) -> FeatureLog:
     return stream_orders_into_features(
-        spark, source or _order_files(root), work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger
+        spark, source or order_files(root), work_root or new_work_dir(spark, "order_stream"), max_files_per_trigger
     )
 
 
@@ -88,5 +88,5 @@ def profile_stream_upsert(
         store.write_merged(store_with_stream_tags(store, features, catalog, as_of, tz))
         features.unpersist()
 
-    stream_member_features(spark, source or _order_files(root), work_root, upsert, max_files_per_trigger)
+    stream_member_features(spark, source or order_files(root), work_root, upsert, max_files_per_trigger)
     return store.read().select("user_id", "tags_id")

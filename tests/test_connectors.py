@@ -2,7 +2,9 @@
 
 import pytest
 
+from tagsmith import cli
 from tagsmith.operators.catalog import Descriptor
+from tagsmith.plans import catalog_jobs, source_jobs
 from tagsmith.sources.descriptor import SourceError, SourceResolver
 from tagsmith.sources.documents import index_read_options, index_upsert_options
 from tagsmith.sources.jdbc import read_jdbc_table
@@ -42,3 +44,68 @@ def test_descriptor_resolution_reads_only_the_named_fields(spark, data_dir):
 def test_several_nodes_are_passed_on_whole():
     options = index_read_options("h1:9200,h2:9201", "members")
     assert options["es.nodes"] == "h1:9200,h2:9201" and "es.port" not in options
+
+
+class StandInDatabase:
+    """Takes the place of ``spark.read``: keeps the options it is given and returns a fixed table."""
+
+    def __init__(self, table):
+        self.table, self.options = table, {}
+
+    @property
+    def read(self):
+        return self
+
+    def format(self, name):
+        assert name == "jdbc"
+        return self
+
+    def option(self, name, value):
+        self.options[name] = value
+        return self
+
+    def load(self):
+        return self.table
+
+
+def test_the_database_selects_the_family(spark, data_dir, monkeypatch):
+    monkeypatch.setenv("SHOP_DB_PASSWORD", "made-up")  # no real credential
+    database = StandInDatabase(spark.read.parquet(f"{data_dir}/sf0.001/tag_catalog.parquet").where("id = 4 OR pid = 4"))
+    found = cli.catalog_over_jdbc(database, "jdbc:none://host/db", "tags", "shop", "SHOP_DB_PASSWORD", 4)
+    assert database.options["query"].endswith("FROM tags WHERE id = 4 OR pid = 4") and "dbtable" not in database.options
+    assert (database.options["user"], database.options["password"]) == ("shop", "made-up")
+    assert cli.run_entry(spark, f"{data_dir}/sf0.001", 4, catalog=found)
+
+
+def test_a_whole_catalog_is_read_in_ranges(spark, data_dir):
+    database = StandInDatabase(spark.read.parquet(f"{data_dir}/sf0.001/tag_catalog.parquet"))
+    ranges = cli._parser().parse_args(["--family", "4", "--tables", "t", "--catalog-ranges", "1:99:3"]).catalog_ranges
+    assert cli.catalog_over_jdbc(database, "jdbc:none://host/db", "tags", None, None, 4, ranges).count() == 57
+    kept = {name: database.options[name] for name in ("dbtable", "partitionColumn", "lowerBound", "upperBound", "numPartitions")}
+    assert list(kept.values()) == ["tags", "id", "1", "99", "3"]
+
+
+def test_profiles_go_to_the_cluster_of_the_descriptor_under_its_field_names(spark, data_dir, monkeypatch):
+    root, opened, sent = f"{data_dir}/sf0.001", [], []
+    descriptor = catalog_jobs.decode_descriptors(spark, root).where("family_id = 4").first()
+
+    def read(spark, nodes, index, fields, schema):
+        opened.append((nodes, index, fields))
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr("tagsmith.sources.documents.read_index", read)
+    monkeypatch.setattr("tagsmith.sources.documents.upsert_index", lambda df, *target: sent.append((df.columns, target)))
+    names = ["--store-index", "profiles", "--store-fields", "user_id=userId,tags_id=tagsId"]
+    assert cli.main(["--family", "4", "--tables", root, *names], spark=spark) == 0
+    assert opened[0] == (descriptor.es_nodes, "profiles", ["userId", "tagsId", "updated_at"])
+    assert sent == [(["userId", "tagsId"], (descriptor.es_nodes, "profiles", "userId"))]
+
+
+def test_copies_and_backups_go_to_the_given_writer(spark, data_dir):
+    root, kept = f"{data_dir}/sf0.001", []
+    source_jobs.copy_members_to_index(spark, root, "host:9200", "members-copy", lambda df, *target: kept.append((df, target)))
+    catalog_jobs.backup_catalog_to_database(spark, root, "jdbc:none://host/db", "tags_backup", {}, lambda df, *target: kept.append((df, target)))
+    (members, index), (catalog, table) = kept
+    assert index == ("host:9200", "members-copy", "username") and table == ("jdbc:none://host/db", "tags_backup", {})
+    assert members.count() == members.select("username").distinct().count() == source_jobs.index_copy_upsert(spark, root).count()
+    assert catalog.count() == 57
