@@ -30,7 +30,7 @@ from tagsmith.llm.textbatch import find_words, hash_spans, mix, text_slices, utf
 # Added to every scaled count, in observations.
 PRIOR = 0.5
 # N-grams that are counted before the shuffle, and the documents, about, that they are found in.
-FREQUENT = 200_000
+FREQUENT = 400_000
 SAMPLE_DOCUMENTS = 20_000
 
 MODELS = ("target", "background")
