@@ -11,6 +11,8 @@ the target.
 
 N-grams meet the documents that hold them in one shuffle, where they are counted and scored
 at once, so what is gathered grows with the corpus and no task or driver needs a whole model.
+A document starts from the loss of n-grams that no other document holds, so of that shuffle
+only n-grams that others hold too go on to the sum of each document.
 Frequent n-grams would make large groups there. They are counted before it, and every task
 gets their counts.
 """
@@ -145,21 +147,23 @@ def cross_entropy_difference(docs: DataFrame, frequent: int = FREQUENT) -> DataF
     mass = max(sizes["target"], 1)
     scale = {"target": 1.0, "background": sizes["target"] / max(sizes["background"], 1)}
     constant = float(np.log(mass * (1 + PRIOR)))
+    unseen = constant - float(np.log(PRIOR))
 
-    def of_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 ngram, text = _ngrams(part)
                 n_tokens = np.bincount(text, minlength=part.num_rows) // 2
                 ngram, text, n = _counted_by_text(ngram, text)
                 place, there = ahead.places(ngram)
+                others = unseen * np.bincount(text[~there], n[~there], part.num_rows)
                 place, text, n = place[there], text[there], n[there]
                 own = {"target": n * _in_target(part)[text], "background": n}
                 losses = []
                 for name in MODELS:
                     count = getattr(ahead, name)[place] - own[name]
                     loss = n * (constant - np.log(scale[name] * count + PRIOR))
-                    losses.append(np.bincount(text, loss, part.num_rows).astype(float))
+                    losses.append(np.bincount(text, loss, part.num_rows) + others)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n_tokens), *map(pa.array, losses)], ["doc_id", "n_tokens", *MODELS])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,13 +180,16 @@ def cross_entropy_difference(docs: DataFrame, frequent: int = FREQUENT) -> DataF
     n = F.shiftright("held", 1)
     own = {"target": n * (F.col("held") % 2), "background": n}
 
-    def loss(name: str) -> Column:
-        count = F.sum(own[name]).over(Window.partitionBy("ngram")) - own[name]
-        return n * (F.lit(constant) - F.log(count * scale[name] + PRIOR))
+    def elsewhere(name: str) -> Column:
+        return F.sum(own[name]).over(Window.partitionBy("ngram")) - own[name]
 
-    known = docs.mapInArrow(of_frequent, f"doc_id {kind}, n_tokens long, target double, background double")
+    def correction(name: str) -> Column:
+        return n * (F.lit(float(np.log(PRIOR))) - F.log(F.col(f"{name}_elsewhere") * scale[name] + PRIOR))
+
+    known = docs.mapInArrow(known_at_once, f"doc_id {kind}, n_tokens long, target double, background double")
     met = docs.mapInArrow(rare, f"ngram long, doc_id {kind}, held long")
-    met = met.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), *[loss(name).alias(name) for name in MODELS])
+    met = met.select("doc_id", "held", *[elsewhere(name).alias(f"{name}_elsewhere") for name in MODELS]).where("background_elsewhere > 0")
+    met = met.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), *[correction(name).alias(name) for name in MODELS])
     # summed apart first: the rows of rare n-grams are many for each document
     both = known.unionAll(met.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", *MODELS)]))
     n_ngrams = F.greatest(2 * F.sum("n_tokens"), F.lit(1))
