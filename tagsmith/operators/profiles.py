@@ -60,7 +60,10 @@ def merge_store(
     run_time=None,
     rewrite_holders: bool = True,
 ) -> DataFrame:
-    """The whole store after merging ``assignments`` (user_id, tag_id) into ``stored``.
+    """The whole store after merging ``assignments`` into ``stored``.
+
+    An assignment is a user_id with one ``tag_id``, or with an array ``tag_ids``; null tags
+    count for nothing.
 
     Under ``replace_family``, ``rewrite_holders`` also rewrites stored users that hold one
     of the family's ids but have no assignment row (their old tag is removed).
@@ -76,13 +79,14 @@ def merge_store(
 
     null_text = F.lit(None).cast("string")
     null_ts = F.lit(None).cast("timestamp")
-    null_tag = F.lit(None).cast("bigint")
+    no_tags = F.lit(None).cast("array<bigint>")
+    given = F.col("tag_ids") if "tag_ids" in assignments.columns else F.array("tag_id")
     stored_rows = stored.select(
         "user_id",
         F.col("tags_id").alias("s_text"),
         F.col("updated_at").alias("s_updated"),
         F.lit(True).alias("s_present"),
-        null_tag.alias("tag"),
+        no_tags.alias("tags"),
         F.lit(False).alias("a_present"),
     )
     assignment_rows = assignments.where(F.col("user_id").isNotNull()).select(
@@ -90,7 +94,7 @@ def merge_store(
         null_text.alias("s_text"),
         null_ts.alias("s_updated"),
         F.lit(False).alias("s_present"),
-        F.col("tag_id").alias("tag"),
+        given.cast("array<bigint>").alias("tags"),
         F.lit(True).alias("a_present"),
     )
     grouped = (
@@ -101,8 +105,10 @@ def merge_store(
             F.max("s_updated").alias("s_updated"),
             F.max("s_present").alias("s_present"),
             F.max("a_present").alias("a_present"),
-            F.sort_array(F.collect_set("tag")).alias("new_tags"),
+            F.flatten(F.collect_set("tags")).alias("new_tags"),
         )
+        # distinct, without nulls
+        .withColumn("new_tags", F.sort_array(F.array_except("new_tags", F.array(F.lit(None).cast("bigint")))))
     )
     ids, valid = parse_tag_text(F.col("s_text"))
     new = F.col("new_tags")

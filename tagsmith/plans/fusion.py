@@ -2,14 +2,17 @@
 
 Every built-in model turns a user into one feature value and matches it to rules by
 equality or by an inclusive range. Families over the same source and key are therefore
-computed together: the source is scanned once, each user becomes one row per family
-(unpivoted from the same scan, or from one aggregate per user for event sources), and a
-single broadcast hash join keyed on the family id checks the family's own condition:
+computed together: the source is scanned once (event sources are aggregated once per
+user), and every family's value is checked by the family's own condition:
 
 * ``eq``: the text feature equals the rule text (exact and preference families);
 * ``text_range``: low <= text feature <= high, compared as text (date bands);
 * ``num_range``: low <= number feature <= high (recency bands).
 
+A family run needs each user's tags only, so there a user stays one row. Where a result
+names the family of a tag, each user becomes one row per family, and a single join keyed on
+the family id matches them all.
+
 Unmatched rows keep a null tag for equality families and are dropped for range families,
 as each model does on its own. For order sources both the latest time and the most used
 value come from one aggregation per member whose buffers (a maximum and a small map of
@@ -78,49 +81,39 @@ def rule_table(catalog: DataFrame, families: list[Family]) -> DataFrame:
     return out
 
 
-def _feature_struct(family_id: int, text=None, num=None):
-    return F.struct(
-        F.lit(family_id).cast("bigint").alias("family_id"),
-        (text if text is not None else F.lit(None)).cast("string").alias("text"),
-        (num if num is not None else F.lit(None)).cast("bigint").alias("num"),
-    )
+def _value(family: Family) -> str:
+    return f"value_{family.family_id}"
 
 
 def _row_features(source: DataFrame, key: str, families, fields) -> DataFrame:
-    structs = []
+    values = []
     for fam in families:
         col = F.col(fields[fam.family_id])
-        text = birth_key(col) if isinstance(fam.model, DateBandModel) else col
-        structs.append(_feature_struct(fam.family_id, text=text))
-    return source.select(F.col(key).alias("user_id"), F.explode(F.array(*structs)).alias("f"))
+        values.append((birth_key(col) if isinstance(fam.model, DateBandModel) else col).alias(_value(fam)))
+    return source.select(F.col(key).cast("bigint").alias("user_id"), *values)
 
 
 def _event_features(source: DataFrame, key: str, families, fields) -> DataFrame:
-    aggs = []
+    aggs, values = [], []
     for fam in families:
-        name = f"a{fam.family_id}"
+        field, name = F.col(fields[fam.family_id]), _value(fam)
         if isinstance(fam.model, RecencyModel):
-            aggs.append(F.max(fields[fam.family_id]).alias(name))
+            aggs.append(F.max(field).alias(name))
+            days = days_since(fam.model.as_of, epoch_local_date(F.col(name), fam.model.tz))
+            values.append(days.cast("bigint").alias(name))
         else:
-            aggs.append(F.mode(F.col(fields[fam.family_id]), deterministic=True).alias(name))
+            aggs.append(F.mode(field, deterministic=True).alias(name))
+            values.append(F.col(name))
     per_user = source.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("user_id")).agg(*aggs)
-    structs = []
-    for fam in families:
-        value = F.col(f"a{fam.family_id}")
-        if isinstance(fam.model, RecencyModel):
-            days = days_since(fam.model.as_of, epoch_local_date(value, fam.model.tz))
-            structs.append(_feature_struct(fam.family_id, num=days))
-        else:
-            structs.append(_feature_struct(fam.family_id, text=value))
-    return per_user.select("user_id", F.explode(F.array(*structs)).alias("f"))
+    return per_user.select(F.col("user_id").cast("bigint").alias("user_id"), *values)
 
 
-def feature_rows(
+def user_features(
     families: list[Family],
     descriptors: dict[int, Descriptor],
     resolver: SourceResolver,
 ) -> DataFrame | None:
-    """(family_id, user_id, text, num): one feature row per user and family, from one scan.
+    """One row per user with a column ``value_<family id>`` for every family, from one scan.
 
     Returns None when the families cannot be planned together (a custom model, mixed row
     and event models, or a non-text feature).
@@ -142,10 +135,30 @@ def feature_rows(
     if any(not isinstance(source.schema[c].dataType, StringType) for c in text_fields):
         return None
     build = _row_features if row_level else _event_features
-    return build(source, key, families, fields).select(
-        "f.family_id", F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("f.text").alias("text"), F.col("f.num").alias("num"),
-    )
+    return build(source, key, families, fields)
+
+
+def feature_rows(
+    families: list[Family],
+    descriptors: dict[int, Descriptor],
+    resolver: SourceResolver,
+) -> DataFrame | None:
+    """(family_id, user_id, text, num): the values of :func:`user_features`, a row for each."""
+    users = user_features(families, descriptors, resolver)
+    if users is None:
+        return None
+    structs = []
+    for fam in families:
+        value, numeric = F.col(_value(fam)), _kind(fam) == "num_range"
+        structs.append(
+            F.struct(
+                F.lit(fam.family_id).cast("bigint").alias("family_id"),
+                (F.lit(None) if numeric else value).cast("string").alias("text"),
+                (value if numeric else F.lit(None)).cast("bigint").alias("num"),
+            )
+        )
+    rows = users.select("user_id", F.explode(F.array(*structs)).alias("f"))
+    return rows.select("f.family_id", "user_id", "f.text", "f.num")
 
 
 def _match_condition():
@@ -157,9 +170,18 @@ def _match_condition():
     )
 
 
-def tagged_feature_rows(catalog: DataFrame, families: list[Family], features: DataFrame) -> DataFrame:
-    """The feature rows that match at least one rule of their family, each once (a semi join)."""
-    return features.join(rule_table(catalog, families), _match_condition(), "left_semi")
+def count_tagged(catalog: DataFrame, families: list[Family], features: DataFrame) -> DataFrame:
+    """(family_id, users_in, users_tagged): feature rows of each family, and those that match a rule.
+
+    Users are counted by value first, so rules meet each distinct value once.
+    """
+    value = ["family_id", "text", "num"]
+    values = features.groupBy(*value).agg(F.count(F.lit(1)).alias("users"))
+    met = values.join(rule_table(catalog, families), _match_condition(), "left")
+    # overlapping rules repeat a value
+    once = met.groupBy(*value).agg(F.max("users").alias("users"), F.count("r_tag").alias("rules"))
+    tagged = F.when(F.col("rules") > 0, F.col("users")).otherwise(0)
+    return once.groupBy("family_id").agg(F.sum("users").alias("users_in"), F.sum(tagged).alias("users_tagged"))
 
 
 def match_feature_rows(
@@ -189,3 +211,34 @@ def fused_assignments(
     if features is None:
         return None
     return match_feature_rows(catalog, families, features)
+
+
+def fused_tag_sets(
+    catalog: DataFrame,
+    families: list[Family],
+    descriptors: dict[int, Descriptor],
+    resolver: SourceResolver,
+) -> DataFrame | None:
+    """(user_id, tag_ids): the tags of :func:`fused_assignments` without a row for each family.
+
+    A user stays one row through a join for every family; only rules that overlap or repeat
+    add rows. Families without a match leave nulls in the array.
+    """
+    users = user_features(families, descriptors, resolver)
+    if users is None:
+        return None
+    tags = []
+    for fam in families:
+        kind, value, tag = _kind(fam), F.col(_value(fam)), f"tag_{fam.family_id}"
+        rules = family_rules(catalog, fam.family_id)
+        if kind == "eq":
+            rules = rules.select(F.col("tag_id").alias(tag), "rule")
+            users = users.join(rules, value == F.col("rule"), "left").drop("rule")
+        else:
+            bands = text_bands(rules) if kind == "text_range" else integer_bands(rules)
+            bands = bands.select(F.col("tag_id").alias(tag), "low", "high")
+            users = users.join(bands, value.between(F.col("low"), F.col("high")), "left").drop("low", "high")
+        tags.append(F.col(tag))
+    if all(_kind(fam) != "eq" for fam in families):  # such families have no row for users without a match
+        users = users.where(F.coalesce(*tags).isNotNull())
+    return users.select("user_id", F.array(*tags).alias("tag_ids"))

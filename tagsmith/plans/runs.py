@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagsmith.operators.catalog import Descriptor, family_descriptors, family_rules, family_tag_ids
 from tagsmith.operators.profiles import merge_store
-from tagsmith.plans.fusion import fused_assignments
+from tagsmith.plans.fusion import fused_assignments, fused_tag_sets
 from tagsmith.plans.models import Family
 from tagsmith.schemas import FLAGGED_STORE, PROFILE_STORE
 from tagsmith.sources.descriptor import SourceResolver
@@ -54,20 +54,15 @@ def _tagged(family_id: int, assignments: DataFrame) -> DataFrame:
     )
 
 
-def family_assignments(
+def _planned(
     catalog: DataFrame,
     families: list[Family],
     resolver: SourceResolver,
-    descriptors: dict[int, Descriptor] | None = None,
+    descriptors: dict[int, Descriptor] | None,
+    fuse: Callable[..., DataFrame | None],
+    single: Callable[[int, DataFrame], DataFrame],
 ) -> DataFrame:
-    """(family_id, user_id, tag_id) of all ``families``.
-
-    Sources come from the families' catalog descriptors unless ``descriptors`` are given.
-    Every descriptor is decoded and checked before any source is read, so a bad catalog
-    fails the run before it costs anything. Families reading the same source with the same
-    key are planned together (see :mod:`tagsmith.plans.fusion`): one scan, at most one
-    aggregation and one broadcast join for all of them.
-    """
+    """The union of what ``fuse`` gives for families of one source and ``single`` for one family's assignments."""
     if descriptors is None:
         descriptors = family_descriptors(catalog, [f.family_id for f in families])
     groups: dict[tuple, list[Family]] = {}
@@ -77,19 +72,52 @@ def family_assignments(
 
     parts = []
     for fams in groups.values():
-        fused = fused_assignments(catalog, fams, descriptors, resolver) if len(fams) > 1 else None
+        fused = fuse(catalog, fams, descriptors, resolver) if len(fams) > 1 else None
         if fused is not None:
             parts.append(fused)
             continue
         for fam in fams:
             source = resolver.read(descriptors[fam.family_id], fam.extra_fields)
-            parts.append(_tagged(fam.family_id, fam.model(source, family_rules(catalog, fam.family_id))))
+            parts.append(single(fam.family_id, fam.model(source, family_rules(catalog, fam.family_id))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def family_assignments(
+    catalog: DataFrame,
+    families: list[Family],
+    resolver: SourceResolver,
+    descriptors: dict[int, Descriptor] | None = None,
+) -> DataFrame:
+    """(family_id, user_id, tag_id) of all ``families``.
+
+    Sources come from the families' catalog descriptors unless ``descriptors`` are given.
+    Every descriptor is decoded and checked before any source is read, so a bad catalog
+    fails the run before it costs anything. Families reading the same source with the same
+    key are planned together (see :mod:`tagsmith.plans.fusion`).
+    """
+    return _planned(catalog, families, resolver, descriptors, fused_assignments, _tagged)
+
+
+def family_tag_sets(
+    catalog: DataFrame,
+    families: list[Family],
+    resolver: SourceResolver,
+    descriptors: dict[int, Descriptor] | None = None,
+) -> DataFrame:
+    """(user_id, tag_ids): the same assignments for a merge, which need not know the families.
+
+    A user has about one row for each source.
+    """
+
+    def single(family_id: int, assignments: DataFrame) -> DataFrame:
+        return _tagged(family_id, assignments).select("user_id", F.array("tag_id").alias("tag_ids"))
+
+    return _planned(catalog, families, resolver, descriptors, fused_tag_sets, single)
+
+
 def run_families(
     spark: SparkSession,
     catalog: DataFrame,
@@ -107,7 +135,7 @@ def run_families(
     abandoned = tuple(store.unfinished())
     if abandoned:
         log.warning("earlier run left uncommitted store versions %s; redoing from the last committed one", abandoned)
-    assignments = family_assignments(catalog, families, resolver)
+    assignments = family_tag_sets(catalog, families, resolver)
     replaced = family_tag_ids(catalog, [f.family_id for f in families]) if policy == "replace_family" else None
     merged = merge_store(store.read(), assignments, policy, replaced)
     store_path = store.write_merged(merged)
