@@ -140,6 +140,58 @@ def test_repeated_passages_fail_and_one_repeated_title_does_not():
     assert found["kept"].tolist() == [False, True]
 
 
+def test_repeated_shares_equal_those_counted_by_hand():
+    title, body = "A title of five words", prose(6, 80)
+    texts = [t or "" for _, t, *_ in odd_documents() if len(t or "") < 10_000]
+    texts += [f"{title}\n{body}\n{title}", f"{body} {prose(7, 30)} {body}", "la " * 60, f"{prose(8, 9)}\n" * 8, "été là " * 20 + body]
+    found = repetition.measure(pa.array(texts), repetition.MAX_REPEATED_SHARE, repetition.MAX_REPEATED_LINE_SHARE)
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        total = max(1, sum(map(len, words)))
+        shares = {}
+        for n in repetition.MAX_REPEATED_SHARE:
+            grams = [tuple(words[j : j + n]) for j in range(len(words) - n + 1)]
+            inside = {k for j, gram in enumerate(grams) if gram in grams[:j] for k in range(j, j + n)}
+            shares[n] = sum(len(words[k]) for k in inside) / total
+        lines = text.split("\n")
+        again = [line for j, line in enumerate(lines) if line in lines[:j]]
+        line_share = sum(len(w) for line in again for w in re.findall(r"[^\x20\x09-\x0D]+", line)) / total
+        assert found["repeated_share"][i] == pytest.approx(max(shares.values()))
+        assert found["repeated_line_share"][i] == pytest.approx(line_share)
+        over = line_share > repetition.MAX_REPEATED_LINE_SHARE or any(shares[n] > x for n, x in repetition.MAX_REPEATED_SHARE.items())
+        assert found["kept"][i] == (not over and not found["base_failed"][i])
+
+
+def subword_features(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    plain = re.sub(r"[\x09-\x0D]", " ", text).encode()
+    grams = [plain[i : i + n] for n in (3, 4) for i in range(len(plain) - n + 1)]
+    repeats = [("again",) for a, b in zip(words, words[1:]) if a == b]
+    return [("word", w) for w in words] + [("gram", g) for g in grams if b" " not in g[1:-1]] + repeats
+
+
+def toxicity_features(text):
+    words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[A-Za-z\x80-\U0010FFFF]+", text)]
+    stems = [("stem", w.encode()[:n]) for w in words for n in (4, 5)]
+    return [("word", w) for w in words] + stems + [("pair", *p) for p in zip(words, words[1:])] + [("skip", *p) for p in zip(words, words[2:])]
+
+
+@pytest.mark.parametrize(("model", "by_hand"), [(subword_classifier, subword_features), (toxicity, toxicity_features)])
+def test_texts_have_the_features_listed_by_hand(model, by_hand):
+    texts = ["", "Zoë’s café  costs 12€\n\n漢字かな交じり文 🙂", None, "a", "no no NO no", "ab", " the river\tthe\n", "one two three one two", "é"]
+    numbers, bounds = model.text_features(pa.array(texts))
+    known = {}
+    for text, a, b in zip(texts, bounds, bounds[1:]):
+        expected, found = Counter(by_hand(text or "")), Counter(numbers[a:b].tolist())
+        assert sorted(expected.values()) == sorted(found.values())
+        alone, _ = model.text_features(pa.array([text], pa.string()))
+        assert Counter(alone.tolist()) == found  # neighbours in a batch add nothing
+        known[text] = set(expected), set(found)
+    for names, ids in known.values():
+        for other_names, other_ids in known.values():
+            assert len(names & other_names) == len(ids & other_ids)
+
+
 @pytest.mark.parametrize(("query", "label"), [(queries.document_quality, "quality"), (queries.document_toxicity, "toxic")])
 def test_held_out_documents_are_told_apart(spark, data_dir, query, label):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
