@@ -1,5 +1,7 @@
 """Features and matchers on small tables built here, with odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tagsmith.operators.features import (
     top_payment,
     top_payment_code,
 )
-from tagsmith.operators.matching import MissingRule, match_exact, match_range, require_rules
+from tagsmith.operators.matching import MissingRule, match_exact, match_many_ranges, match_range, require_rules
 from tagsmith.plans.models import date_band_model, exact_model
 
 RECENCY_RULES = [(24, "0-7"), (25, "8-14"), (26, "15-30"), (27, "31-60"), (28, "61-900")]
@@ -55,6 +57,28 @@ def test_overlapping_bands_give_every_match(spark):
     assert sorted(map(tuple, tags.collect())) == [(1, 1), (1, 2)]
 
 
+def test_many_overlapping_bands_match_as_comparing_each_does(spark):
+    draw = random.Random(5)
+    starts = [draw.randint(-50_000, 50_000) for _ in range(10_000)]
+    bands = spark.createDataFrame(
+        [(i, low, low + draw.choice((-1, 0, 1, 30, 5_000))) for i, low in enumerate(starts)], "tag_id bigint, low bigint, high bigint"
+    )
+    feats = spark.createDataFrame([(i, draw.randint(-60_000, 60_000)) for i in range(500)], "user_id bigint, value int")
+    found, expected = (sorted(map(tuple, match(feats, bands).collect())) for match in (match_many_ranges, match_range))
+    assert found == expected and len(found) > 10_000
+
+
+def test_many_ranges_reach_the_ends_of_the_numbers(spark):
+    least, most = -(1 << 63), (1 << 63) - 1
+    edges = (None, least, least + 1, -1, 0, 1, most - 1, most)
+    feats = spark.createDataFrame(list(enumerate(edges)), "user_id bigint, value bigint")
+    pairs = [(low, high) for low in edges for high in edges]
+    bands = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "tag_id bigint, low bigint, high bigint")
+    found, expected = (sorted(map(tuple, match(feats, bands).collect())) for match in (match_many_ranges, match_range))
+    assert found == expected
+    assert match_many_ranges(feats, bands.limit(0)).count() == match_many_ranges(feats.limit(0), bands).count() == 0
+
+
 def test_exact_match_null_unknown_and_repeated_rules(spark):
     users = spark.createDataFrame(
         [(1, "1"), (2, " 1"), (3, None), (4, "9"), (5, "2")], "id bigint, gender string"
