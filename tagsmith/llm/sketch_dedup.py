@@ -11,9 +11,10 @@ on the full sets.
 Large groups of copies are never paired off: documents with equal sets count once, and the
 members of a band's bucket are compared with two members of it only, which settles a bucket
 of up to three. Documents of buckets that still span several groups are dealt anew by
-longer, randomly drawn bands, which put the most alike together, until that joins no more
-groups. What is then still unsettled goes through an exact join: two sets that overlap
-enough share one of their rarest shingles, so only documents that do are compared.
+longer, randomly drawn bands, which put the most alike together, as long as that joins many
+of them. What is then still unsettled goes through an exact join, which misses no link: two
+sets that overlap enough share one of their rarest shingles, so only documents that do are
+compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from tagsmith.session import stored
 SHINGLE_WORDS = 5
 # Documents with the same shingle that one task compares with as many others.
 BLOCK_DOCUMENTS = 2000
+# Unsettled documents are dealt again while that gives a link for one in so many of them.
+DOCUMENTS_A_LINK = 20
 
 
 @dataclass(frozen=True)
@@ -172,15 +175,19 @@ def _long_bands(documents: DataFrame, settings: SketchSettings, draw: int) -> Da
     return documents.select("node", "component", "registers").mapInArrow(run, "node long, component long, key long")
 
 
+def _with_ends(placed: DataFrame, document: str | Column) -> DataFrame:
+    """``placed`` with the least (``first``) and the greatest (``last``) ``document`` of each row's key."""
+    of_key = Window.partitionBy("key")
+    return placed.withColumns({"first": F.min(document).over(of_key), "last": F.max(document).over(of_key)})
+
+
 def _pairs_with_ends(placed: DataFrame, order: Column) -> DataFrame:
     """Pairs (a, b) of each key's documents with its first and last one by ``order``.
 
     ``placed`` has key, node and component; pairs within a component are left out.
     """
-    document = F.struct(order.alias("order"), "node", "component")
-    ends = placed.groupBy("key").agg(F.min(document).alias("first"), F.max(document).alias("last"))
-    ends = ends.where("first.node != last.node").select("key", F.explode(F.array("first", "last")).alias("end"))
-    met = placed.join(ends, "key").where("component != end.component")
+    ends = _with_ends(placed, F.struct(order.alias("order"), "node", "component"))
+    met = ends.select("node", "component", F.explode(F.array("first", "last")).alias("end")).where("component != end.component")
     return met.select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b")).distinct()
 
 
@@ -234,11 +241,11 @@ def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, percent: int)
     """
     sets = _full_sets(docs, unsettled.select(F.col("node").alias("doc_id")))
     held = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1")
     of_node = Window.partitionBy("node")
     # shingles that no other set has come first and match nothing
     place = F.col("n") - F.count(F.lit(1)).over(of_node) + F.row_number().over(of_node.orderBy("holders", "shingle"))
-    placed = held.join(shared, "shingle").withColumn("place", place)
+    placed = shared.withColumn("place", place)
     placed = placed.where(f"place <= n - ({percent} * n + 99) div 100 + 1").join(unsettled, "node")
     placed = stored(placed.withColumn("blocks", F.expr(f"(holders - 1) div {BLOCK_DOCUMENTS}")), "rare-shingles")
 
@@ -288,8 +295,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     firsts = stored(full.groupBy(*identity).agg(F.min("doc_id").alias("first")), "distinct-sets")
     distinct = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     in_bands = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    crowded = in_bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = stored(in_bands.join(crowded, "key"), "band-members")
+    members = stored(_with_ends(in_bands, "node").where("first < last"), "band-members")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The links (a, b) between components that ``pairs`` of documents give."""
@@ -306,24 +312,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
         return stored(found.select("node", F.coalesce("into", "component").alias("component")), "components")
 
     joined = members.select("node").distinct().withColumn("component", F.col("node"))
-    links = linked(_pairs_with_ends(members.join(joined, "node"), F.col("node")))
+    met = members.select("node", F.explode(F.array("first", "last")).alias("end")).where("node != end")
+    links = linked(met.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
     # a bucket's first and last document have now met all others of it
-    ends = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = stored(members.join(ends, "key").where("node != first AND node != last").select("key", "node"), "inner-members")
-    draw = 0
+    inner = members.where("node != first AND node != last").select("key", "node")
+    registers = sketched.select(F.col("doc_id").alias("node"), "registers")
+    draw, found, dealt = 0, links.count(), 0
     while True:
-        if not links.isEmpty():
+        if found:
             joined = united(links)
-        elif draw:
+        spans = _with_ends(inner.join(joined, "node"), "component")
+        unsettled = stored(spans.where("first < last").select("node", "component").distinct(), "unsettled")
+        if draw and DOCUMENTS_A_LINK * found <= dealt:
             break
         draw += 1
-        placed = members.join(joined, "node")
-        spans = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        unsettled = placed.join(spans.where("least < most").select("key"), "key", "left_semi")
-        unsettled = stored(unsettled.select("node", "component").distinct(), "unsettled")
-        registers = sketched.select(F.col("doc_id").alias("node"), "registers")
-        dealt = _long_bands(unsettled.join(registers, "node"), settings, draw)
-        links = linked(_pairs_with_ends(dealt, F.xxhash64("node", F.lit(draw))))
+        placed = _long_bands(unsettled.join(registers, "node"), settings, draw)
+        links = linked(_pairs_with_ends(placed, F.xxhash64("node", F.lit(draw))))
+        found, dealt = links.count(), unsettled.count()
     links = linked(_pairs_by_rare_shingles(unsettled, docs, percent))
     if not links.isEmpty():
         joined = united(links)

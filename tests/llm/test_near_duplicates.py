@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from tagsmith.llm import sketch_dedup
 from tagsmith.llm.sketch_dedup import SetSketcher, SketchSettings, estimate_overlap, near_duplicates
 from tests.llm.rows import odd_documents
 
@@ -60,6 +61,25 @@ def test_pairs_inside_a_family_just_below_the_limit(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 200 else i for i in texts}
 
 
+def counted(monkeypatch, name):
+    """The calls of a function of the module, as a list that grows with each."""
+    calls, real = [], getattr(sketch_dedup, name)
+    monkeypatch.setattr(sketch_dedup, name, lambda *given: calls.append(name) or real(*given))
+    return calls
+
+
+def test_documents_are_not_dealt_again_for_a_few_links(spark, monkeypatch):
+    # made-up texts: one template, each with an ending of its own; 20 pairs share more words
+    template, texts = " ".join(f"w{i}" for i in range(404)), {}
+    for doc_id in range(800):
+        owner = [doc_id - doc_id % 2 if doc_id < 40 and place < 3 else doc_id for place in range(51)]
+        texts[doc_id] = " ".join([template, *(f"x{who}-{place}" for place, who in enumerate(owner))])
+    dealt = counted(monkeypatch, "_long_bands")
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 40 else i for i in texts}
+    assert len(dealt) == 1
+
+
 def test_no_documents(empty):
     assert near_duplicates(empty).count() == 0
 
