@@ -15,6 +15,9 @@ longer, randomly drawn bands, which put the most alike together, as long as that
 of them. What is then still unsettled goes through an exact join, which misses no link: two
 sets that overlap enough share one of their rarest shingles, so only documents that do are
 compared.
+
+Few documents share a band with others. Their sketches and full sets are set aside once, so
+that later steps neither read the texts nor move the other documents' sketches again.
 """
 
 from __future__ import annotations
@@ -230,16 +233,16 @@ def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(sets, "shingle-sets")
 
 
-def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rare_shingles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair (a, b) of documents of different components that can overlap by ``percent``.
 
-    ``unsettled`` has node and component. With the shingles of each set ordered from rare to
-    frequent, two sets that share ``k`` shingles have one in common before the last ``k - 1``
-    of either. The least ``k`` follows from the sizes: for a set and any smaller one (``probe``),
+    ``unsettled`` has node and component, ``sets`` their doc_id and shingles. With the shingles
+    of each set ordered from rare to frequent, two sets that share ``k`` shingles have one in
+    common before the last ``k - 1`` of either. The least ``k`` follows from the sizes: for a set and any smaller one (``probe``),
     and for a set and any larger one (``index``), whose part is shorter. Documents with a
     frequent shingle are compared in blocks, each pair of blocks under a key of its own.
     """
-    sets = _full_sets(docs, unsettled.select(F.col("node").alias("doc_id")))
+    sets = sets.join(unsettled.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     held = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1")
     of_node = Window.partitionBy("node")
@@ -268,9 +271,9 @@ def _pairs_by_rare_shingles(unsettled: DataFrame, docs: DataFrame, percent: int)
     return met.select(F.least("probe_node", "index_node").alias("a"), F.greatest("probe_node", "index_node").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets overlap enough."""
-    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle ``sets`` overlap enough."""
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -296,11 +299,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
     distinct = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     in_bands = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     members = stored(_with_ends(in_bands, "node").where("first < last"), "band-members")
+    ids = stored(members.select(F.col("node").alias("doc_id")).distinct(), "member-ids")
+    sketches = stored(sketched.select("doc_id", "n_shingles", "registers").join(ids, "doc_id", "left_semi"), "member-sketches")
+    sets = _full_sets(docs, ids)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The links (a, b) between components that ``pairs`` of documents give."""
-        possible = stored(_possible(pairs, sketched, percent / 100, settings), "possible-pairs")
-        links = _confirmed(possible, docs, percent)
+        possible = stored(_possible(pairs, sketches, percent / 100, settings), "possible-pairs")
+        links = _confirmed(possible, sets, percent)
         for end in ("a", "b"):
             links = links.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end)
         return stored(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), "component-links")
@@ -311,12 +317,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
         found = joined.join(merged, "component", "left")
         return stored(found.select("node", F.coalesce("into", "component").alias("component")), "components")
 
-    joined = members.select("node").distinct().withColumn("component", F.col("node"))
+    joined = ids.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     met = members.select("node", F.explode(F.array("first", "last")).alias("end")).where("node != end")
     links = linked(met.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
     # a bucket's first and last document have now met all others of it
     inner = members.where("node != first AND node != last").select("key", "node")
-    registers = sketched.select(F.col("doc_id").alias("node"), "registers")
+    registers = sketches.select(F.col("doc_id").alias("node"), "registers")
     draw, found, dealt = 0, links.count(), 0
     while True:
         if found:
@@ -329,7 +335,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, settings: SketchSettings
         placed = _long_bands(unsettled.join(registers, "node"), settings, draw)
         links = linked(_pairs_with_ends(placed, F.xxhash64("node", F.lit(draw))))
         found, dealt = links.count(), unsettled.count()
-    links = linked(_pairs_by_rare_shingles(unsettled, docs, percent))
+    links = linked(_pairs_by_rare_shingles(unsettled, sets, percent))
     if not links.isEmpty():
         joined = united(links)
 

@@ -80,6 +80,12 @@ def test_documents_are_not_dealt_again_for_a_few_links(spark, monkeypatch):
     assert len(dealt) == 1
 
 
+def test_full_sets_are_made_once(odd, monkeypatch):
+    made = counted(monkeypatch, "_full_sets")
+    near_duplicates(odd, 85).collect()
+    assert len(made) == 1
+
+
 def test_no_documents(empty):
     assert near_duplicates(empty).count() == 0
 
